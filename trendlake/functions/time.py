@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # An ISO-8601 instant with an explicit zone: `Z` or a numeric offset.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
-_EPOCH_NTZ = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 
 
 def parse_utc(text: Column) -> Column:
@@ -20,7 +19,8 @@ def parse_utc(text: Column) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """The instant as a zoneless UTC wall-clock time, without consulting the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH_NTZ)
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
 def to_local(instant: Column, tz: str) -> Column:

@@ -1,0 +1,229 @@
+"""The jobs of `trendlake.plans.jobs` restated as DuckDB SQL over the landed tables.
+
+Tests run both and compare the rows. Each constant is named for the job it
+restates. The tables are views named `trend_responses`, `trend_places`,
+`flow_runs` and `old_lake`. The report clock is the local time of the latest
+request, as in the jobs, and the sample seed is 42.
+"""
+
+ISO_INSTANT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})"
+
+# Valid responses, the counted one per place and minute, their observations
+# with each snapshot's median, and the categorized lake rows.
+BASE_CTES = f"""
+parsed AS (
+  SELECT response_id, run_id, collector, place_id, requested_at, landed_at, http_status, body,
+         CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY' THEN json_extract(body, '$[0]') END AS first
+  FROM trend_responses
+), valid AS (
+  SELECT response_id, run_id, collector, place_id, requested_at, landed_at, http_status, body,
+         CAST(json_extract_string(first, '$.as_of') AS TIMESTAMPTZ) AS as_of,
+         json_extract(first, '$.trends') AS trends
+  FROM parsed
+  WHERE coalesce(regexp_full_match(json_extract_string(first, '$.as_of'), '{ISO_INSTANT}'), false)
+    AND coalesce(json_array_length(json_extract(first, '$.trends')), 0) > 0
+), snaps AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY place_id, date_trunc('minute', as_of)
+                             ORDER BY landed_at DESC, response_id DESC) = 1
+), obs AS (
+  SELECT s.place_id, s.as_of, CAST(u.o - 1 AS BIGINT) AS pos,
+         json_extract_string(u.t, '$.name') AS name,
+         CASE WHEN json_type(u.t, '$.tweet_volume') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(u.t, '$.tweet_volume') AS BIGINT) END AS tweet_volume,
+         json_extract_string(u.t, '$.url') AS url
+  FROM snaps s, unnest(json_extract(s.trends, '$[*]')) WITH ORDINALITY AS u(t, o)
+), labeled AS (
+  SELECT *, coalesce(starts_with(name, '#'), false) AS is_hashtag,
+         median(CASE WHEN NOT coalesce(starts_with(name, '#'), false) THEN tweet_volume END)
+           OVER (PARTITION BY place_id, as_of) AS median_volume,
+         CAST(timezone('Africa/Lagos', as_of) AS DATE) AS date,
+         CAST(hour(timezone('Africa/Lagos', as_of)) AS INTEGER) AS hour,
+         CAST(minute(timezone('Africa/Lagos', as_of)) AS INTEGER) AS minute
+  FROM obs
+), fanout AS (
+  SELECT place_id, as_of, pos, name, tweet_volume, date, hour, minute, c.category
+  FROM labeled, unnest(CASE WHEN is_hashtag THEN ['hashtags']
+                            WHEN tweet_volume IS NULL THEN ['emerging_trends']
+                            WHEN tweet_volume >= median_volume THEN ['trending', 'top_trending']
+                            ELSE ['trending', 'low_trending'] END) AS c(category)
+), lake AS (
+  SELECT place_id, as_of, pos, name, tweet_volume, date, hour, minute, category FROM fanout
+), clock AS (
+  SELECT timezone('Africa/Lagos', max(requested_at)) AS now FROM trend_responses
+), recent AS (
+  SELECT lake.* FROM lake, clock
+  WHERE lake.date = CAST(clock.now AS DATE) AND lake.hour IN (hour(clock.now), hour(clock.now) - 1)
+), current_rows AS (
+  SELECT lake.* FROM lake, clock
+  WHERE lake.date = CAST(clock.now AS DATE) AND lake.hour = hour(clock.now)
+), latest_rows AS (
+  SELECT * EXCLUDE (newest) FROM (
+    SELECT *, max(minute) OVER (PARTITION BY place_id, category) AS newest FROM current_rows
+  ) WHERE minute = newest
+)"""
+
+
+def _sql(body: str) -> str:
+    return f"WITH {BASE_CTES.strip()}\n{body.strip()}\n"
+
+
+def _bucket(seed: int = 42) -> str:
+    return (
+        f"CAST(('0x' || substr(md5('{seed}|' || place_id || '|' || strftime(date, '%Y-%m-%d') || '|' || hour"
+        " || '|' || minute || '|' || pos), 1, 8)) AS BIGINT) % 10000"
+    )
+
+
+def _threshold() -> str:
+    return "CASE WHEN category = 'hashtags' THEN 6000 ELSE 7000 END"
+
+
+PAYLOAD_SCAN_SQL = """
+SELECT response_id, place_id, landed_at,
+       CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY' THEN json_extract_string(body, '$[0].as_of') END AS as_of_text,
+       CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY'
+            THEN CAST(json_array_length(body, '$[0].trends') AS INTEGER) END AS trend_count
+FROM trend_responses
+"""
+
+LOCAL_TIMESTAMP_SQL = f"""
+WITH scan AS ({PAYLOAD_SCAN_SQL}), parsed AS (
+  SELECT response_id, as_of_text,
+         CASE WHEN regexp_full_match(as_of_text, '{ISO_INSTANT}') THEN CAST(as_of_text AS TIMESTAMPTZ) END AS as_of
+  FROM scan WHERE as_of_text IS NOT NULL
+)
+SELECT response_id, as_of_text, as_of, timezone('Africa/Lagos', as_of) AS local_time FROM parsed
+"""
+
+TRENDS_FLATTEN_SQL = _sql("SELECT place_id, as_of, pos, name, tweet_volume, url FROM obs")
+SNAPSHOT_STAMP_SQL = _sql("SELECT place_id, as_of, pos, date, hour, minute FROM labeled")
+HASHTAG_FLAG_SQL = _sql("SELECT place_id, as_of, pos, name, is_hashtag FROM labeled")
+INGEST_RESPONSES_SQL = _sql("SELECT * FROM lake")
+
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT response_id, place_id, landed_at, http_status,
+         CASE WHEN body IS NULL THEN 'null_body'
+              WHEN NOT json_valid(body) THEN 'not_json'
+              WHEN json_type(CASE WHEN json_valid(body) THEN body END) <> 'ARRAY' OR json_array_length(body) = 0 THEN 'no_payload'
+              WHEN NOT coalesce(regexp_full_match(json_extract_string(body, '$[0].as_of'), '{ISO_INSTANT}'), false) THEN 'bad_as_of'
+              WHEN coalesce(json_array_length(body, '$[0].trends'), 0) = 0 THEN 'no_trends'
+         END AS reason
+  FROM trend_responses
+) WHERE reason IS NOT NULL
+"""
+
+FILTER_EMERGING_SQL = _sql(
+    "SELECT place_id, as_of, pos, name, tweet_volume FROM labeled WHERE tweet_volume IS NULL AND NOT is_hashtag"
+)
+FILTER_TRENDING_SQL = _sql(
+    "SELECT place_id, as_of, pos, name, tweet_volume FROM labeled WHERE tweet_volume IS NOT NULL AND NOT is_hashtag"
+)
+FILTER_TOP_TRENDING_SQL = _sql(
+    "SELECT place_id, as_of, pos, name, tweet_volume FROM labeled"
+    " WHERE tweet_volume IS NOT NULL AND NOT is_hashtag AND tweet_volume >= median_volume"
+)
+FILTER_LOW_TRENDING_SQL = _sql(
+    "SELECT place_id, as_of, pos, name, tweet_volume FROM labeled"
+    " WHERE tweet_volume IS NOT NULL AND NOT is_hashtag AND tweet_volume < median_volume"
+)
+FILTER_HASHTAGS_SQL = _sql("SELECT place_id, as_of, pos, name, tweet_volume FROM labeled WHERE is_hashtag")
+CATEGORY_FANOUT_SQL = _sql("SELECT place_id, as_of, pos, name, tweet_volume, category FROM lake")
+SNAPSHOT_MEDIAN_SQL = _sql(
+    """
+SELECT place_id, as_of, CAST(median(tweet_volume) AS DOUBLE) AS median_volume, count(*) AS trending_rows
+FROM labeled WHERE tweet_volume IS NOT NULL AND NOT is_hashtag GROUP BY place_id, as_of
+"""
+)
+SORT_BY_VOLUME_SQL = _sql(
+    """
+SELECT place_id, as_of,
+       CAST(row_number() OVER (PARTITION BY place_id, as_of ORDER BY tweet_volume DESC NULLS LAST, pos) AS INTEGER) AS rank,
+       pos, name, tweet_volume
+FROM obs
+"""
+)
+SNAPSHOT_PATH_SQL = _sql(
+    """
+SELECT DISTINCT place_id, as_of, category,
+       'data/' || strftime(date, '%Y-%m-%d') || '/' || category || '/' || hour || '-h' || minute || '.parquet' AS path
+FROM lake
+"""
+)
+
+RECENT_HOURS_SQL = _sql("SELECT * FROM recent")
+CURRENT_HOUR_SQL = _sql("SELECT * FROM current_rows")
+LATEST_MINUTE_SQL = _sql(
+    "SELECT place_id, category, max(minute) AS latest_minute FROM current_rows GROUP BY place_id, category"
+)
+LATEST_SNAPSHOT_SQL = _sql("SELECT * FROM latest_rows")
+BERNOULLI_SAMPLE_SQL = _sql(f"SELECT * FROM lake WHERE {_bucket()} < {_threshold()}")
+APPEARANCE_COUNT_SQL = _sql(
+    "SELECT place_id, category, name, count(*) AS count FROM recent GROUP BY place_id, category, name"
+)
+SNAPSHOT_ROLLUP_SQL = _sql(
+    """
+SELECT place_id, category, name, max(date) AS date, max(hour) AS hour, max(tweet_volume) AS tweet_volume
+FROM latest_rows GROUP BY place_id, category, name
+"""
+)
+SORT_BY_COUNT_SQL = _sql(
+    """
+SELECT place_id, category,
+       CAST(row_number() OVER (PARTITION BY category, place_id ORDER BY count DESC, name ASC NULLS FIRST) AS INTEGER) AS rank,
+       name, count
+FROM (SELECT place_id, category, name, count(*) AS count FROM recent GROUP BY place_id, category, name)
+WHERE category IN ('top_trending', 'low_trending')
+"""
+)
+COUNT_TO_HOURS_SQL = _sql(
+    "SELECT place_id, category, name, count(*) * 15 / 60.0 AS hour FROM recent GROUP BY place_id, category, name"
+)
+
+
+def _duration_sql(category: str) -> str:
+    return _sql(
+        f"SELECT place_id, name, count(*) * 0.25 AS hour FROM recent WHERE category = '{category}' GROUP BY place_id, name"
+    )
+
+
+def _latest_sql(category: str) -> str:
+    return _sql(
+        f"""
+SELECT place_id, name, max(date) AS date, max(hour) AS hour, max(tweet_volume) AS tweet_volume
+FROM latest_rows WHERE category = '{category}' AND {_bucket()} < {_threshold()}
+GROUP BY place_id, name
+"""
+    )
+
+
+TOP_TRENDING_1HR_SQL = _duration_sql("top_trending")
+LOW_TRENDING_1HR_SQL = _duration_sql("low_trending")
+HASHTAGS_1HR_SQL = _duration_sql("hashtags")
+EMERGING_TRENDS_1HR_SQL = _duration_sql("emerging_trends")
+TOP_TRENDING_SQL = _latest_sql("top_trending")
+LOW_TRENDING_SQL = _latest_sql("low_trending")
+EMERGING_TRENDS_SQL = _latest_sql("emerging_trends")
+HASHTAGS_SQL = _latest_sql("hashtags")
+
+TOP_BY_VOLUME_2H_SQL = _sql(
+    """
+SELECT place_id, name, max(tweet_volume) AS tweet_volume, count(DISTINCT as_of) AS snapshots
+FROM lake, clock
+WHERE category = 'top_trending'
+  AND timezone('Africa/Lagos', as_of) > clock.now - INTERVAL 2 HOUR
+  AND timezone('Africa/Lagos', as_of) <= clock.now
+GROUP BY place_id, name
+"""
+)
+EMERGING_LAST_HOUR_SQL = _sql(
+    """
+SELECT place_id, name, min(as_of) AS first_seen, count(DISTINCT as_of) AS snapshots
+FROM lake, clock
+WHERE category = 'emerging_trends'
+  AND timezone('Africa/Lagos', as_of) > clock.now - INTERVAL 60 MINUTE
+  AND timezone('Africa/Lagos', as_of) <= clock.now
+GROUP BY place_id, name
+"""
+)
