@@ -13,16 +13,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, TOP, LakeConfig
+from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES, TOP, LakeConfig
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
 from trendlake.operators import classify, reports, snapshots
-from trendlake.plans import tables
+from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
+from trendlake.plans.refresh import refresh
+from trendlake.sources import legacy
 from trendlake.sources import responses as payloads
+from trendlake.sources.lake import drop_index, read_day, read_lake, write_lake
+from trendlake.sources.warehouse import publish, read_published
 
 OBSERVATION = ["place_id", "as_of", "pos", "name", "tweet_volume"]
+LEGACY_BATCH = "legacy"
 
 
 def _clock(spark: SparkSession, table_dir: str, now, config: LakeConfig) -> dt.datetime:
@@ -293,3 +298,87 @@ def emerging_last_hour(spark: SparkSession, table_dir: str, now=None, config: La
     now = _clock(spark, table_dir, now, config)
     lake = _lake(spark, table_dir, config, since=now - dt.timedelta(minutes=60), until=now + dt.timedelta(microseconds=1))
     return reports.emerging_since(lake, now, 60, config)
+
+
+# Lake storage ----------------------------------------------------------------------
+
+
+def _country(spark: SparkSession, table_dir: str):
+    """The country's place id as a scalar subquery: the catalog row whose type is Country."""
+    places_df = tables.places(spark, table_dir)
+    return places_df.where(F.col("place_type.name") == "Country").select(F.min("place_id")).scalar()
+
+
+def _written_lake(spark: SparkSession, table_dir: str, config: LakeConfig) -> str:
+    root = workspace.fresh_folder(spark, "lake")
+    write_lake(_lake(spark, table_dir, config), root)
+    return root
+
+
+def lake_write(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Lake rows written as Parquet partitioned by date, category and batch, read back."""
+    root = _written_lake(spark, table_dir, config)
+    return read_lake(spark, root)
+
+
+def lake_day_scan(spark: SparkSession, table_dir: str, day: dt.date | None = None, categories=None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """One local day of chosen categories read from a written lake.
+
+    Defaults: the day of the report clock and the four report categories.
+    """
+    if day is None:
+        day = _clock(spark, table_dir, None, config).date()
+    categories = list(categories or REPORT_CATEGORIES)
+    root = _written_lake(spark, table_dir, config)
+    return read_day(spark, root, day, categories)
+
+
+def drop_index_column(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Old lake rows without the pandas index column."""
+    return drop_index(tables.old_lake(spark, table_dir))
+
+
+def _legacy_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return legacy.import_rows(tables.old_lake(spark, table_dir), _country(spark, table_dir))
+
+
+def legacy_lake_import(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Old single-place lake files in the lake's columns, appended to a lake and read back.
+
+    The import is written as its own batch, so running it again replaces it.
+    """
+    root = workspace.fresh_folder(spark, "legacy")
+    rows = _legacy_rows(spark, table_dir)
+    write_lake(rows, root, LEGACY_BATCH)
+    write_lake(rows, root, LEGACY_BATCH)
+    return read_lake(spark, root)
+
+
+def lake_retention(spark: SparkSession, table_dir: str, today: dt.date | None = None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The lake of ingested and imported rows after expiring dates 30 days before `today`.
+
+    `today` defaults to the report clock's date. Expired date partitions are
+    deleted from storage; the rows left are returned.
+    """
+    if today is None:
+        today = _clock(spark, table_dir, None, config).date()
+    root = _written_lake(spark, table_dir, config)
+    write_lake(_legacy_rows(spark, table_dir), root, LEGACY_BATCH)
+    retention.expire(spark, root, today, config.retention_days)
+    return read_lake(spark, root)
+
+
+def warehouse_overwrite(spark: SparkSession, table_dir: str, now=None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Publish top_trending_1hr over an older copy of it and read the table back."""
+    now = _clock(spark, table_dir, now, config)
+    sink = workspace.fresh_folder(spark, "warehouse")
+    publish(top_trending_1hr(spark, table_dir, now - dt.timedelta(hours=3), config), "top_trending_1hr", sink)
+    publish(top_trending_1hr(spark, table_dir, now, config), "top_trending_1hr", sink)
+    return read_published(spark, "top_trending_1hr", sink)
+
+
+def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 42, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Ingest into a lake, then publish all eight reports for `now` and return them together."""
+    now = _clock(spark, table_dir, now, config)
+    root = _written_lake(spark, table_dir, config)
+    return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config)

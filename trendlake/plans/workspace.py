@@ -1,4 +1,8 @@
-"""Where jobs write: a fresh folder under the cluster's shared checkpoint directory."""
+"""Where jobs write: fresh folders under the cluster's shared checkpoint directory.
+
+Jobs delete only folders they created themselves in the same process, and
+`delete_own` refuses any other path.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_CREATED: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`, which every executor can reach."""
@@ -17,11 +23,28 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/trendlake/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/trendlake/{purpose}-{uuid.uuid4().hex}"
+    _CREATED.add(path)
+    return path
+
+
+def _plain(path: str) -> str:
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return path
+
+
+def created_here(path: str) -> bool:
+    """Whether `path` lies in a folder that this process created with `fresh_folder`."""
+    target = _plain(path.rstrip("/"))
+    return any(target == _plain(own) or target.startswith(_plain(own) + "/") for own in _CREATED)
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> bool:
-    """Delete a folder this run created itself (never one given by a caller)."""
+def delete_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder inside one that this process created; refuse anything else."""
+    if not created_here(path):
+        raise PermissionError(f"refusing to delete {path}: not created by this run")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

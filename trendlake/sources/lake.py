@@ -1,8 +1,11 @@
-"""The Parquet lake: rows partitioned by local date, category and writing batch.
+"""The Parquet lake: rows partitioned by local date, category and batch.
 
 `batch_id` is a third partition column so that rewriting one batch with
 dynamic partition overwrite replaces that batch alone and never the day's
-earlier snapshots of the same category.
+earlier snapshots of the same category. By default a batch is one local
+clock hour of snapshots (`batch_id` = `HH`), so any ingest that writes whole
+hours can be replayed, and a snapshot superseded by a later landing is
+replaced when its hour is written again.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
@@ -18,11 +21,25 @@ from trendlake import schemas
 PARTITIONS = ("date", "category", "batch_id")
 
 
-def write_lake(rows: DataFrame, root: str, batch_id: str) -> None:
-    """Write lake rows under `root` as batch `batch_id`, replacing only that batch's partitions."""
+def hour_batch() -> Column:
+    """The default batch of a lake row: the local clock hour of its snapshot."""
+    return F.lpad(F.col("hour").cast("string"), 2, "0")
+
+
+def write_lake(rows: DataFrame, root: str, batch_id: str | Column | None = None) -> None:
+    """Write lake rows under `root`, replacing only the partitions of the batches written.
+
+    `batch_id` is a literal, a column, or None for the hour of each snapshot.
+    """
+    batch = hour_batch() if batch_id is None else batch_id
+    batch = batch if isinstance(batch, Column) else F.lit(str(batch))
+    # Rebalancing on the partition keys keeps each task to few partitions, so
+    # files are few and large; adaptive execution splits a hot hour across
+    # tasks and merges small ones.
     (
         rows.select(*schemas.LAKE_COLUMNS)
-        .withColumn("batch_id", F.lit(str(batch_id)))
+        .withColumn("batch_id", batch)
+        .hint("rebalance", "date", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS)
@@ -30,14 +47,31 @@ def write_lake(rows: DataFrame, root: str, batch_id: str) -> None:
     )
 
 
-def lake_exists(spark: SparkSession, root: str) -> bool:
-    """Whether anything has been written under `root`."""
+def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def lake_exists(spark: SparkSession, root: str) -> bool:
+    """Whether anything has been written under `root`."""
+    path, fs = _fs(spark, root)
     return bool(fs.exists(path))
 
 
+def date_partitions(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """The `date=` folders directly under `root`, by date: a listing, no data is read."""
+    path, fs = _fs(spark, root)
+    if not fs.exists(path):
+        return {}
+    found = {}
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("date="):
+            found[dt.date.fromisoformat(name[len("date="):])] = status.getPath().toString()
+    return found
+
+
 def read_lake(spark: SparkSession, root: str, with_batch: bool = False) -> DataFrame:
     """All lake rows under `root` with the declared schema; no rows when nothing was written."""
     if not lake_exists(spark, root):
