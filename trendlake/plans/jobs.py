@@ -17,7 +17,7 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
-from trendlake.operators import classify, reports, snapshots
+from trendlake.operators import classify, reports, snapshots, topics
 from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
 from trendlake.plans.refresh import refresh
@@ -382,3 +382,68 @@ def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 4
     now = _clock(spark, table_dir, now, config)
     root = _written_lake(spark, table_dir, config)
     return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config)
+
+
+# Topic analytics ---------------------------------------------------------------------
+
+
+def _snapshots_and_observations(spark: SparkSession, table_dir: str):
+    snaps = snapshots.counted_snapshots(tables.responses(spark, table_dir))
+    return snaps, snapshots.flatten(snaps)
+
+
+def _stamped(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    return snapshots.stamp(trends_flatten(spark, table_dir), config)
+
+
+def trend_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Unbroken runs of a place's consecutive snapshots that list a topic."""
+    snaps, obs = _snapshots_and_observations(spark, table_dir)
+    return topics.sessions(obs, snaps)
+
+
+def topic_daily_summary(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per place, local day and topic: sightings, first and last time, peak volume and hours."""
+    return topics.daily_summary(_stamped(spark, table_dir, config), config)
+
+
+def national_spread(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per topic and local day: in how many places it trended and where it appeared first."""
+    return topics.national_spread(_stamped(spark, table_dir, config), tables.places(spark, table_dir))
+
+
+def rising_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Volume change of each topic between a place's consecutive snapshots."""
+    snaps, obs = _snapshots_and_observations(spark, table_dir)
+    return topics.rising(obs, snaps)
+
+
+def rank_movement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Movement of each topic in the list between a place's consecutive snapshots."""
+    snaps, obs = _snapshots_and_observations(spark, table_dir)
+    return topics.rank_movement(obs, snaps)
+
+
+def emerging_to_volume(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Time each topic took at a place from its first sighting without volume to one with volume."""
+    return topics.emerging_to_volume(_lake(spark, table_dir, config))
+
+
+def volume_spikes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Topics whose volume at least tripled since the place's previous snapshot."""
+    return topics.spikes(rising_topics(spark, table_dir))
+
+
+def top_topics_per_day(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The ten topics that trended longest at each place on each local day."""
+    return topics.top_per_day(topic_daily_summary(spark, table_dir, config))
+
+
+def hashtag_share(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Shares of hashtags and of topics without volume, per place and local hour."""
+    return topics.hashtag_share(_stamped(spark, table_dir, config))
+
+
+def town_leaderboard(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Each town's longest-trending topic per local day, with the town's name."""
+    return topics.town_leaderboard(top_topics_per_day(spark, table_dir, config), tables.places(spark, table_dir))

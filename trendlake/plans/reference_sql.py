@@ -65,7 +65,10 @@ parsed AS (
 
 
 def _sql(body: str) -> str:
-    return f"WITH {BASE_CTES.strip()}\n{body.strip()}\n"
+    body = body.strip()
+    if body.startswith(","):
+        return f"WITH {BASE_CTES.strip()}{body}\n"
+    return f"WITH {BASE_CTES.strip()}\n{body}\n"
 
 
 def _bucket(seed: int = 42) -> str:
@@ -227,3 +230,109 @@ WHERE category = 'emerging_trends'
 GROUP BY place_id, name
 """
 )
+
+# Topic analytics ---------------------------------------------------------------
+
+_SIGHTINGS = """
+seq AS (
+  SELECT place_id, as_of, row_number() OVER (PARTITION BY place_id ORDER BY as_of) AS seq
+  FROM (SELECT DISTINCT place_id, as_of FROM snaps)
+), sightings AS (
+  SELECT o.place_id, o.as_of, o.name, max(o.tweet_volume) AS tweet_volume, min(o.pos) AS pos, s.seq
+  FROM obs o JOIN seq s USING (place_id, as_of)
+  WHERE o.name IS NOT NULL
+  GROUP BY o.place_id, o.as_of, o.name, s.seq
+)"""
+
+TREND_SESSIONS_SQL = _sql(
+    f""", {_SIGHTINGS.strip()}
+SELECT place_id, name, min(as_of) AS session_start, max(as_of) AS session_end, count(*) AS snapshots,
+       max(tweet_volume) AS peak_volume
+FROM (SELECT *, seq - row_number() OVER (PARTITION BY place_id, name ORDER BY seq) AS island FROM sightings)
+GROUP BY place_id, name, island
+"""
+)
+
+_DAILY = """
+SELECT place_id, date, name, count(*) AS snapshots, min(as_of) AS first_seen, max(as_of) AS last_seen,
+       max(tweet_volume) AS peak_volume, count(*) * 0.25 AS hours
+FROM (SELECT place_id, date, name, as_of, max(tweet_volume) AS tweet_volume
+      FROM labeled WHERE name IS NOT NULL GROUP BY place_id, date, name, as_of)
+GROUP BY place_id, date, name
+"""
+
+TOPIC_DAILY_SUMMARY_SQL = _sql(_DAILY)
+
+NATIONAL_SPREAD_SQL = _sql(
+    """
+SELECT s.date, s.name, s.places, s.first_seen, s.first_place_id, p.name AS first_place_name
+FROM (
+  SELECT date, name, count(DISTINCT place_id) AS places, min(as_of) AS first_seen,
+         arg_min(place_id, (as_of, place_id)) AS first_place_id
+  FROM labeled WHERE name IS NOT NULL GROUP BY date, name
+) s LEFT JOIN trend_places p ON p.place_id = s.first_place_id
+"""
+)
+
+_RISING = f""", {_SIGHTINGS.strip()}, vols AS (
+  SELECT place_id, as_of, name, max(tweet_volume) AS tweet_volume, seq
+  FROM (SELECT o.*, s.seq FROM obs o JOIN seq s USING (place_id, as_of)
+        WHERE o.name IS NOT NULL AND o.tweet_volume IS NOT NULL)
+  GROUP BY place_id, as_of, name, seq
+), rising AS (
+  SELECT c.place_id, c.as_of, c.name, c.tweet_volume, p.tweet_volume AS prev_volume,
+         c.tweet_volume - p.tweet_volume AS change,
+         CAST(c.tweet_volume AS DOUBLE) / CAST(p.tweet_volume AS DOUBLE) AS ratio
+  FROM vols c LEFT JOIN vols p ON p.place_id = c.place_id AND p.name = c.name AND p.seq = c.seq - 1
+)"""
+
+RISING_TOPICS_SQL = _sql(_RISING + "\nSELECT * FROM rising")
+VOLUME_SPIKES_SQL = _sql(
+    _RISING + "\nSELECT * FROM rising WHERE prev_volume IS NOT NULL AND tweet_volume >= 3 * prev_volume"
+)
+
+RANK_MOVEMENT_SQL = _sql(
+    f""", {_SIGHTINGS.strip()}
+SELECT c.place_id, c.as_of, c.name, c.pos, p.pos AS prev_pos, p.pos - c.pos AS moved
+FROM sightings c LEFT JOIN sightings p ON p.place_id = c.place_id AND p.name = c.name AND p.seq = c.seq - 1
+"""
+)
+
+EMERGING_TO_VOLUME_SQL = _sql(
+    """
+SELECT e.place_id, e.name, e.first_emerging, min(t.as_of) AS first_volume,
+       CAST(floor(date_diff('microsecond', e.first_emerging, min(t.as_of)) / 60000000) AS BIGINT) AS minutes
+FROM (SELECT place_id, name, min(as_of) AS first_emerging FROM lake
+      WHERE category = 'emerging_trends' AND name IS NOT NULL GROUP BY place_id, name) e
+LEFT JOIN (SELECT DISTINCT place_id, name, as_of FROM lake WHERE category = 'trending' AND name IS NOT NULL) t
+  ON t.place_id = e.place_id AND t.name = e.name AND t.as_of >= e.first_emerging
+GROUP BY e.place_id, e.name, e.first_emerging
+"""
+)
+
+_TOP_PER_DAY = f"""
+SELECT place_id, date, CAST(rank AS INTEGER) AS rank, name, hours, peak_volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY place_id, date
+                               ORDER BY hours DESC, peak_volume DESC NULLS LAST, name ASC) AS rank
+  FROM ({_DAILY})
+) WHERE rank <= 10
+"""
+
+TOP_TOPICS_PER_DAY_SQL = _sql(_TOP_PER_DAY)
+
+HASHTAG_SHARE_SQL = _sql(
+    """
+SELECT place_id, date, hour, count(*) AS trends,
+       sum(CASE WHEN is_hashtag THEN 1 ELSE 0 END) / count(*) AS hashtag_share,
+       sum(CASE WHEN tweet_volume IS NULL AND NOT is_hashtag THEN 1 ELSE 0 END) / count(*) AS emerging_share
+FROM labeled GROUP BY place_id, date, hour
+"""
+)
+
+TOWN_LEADERBOARD_SQL = _sql(
+    f"""
+SELECT t.place_id, p.name AS place_name, t.date, t.name, t.hours, t.peak_volume
+FROM ({_TOP_PER_DAY}) t JOIN trend_places p ON p.place_id = t.place_id
+WHERE t.rank = 1 AND p.place_type.name = 'Town'
+"""
+)
