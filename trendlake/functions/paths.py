@@ -18,7 +18,7 @@ PATH_PATTERN = r"^data/(\d{4}-\d{2}-\d{2})/([^/]+)/(\d+)-h(\d+)\.parquet$"
 def path_parts(path: Column) -> dict[str, Column]:
     """Date, category, hour and minute named by a lake file key."""
     return {
-        "path_date": F.try_to_date(F.regexp_extract(path, PATH_PATTERN, 1), F.lit("yyyy-MM-dd")),
+        "path_date": F.try_to_date(F.regexp_extract(path, PATH_PATTERN, 1), "yyyy-MM-dd"),
         "path_category": F.nullif(F.regexp_extract(path, PATH_PATTERN, 2), F.lit("")),
         "path_hour": F.nullif(F.regexp_extract(path, PATH_PATTERN, 3), F.lit("")).cast("int"),
         "path_minute": F.nullif(F.regexp_extract(path, PATH_PATTERN, 4), F.lit("")).cast("int"),

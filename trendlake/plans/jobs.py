@@ -17,7 +17,8 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
-from trendlake.operators import classify, reports, snapshots, topics
+from trendlake.operators import audits, classify, reports, snapshots, topics
+from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
 from trendlake.plans.refresh import refresh
@@ -447,3 +448,73 @@ def hashtag_share(spark: SparkSession, table_dir: str, config: LakeConfig = DEFA
 def town_leaderboard(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
     """Each town's longest-trending topic per local day, with the town's name."""
     return topics.town_leaderboard(top_topics_per_day(spark, table_dir, config), tables.places(spark, table_dir))
+
+
+# Audits of runs, responses and names ---------------------------------------------------
+
+
+def _valid_flag():
+    return F.col("valid")
+
+
+def missed_polls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Scheduled runs that landed no valid snapshot of the country."""
+    parsed = payloads.parse_responses(tables.responses(spark, table_dir))
+    return runs_ops.missed_polls(tables.runs(spark, table_dir), parsed, _valid_flag(), _country(spark, table_dir))
+
+
+def run_sla(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per collector and local day: how runs ended and how many overran the 15-minute interval."""
+    return runs_ops.run_sla(tables.runs(spark, table_dir), config)
+
+
+def run_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each scheduled run beside the responses it landed, valid ones and distinct places."""
+    parsed = payloads.parse_responses(tables.responses(spark, table_dir))
+    return runs_ops.reconcile(tables.runs(spark, table_dir), runs_ops.landed_per_run(parsed, _valid_flag()))
+
+
+def orphan_responses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed responses with no run, an unknown run or a place outside the catalog."""
+    return runs_ops.orphans(tables.responses(spark, table_dir), tables.runs(spark, table_dir), tables.places(spark, table_dir))
+
+
+def duplicate_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Snapshots landed more than once, across retries, repeated appends and collectors."""
+    return audits.duplicate_snapshots(snapshots.valid_responses(tables.responses(spark, table_dir)))
+
+
+def late_arrivals(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Valid responses that landed more than an hour after their snapshot time."""
+    return audits.late_arrivals(snapshots.valid_responses(tables.responses(spark, table_dir)), config)
+
+
+def name_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Topic names that differ only by case or surrounding white space."""
+    return audits.name_variants(trends_flatten(spark, table_dir))
+
+
+def legacy_path_drift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Old lake files whose key names another local date, hour or minute than their rows."""
+    return legacy.path_drift(tables.old_lake(spark, table_dir))
+
+
+def legacy_category_audit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Old lake trends stored under categories the rules do not give, or missing from ones they do."""
+    return audits.category_audit(tables.old_lake(spark, table_dir))
+
+
+def collector_agreement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whether the collectors saw each country snapshot identically."""
+    valid = snapshots.valid_responses(tables.responses(spark, table_dir))
+    return audits.collector_agreement(valid.where(F.col("place_id") == _country(spark, table_dir)))
+
+
+def snapshot_stats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per snapshot: trends of each kind, median and greatest volume."""
+    return audits.snapshot_stats(snapshots.counted_snapshots(tables.responses(spark, table_dir)))
+
+
+def hourly_category_cube(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Lake row and snapshot counts by place, date, hour and category with all subtotals."""
+    return audits.hourly_category_cube(_lake(spark, table_dir, config))

@@ -336,3 +336,142 @@ FROM ({_TOP_PER_DAY}) t JOIN trend_places p ON p.place_id = t.place_id
 WHERE t.rank = 1 AND p.place_type.name = 'Town'
 """
 )
+
+# Audits ------------------------------------------------------------------------------
+
+_COUNTRY = "(SELECT min(place_id) FROM trend_places WHERE place_type.name = 'Country')"
+
+MISSED_POLLS_SQL = _sql(
+    f"""
+SELECT r.run_id, r.collector, r.scheduled_at, r.state,
+       (SELECT count(*) FROM trend_responses t WHERE t.run_id = r.run_id AND t.place_id = {_COUNTRY}) AS responses
+FROM flow_runs r
+WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.run_id = r.run_id AND v.place_id = {_COUNTRY})
+"""
+)
+
+RUN_SLA_SQL = """
+SELECT collector, CAST(timezone('Africa/Lagos', scheduled_at) AS DATE) AS date, count(*) AS runs,
+       count(*) FILTER (WHERE state = 'Completed') AS completed,
+       count(*) FILTER (WHERE state = 'Failed') AS failed,
+       count(*) FILTER (WHERE state = 'Crashed') AS crashed,
+       count(*) FILTER (WHERE state = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE report_exit_code <> 0) AS report_failures,
+       count(*) FILTER (WHERE date_diff('microsecond', scheduled_at, started_at) > 60000000) AS late_starts,
+       count(*) FILTER (WHERE date_diff('microsecond', scheduled_at, ended_at) > 900000000) AS over_budget,
+       max(date_diff('microsecond', started_at, ended_at) / 1000000.0) AS max_seconds
+FROM flow_runs GROUP BY collector, CAST(timezone('Africa/Lagos', scheduled_at) AS DATE)
+"""
+
+RUN_RECONCILIATION_SQL = _sql(
+    """
+SELECT r.run_id, r.collector, r.state,
+       coalesce(a.responses, 0) AS responses, coalesce(a.distinct_responses, 0) AS distinct_responses,
+       coalesce(v.valid, 0) AS valid, coalesce(a.places, 0) AS places
+FROM flow_runs r
+LEFT JOIN (SELECT run_id, count(*) AS responses, count(DISTINCT response_id) AS distinct_responses,
+                  count(DISTINCT place_id) AS places
+           FROM trend_responses GROUP BY run_id) a ON a.run_id = r.run_id
+LEFT JOIN (SELECT run_id, count(DISTINCT response_id) AS valid FROM valid GROUP BY run_id) v ON v.run_id = r.run_id
+"""
+)
+
+ORPHAN_RESPONSES_SQL = """
+SELECT response_id, run_id, place_id,
+       CASE WHEN run_id IS NULL THEN 'no_run'
+            WHEN run_id NOT IN (SELECT run_id FROM flow_runs) THEN 'unknown_run'
+            ELSE 'unknown_place' END AS issue
+FROM (SELECT DISTINCT response_id, run_id, place_id FROM trend_responses) t
+WHERE run_id IS NULL OR run_id NOT IN (SELECT run_id FROM flow_runs)
+   OR place_id NOT IN (SELECT place_id FROM trend_places)
+"""
+
+DUPLICATE_SNAPSHOTS_SQL = _sql(
+    """
+SELECT place_id, date_trunc('minute', as_of) AS minute_start, count(*) AS copies,
+       count(DISTINCT response_id) AS distinct_responses, count(DISTINCT collector) AS collectors,
+       count(DISTINCT body) AS distinct_bodies, arg_max(response_id, (landed_at, response_id)) AS kept_response_id
+FROM valid GROUP BY place_id, date_trunc('minute', as_of) HAVING count(*) > 1
+"""
+)
+
+LATE_ARRIVALS_SQL = _sql(
+    """
+SELECT DISTINCT response_id, place_id, as_of, landed_at,
+       date_diff('microsecond', as_of, landed_at) / 1000000.0 AS lag_seconds,
+       CAST(timezone('Africa/Lagos', landed_at) AS DATE) <> CAST(timezone('Africa/Lagos', as_of) AS DATE) AS crosses_day
+FROM valid WHERE date_diff('microsecond', as_of, landed_at) > 3600000000
+"""
+)
+
+LEGACY_PATH_DRIFT_SQL = r"""
+SELECT path, path_date, path_hour, path_minute, row_date, row_hour, row_minute,
+       path_date IS DISTINCT FROM row_date AS date_differs
+FROM (
+  SELECT path,
+         try_cast(regexp_extract(path, '^data/(\d{4}-\d{2}-\d{2})/([^/]+)/(\d+)-h(\d+)\.parquet$', 1) AS DATE) AS path_date,
+         try_cast(regexp_extract(path, '^data/(\d{4}-\d{2}-\d{2})/([^/]+)/(\d+)-h(\d+)\.parquet$', 3) AS INTEGER) AS path_hour,
+         try_cast(regexp_extract(path, '^data/(\d{4}-\d{2}-\d{2})/([^/]+)/(\d+)-h(\d+)\.parquet$', 4) AS INTEGER) AS path_minute,
+         min(date) AS row_date, CAST(min(hour) AS INTEGER) AS row_hour, CAST(min(minute) AS INTEGER) AS row_minute,
+         max(date) AS max_date, CAST(max(hour) AS INTEGER) AS max_hour, CAST(max(minute) AS INTEGER) AS max_minute
+  FROM old_lake GROUP BY path
+)
+WHERE path_date IS DISTINCT FROM row_date OR path_hour IS DISTINCT FROM row_hour
+   OR path_minute IS DISTINCT FROM row_minute
+   OR row_date <> max_date OR row_hour <> max_hour OR row_minute <> max_minute
+"""
+
+LEGACY_CATEGORY_AUDIT_SQL = """
+WITH trends AS (
+  SELECT date, hour, minute, __index_level_0__ AS pos, min(name) AS name,
+         max(CAST(tweet_volume AS BIGINT)) AS tweet_volume,
+         list(DISTINCT split_part(path, '/', 3)) AS stored_categories
+  FROM old_lake GROUP BY date, hour, minute, __index_level_0__
+), medians AS (
+  SELECT *, coalesce(starts_with(name, '#'), false) AS is_hashtag,
+         median(CASE WHEN NOT coalesce(starts_with(name, '#'), false) THEN tweet_volume END)
+           OVER (PARTITION BY date, hour, minute) AS median_volume
+  FROM trends
+), labelled AS (
+  SELECT *, CASE WHEN is_hashtag THEN ['hashtags']
+                 WHEN tweet_volume IS NULL THEN ['emerging_trends']
+                 WHEN tweet_volume >= median_volume THEN ['trending', 'top_trending']
+                 ELSE ['trending', 'low_trending'] END AS expected_categories
+  FROM medians
+)
+SELECT date, hour, minute, pos, category, stored, expected FROM (
+  SELECT date, hour, minute, pos, c.category,
+         list_contains(stored_categories, c.category) AS stored,
+         list_contains(expected_categories, c.category) AS expected
+  FROM labelled, unnest(['emerging_trends', 'trending', 'hashtags', 'top_trending', 'low_trending']) AS c(category)
+) WHERE stored <> expected
+"""
+
+COLLECTOR_AGREEMENT_SQL = _sql(
+    f"""
+SELECT as_of, count(DISTINCT collector) AS collectors, count(DISTINCT CAST(json(trends) AS VARCHAR)) AS bodies,
+       count(DISTINCT CAST(json(trends) AS VARCHAR)) = 1 AS agree
+FROM valid WHERE place_id = {_COUNTRY} GROUP BY as_of
+"""
+)
+
+SNAPSHOT_STATS_SQL = _sql(
+    """
+SELECT place_id, as_of, count(*) AS trends,
+       count(*) FILTER (WHERE is_hashtag) AS hashtags,
+       count(*) FILTER (WHERE NOT is_hashtag AND tweet_volume IS NULL) AS emerging,
+       count(*) FILTER (WHERE NOT is_hashtag AND tweet_volume >= median_volume) AS top,
+       count(*) FILTER (WHERE NOT is_hashtag AND tweet_volume < median_volume) AS low,
+       CAST(max(median_volume) AS DOUBLE) AS median_volume, max(tweet_volume) AS max_volume
+FROM labeled GROUP BY place_id, as_of
+"""
+)
+
+HOURLY_CATEGORY_CUBE_SQL = _sql(
+    """
+SELECT place_id, date, hour, category, CAST(grouping(place_id, date, hour, category) AS INTEGER) AS level,
+       count(*) AS rows, count(DISTINCT (place_id, as_of)) AS snapshots
+FROM lake WHERE category <> 'trending'
+GROUP BY CUBE (place_id, date, hour, category)
+"""
+)
