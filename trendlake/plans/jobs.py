@@ -17,7 +17,7 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
-from trendlake.operators import audits, classify, reports, snapshots, topics
+from trendlake.operators import audits, classify, graph, reports, sketches, snapshots, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
@@ -518,3 +518,41 @@ def snapshot_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 def hourly_category_cube(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
     """Lake row and snapshot counts by place, date, hour and category with all subtotals."""
     return audits.hourly_category_cube(_lake(spark, table_dir, config))
+
+
+# Sketches and graphs ---------------------------------------------------------------------
+
+
+def distinct_topics_approx(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Estimated distinct topic names trending per local day across all places."""
+    return sketches.distinct_topics(_stamped(spark, table_dir, config))
+
+
+def volume_quantiles_approx(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile volumes per place and local day."""
+    return sketches.volume_quantiles(_stamped(spark, table_dir, config))
+
+
+def landing_lag_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate percentiles of the delay between request and landing, per collector."""
+    return sketches.landing_lag(tables.responses(spark, table_dir))
+
+
+def heavy_hitter_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Topic names making up at least 0.1% of all observations, with their counts."""
+    return sketches.heavy_hitters(trends_flatten(spark, table_dir))
+
+
+def cooccurring_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of topics listed together in the same snapshot at least 50 times."""
+    return graph.cooccurring(trends_flatten(spark, table_dir))
+
+
+def topic_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Connected clusters of the topic co-occurrence graph."""
+    return graph.connected_components(cooccurring_topics(spark, table_dir))
+
+
+def similar_places(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs of places whose sets of trending topics overlap strongly."""
+    return graph.similar_places(trends_flatten(spark, table_dir))

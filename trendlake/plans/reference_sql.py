@@ -475,3 +475,38 @@ FROM lake WHERE category <> 'trending'
 GROUP BY CUBE (place_id, date, hour, category)
 """
 )
+
+# Sketches and graphs: exact forms ------------------------------------------------------
+
+HEAVY_HITTER_TOPICS_SQL = _sql(
+    """
+SELECT name, CAST(count(*) AS DOUBLE) AS est_count FROM obs WHERE name IS NOT NULL GROUP BY name
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM obs WHERE name IS NOT NULL)
+"""
+)
+
+COOCCURRING_TOPICS_SQL = _sql(
+    """, names AS (SELECT DISTINCT place_id, as_of, name FROM obs WHERE name IS NOT NULL)
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS snapshots, count(DISTINCT a.place_id) AS places
+FROM names a JOIN names b ON a.place_id = b.place_id AND a.as_of = b.as_of AND a.name < b.name
+GROUP BY a.name, b.name HAVING count(*) >= 50
+"""
+)
+
+# Exact distinct counts and ranks that the approximate jobs are held to.
+EXACT_DISTINCT_TOPICS_SQL = _sql(
+    """
+SELECT date, count(DISTINCT name) AS distinct_names, count(*) AS observations
+FROM labeled WHERE name IS NOT NULL GROUP BY date
+"""
+)
+EXACT_PLACE_JACCARD_SQL = _sql(
+    """, sets AS (SELECT DISTINCT place_id, name FROM obs WHERE name IS NOT NULL),
+sizes AS (SELECT place_id, count(*) AS size FROM sets GROUP BY place_id HAVING count(*) >= 100)
+SELECT a.place_id AS place_a, b.place_id AS place_b,
+       count(*) / (max(sa.size) + max(sb.size) - count(*)) AS jaccard
+FROM sets a JOIN sets b ON a.name = b.name AND a.place_id < b.place_id
+JOIN sizes sa ON sa.place_id = a.place_id JOIN sizes sb ON sb.place_id = b.place_id
+GROUP BY a.place_id, b.place_id
+"""
+)
