@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ from trendlake.functions.names import is_hashtag
 from trendlake.functions.time import to_local
 from trendlake.operators.classify import array_median, category_labels, trending_volumes
 
+# Functions here run in Python workers; ship them with the job rather than
+# requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def duplicate_snapshots(valid: DataFrame) -> DataFrame:
     """Snapshots (place and minute of `as_of`) that landed more than once, and which copy counts.

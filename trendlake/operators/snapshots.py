@@ -39,6 +39,11 @@ def counted_snapshots(responses: DataFrame, within: Column | None = None) -> Dat
     valid = valid_responses(responses)
     if within is not None:
         valid = valid.where(within)
+    return choose_counted(valid)
+
+
+def choose_counted(valid: DataFrame) -> DataFrame:
+    """Among valid responses, the one that counts per place and minute: latest landing, then greatest id."""
     kept = F.max_by(
         F.struct("response_id", "as_of", "landed_at", "trends"),
         F.struct("landed_at", "response_id"),

@@ -26,6 +26,10 @@ from trendlake.sources import legacy
 from trendlake.sources import responses as payloads
 from trendlake.sources.lake import drop_index, read_day, read_lake, write_lake
 from trendlake.sources.warehouse import publish, read_published
+from trendlake.streaming import ingest as stream_tables
+from trendlake.streaming import state
+from trendlake.streaming.ingest import StreamLayout, ingest_until_drained
+from trendlake.streaming.source import run_to_end
 
 OBSERVATION = ["place_id", "as_of", "pos", "name", "tweet_volume"]
 LEGACY_BATCH = "legacy"
@@ -556,3 +560,79 @@ def topic_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_places(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of places whose sets of trending topics overlap strongly."""
     return graph.similar_places(trends_flatten(spark, table_dir))
+
+
+# Streaming ---------------------------------------------------------------------------------
+
+LANDED_FILE = "trend_responses.parquet"
+
+
+def _stream_layout(spark: SparkSession, purpose: str) -> StreamLayout:
+    return StreamLayout(workspace.fresh_folder(spark, purpose))
+
+
+def _drain(spark: SparkSession, table_dir: str, layout: StreamLayout, **kwargs) -> None:
+    ingest_until_drained(spark, table_dir, layout, file_glob=LANDED_FILE, **kwargs)
+
+
+def stream_ingest(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The lake after streaming every landed response into it, read back."""
+    layout = _stream_layout(spark, "stream-ingest")
+    _drain(spark, table_dir, layout, config=config)
+    return read_lake(spark, layout.lake)
+
+
+def stream_refresh(spark: SparkSession, table_dir: str, now=None, seed: int = 42, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The eight reports as republished after the last streamed batch, for the clock `now`."""
+    now = _clock(spark, table_dir, now, config)
+    layout = _stream_layout(spark, "stream-refresh")
+    reports_root = layout.path("reports")
+    _drain(spark, table_dir, layout, refresh_clock=lambda: now, reports_root=reports_root, seed=seed, config=config)
+    return reports.union_reports({name: read_published(spark, name, reports_root) for name in reports.REPORT_NAMES})
+
+
+def _stream_table(spark, table_dir, name, columns, config):
+    layout = _stream_layout(spark, f"stream-{name}")
+    _drain(spark, table_dir, layout, tables=(name,), config=config)
+    return stream_tables.read_table(spark, layout, name).select(*columns)
+
+
+def stream_hourly_counts(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Lake rows and snapshots per place, category and local clock hour, kept by a stream."""
+    return _stream_table(spark, table_dir, stream_tables.HOURLY, ["place_id", "category", "hour_start", "rows", "snapshots"], config)
+
+
+def stream_sliding_duration(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Hours per topic in two-hour windows sliding every 15 minutes, kept by a stream."""
+    columns = ["place_id", "category", "name", "window_start", "window_end", "hours"]
+    return _stream_table(spark, table_dir, stream_tables.SLIDING, columns, config)
+
+
+def stream_snapshot_dedup(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """One counted response per place and minute, kept by a stream."""
+    columns = ["place_id", "minute_start", "response_id", "as_of", "landed_at", "trend_count"]
+    return _stream_table(spark, table_dir, stream_tables.DEDUP, columns, config)
+
+
+def stream_collector_health(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per collector and local day: landed, valid, late and failed responses, kept by a stream."""
+    columns = ["collector", "date", "landed", "distinct_responses", "valid", "late", "errors"]
+    return _stream_table(spark, table_dir, stream_tables.HEALTH, columns, config)
+
+
+def _stateful(spark, table_dir, kind):
+    root = workspace.fresh_folder(spark, f"stream-{kind}")
+    table, checkpoint = f"{root}/table", f"{root}/_checkpoint"
+    run_to_end(state.start_stateful(spark, table_dir, kind, table, checkpoint, {"availableNow": True}, file_glob=LANDED_FILE))
+    return table
+
+
+def stream_latest_per_place(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each place's newest snapshot, upserted by place as responses stream in."""
+    table = _stateful(spark, table_dir, "newest")
+    return spark.read.parquet(table).select("place_id", "pos", "as_of", "name", "tweet_volume")
+
+
+def stream_topic_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sessions of each topic per place, closed after a 30-minute gap, kept by a stream."""
+    return state.read_sessions(spark, _stateful(spark, table_dir, "sessions"))

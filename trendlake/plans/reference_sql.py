@@ -185,20 +185,24 @@ COUNT_TO_HOURS_SQL = _sql(
 )
 
 
-def _duration_sql(category: str) -> str:
-    return _sql(
-        f"SELECT place_id, name, count(*) * 0.25 AS hour FROM recent WHERE category = '{category}' GROUP BY place_id, name"
-    )
+def _duration_body(category: str) -> str:
+    return f"SELECT place_id, name, count(*) * 0.25 AS hour FROM recent WHERE category = '{category}' GROUP BY place_id, name"
 
 
-def _latest_sql(category: str) -> str:
-    return _sql(
-        f"""
+def _latest_body(category: str) -> str:
+    return f"""
 SELECT place_id, name, max(date) AS date, max(hour) AS hour, max(tweet_volume) AS tweet_volume
 FROM latest_rows WHERE category = '{category}' AND {_bucket()} < {_threshold()}
 GROUP BY place_id, name
 """
-    )
+
+
+def _duration_sql(category: str) -> str:
+    return _sql(_duration_body(category))
+
+
+def _latest_sql(category: str) -> str:
+    return _sql(_latest_body(category))
 
 
 TOP_TRENDING_1HR_SQL = _duration_sql("top_trending")
@@ -510,3 +514,101 @@ JOIN sizes sa ON sa.place_id = a.place_id JOIN sizes sb ON sb.place_id = b.place
 GROUP BY a.place_id, b.place_id
 """
 )
+
+# Storage and publishing ------------------------------------------------------------------
+
+LAKE_WRITE_SQL = INGEST_RESPONSES_SQL
+WAREHOUSE_OVERWRITE_SQL = TOP_TRENDING_1HR_SQL
+LAKE_DAY_SCAN_SQL = _sql(
+    """
+SELECT lake.* FROM lake, clock
+WHERE lake.date = CAST(clock.now AS DATE)
+  AND lake.category IN ('hashtags', 'top_trending', 'low_trending', 'emerging_trends')
+"""
+)
+DROP_INDEX_COLUMN_SQL = "SELECT * EXCLUDE (__index_level_0__) FROM old_lake"
+_LEGACY_ROWS = f"""
+SELECT {_COUNTRY} AS place_id, CAST(NULL AS TIMESTAMPTZ) AS as_of, __index_level_0__ AS pos, name,
+       CAST(tweet_volume AS BIGINT) AS tweet_volume, date, CAST(hour AS INTEGER) AS hour,
+       CAST(minute AS INTEGER) AS minute, split_part(path, '/', 3) AS category
+FROM old_lake
+"""
+LEGACY_LAKE_IMPORT_SQL = _LEGACY_ROWS
+LAKE_RETENTION_SQL = _sql(
+    f"""
+SELECT u.* FROM (SELECT * FROM lake UNION ALL {_LEGACY_ROWS}) u, clock
+WHERE date_diff('day', u.date, CAST(clock.now AS DATE)) < 30
+"""
+)
+
+_REPORT_UNION = " UNION ALL ".join(
+    [
+        f"SELECT '{c}' AS report, place_id, name, date, CAST(hour AS INTEGER) AS hour, tweet_volume, CAST(NULL AS DOUBLE) AS hours FROM ({_latest_body(c)})"
+        for c in ("hashtags", "top_trending", "low_trending", "emerging_trends")
+    ]
+    + [
+        f"SELECT '{c}_1hr' AS report, place_id, name, CAST(NULL AS DATE) AS date, CAST(NULL AS INTEGER) AS hour, CAST(NULL AS BIGINT) AS tweet_volume, hour AS hours FROM ({_duration_body(c)})"
+        for c in ("hashtags", "top_trending", "low_trending", "emerging_trends")
+    ]
+)
+REFRESH_REPORTS_SQL = _sql(_REPORT_UNION)
+
+# Streaming results, once every landed row is processed ------------------------------------
+
+STREAM_INGEST_SQL = INGEST_RESPONSES_SQL
+STREAM_REFRESH_SQL = REFRESH_REPORTS_SQL
+STREAM_HOURLY_COUNTS_SQL = _sql(
+    """
+SELECT place_id, category, date_trunc('hour', timezone('Africa/Lagos', as_of)) AS hour_start,
+       count(*) AS rows, count(DISTINCT as_of) AS snapshots
+FROM lake GROUP BY place_id, category, date_trunc('hour', timezone('Africa/Lagos', as_of))
+"""
+)
+STREAM_SNAPSHOT_DEDUP_SQL = _sql(
+    """
+SELECT place_id, date_trunc('minute', as_of) AS minute_start, response_id, as_of, landed_at,
+       CAST(json_array_length(trends) AS INTEGER) AS trend_count
+FROM snaps
+"""
+)
+STREAM_COLLECTOR_HEALTH_SQL = _sql(
+    """
+SELECT collector, CAST(timezone('Africa/Lagos', requested_at) AS DATE) AS date, count(*) AS landed,
+       count(DISTINCT response_id) AS distinct_responses,
+       count(DISTINCT response_id) FILTER (WHERE response_id IN (SELECT response_id FROM valid)) AS valid,
+       count(DISTINCT response_id) FILTER (WHERE date_diff('microsecond', requested_at, landed_at) > 3600000000) AS late,
+       count(DISTINCT response_id) FILTER (WHERE http_status <> 200) AS errors
+FROM trend_responses GROUP BY collector, CAST(timezone('Africa/Lagos', requested_at) AS DATE)
+"""
+)
+STREAM_SLIDING_DURATION_SQL = _sql(
+    """, wrows AS (
+  SELECT place_id, category, name, time_bucket(INTERVAL 15 MINUTE, timezone('Africa/Lagos', as_of)) AS q
+  FROM lake WHERE category <> 'trending'
+), wins AS (
+  SELECT place_id, category, name, q - to_minutes(CAST(15 * k AS INTEGER)) AS window_start
+  FROM wrows, range(8) AS r(k)
+)
+SELECT place_id, category, name, window_start, window_start + INTERVAL 2 HOUR AS window_end, count(*) * 0.25 AS hours
+FROM wins GROUP BY place_id, category, name, window_start
+"""
+)
+STREAM_LATEST_PER_PLACE_SQL = _sql(
+    """
+SELECT o.place_id, o.pos, o.as_of, o.name, o.tweet_volume
+FROM obs o JOIN (SELECT place_id, max(as_of) AS newest FROM snaps GROUP BY place_id) n
+  ON o.place_id = n.place_id AND o.as_of = n.newest
+"""
+)
+STREAM_TOPIC_SESSIONS_SQL = _sql(
+    """, sight AS (SELECT DISTINCT place_id, name, as_of FROM obs WHERE name IS NOT NULL),
+breaks AS (
+  SELECT *, CASE WHEN lag(as_of) OVER w IS NULL OR as_of - lag(as_of) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM sight WINDOW w AS (PARTITION BY place_id, name ORDER BY as_of)
+), numbered AS (
+  SELECT *, sum(brk) OVER (PARTITION BY place_id, name ORDER BY as_of) AS sid FROM breaks
+)
+SELECT place_id, name, min(as_of) AS session_start, max(as_of) + INTERVAL 30 MINUTE AS session_end, count(*) AS sightings
+FROM numbered GROUP BY place_id, name, sid
+"""
+)
