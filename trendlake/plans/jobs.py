@@ -17,7 +17,7 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
-from trendlake.operators import audits, classify, graph, reports, sketches, snapshots, topics
+from trendlake.operators import audits, classify, graph, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
@@ -636,3 +636,10 @@ def stream_latest_per_place(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_topic_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Sessions of each topic per place, closed after a 30-minute gap, kept by a stream."""
     return state.read_sessions(spark, _stateful(spark, table_dir, "sessions"))
+
+
+def topic_state_upsert(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per place and topic, first and last sighting merged from the lake batch by batch."""
+    table = f"{workspace.fresh_folder(spark, 'topic-state')}/table"
+    topic_state.merge_batches(_lake(spark, table_dir, config), table)
+    return topic_state.current(spark, table)

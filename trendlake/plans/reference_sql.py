@@ -612,3 +612,20 @@ SELECT place_id, name, min(as_of) AS session_start, max(as_of) + INTERVAL 30 MIN
 FROM numbered GROUP BY place_id, name, sid
 """
 )
+
+TOPIC_STATE_UPSERT_SQL = _sql(
+    """, named AS (
+  SELECT *, CASE category WHEN 'hashtags' THEN 0 WHEN 'top_trending' THEN 1 WHEN 'low_trending' THEN 2 ELSE 3 END AS priority
+  FROM lake WHERE category <> 'trending' AND name IS NOT NULL
+), spans AS (
+  SELECT place_id, name, min(as_of) AS first_seen, max(as_of) AS last_seen, count(DISTINCT as_of) AS snapshots,
+         max(tweet_volume) AS peak_volume
+  FROM named GROUP BY place_id, name
+)
+SELECT s.place_id, s.name, s.first_seen, s.last_seen, s.snapshots, s.peak_volume,
+       max(n.tweet_volume) AS last_volume,
+       CASE min(n.priority) WHEN 0 THEN 'hashtags' WHEN 1 THEN 'top_trending' WHEN 2 THEN 'low_trending' ELSE 'emerging_trends' END AS last_category
+FROM spans s JOIN named n ON n.place_id = s.place_id AND n.name = s.name AND n.as_of = s.last_seen
+GROUP BY s.place_id, s.name, s.first_seen, s.last_seen, s.snapshots, s.peak_volume
+"""
+)
