@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 
 from trendlake.config import DEFAULT, LakeConfig
 from trendlake.functions.time import local_parts
-from trendlake.sources.responses import parse_responses, trend_count
+from trendlake.sources.responses import trend_count, valid_only
 
 
 def valid_responses(responses: DataFrame) -> DataFrame:
     """Responses whose body holds a usable snapshot, with `as_of`, `trends` and `minute_start`."""
-    return (
-        parse_responses(responses)
-        .where("valid")
-        .drop("valid")
-        .withColumn("minute_start", F.date_trunc("minute", F.col("as_of")))
-    )
+    return valid_only(responses).withColumn("minute_start", F.date_trunc("minute", F.col("as_of")))
 
 
 def counted_snapshots(responses: DataFrame, within: Column | None = None) -> DataFrame:

@@ -16,14 +16,18 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(path)
 
 
-def first_element(body: Column) -> Column:
-    """The first element of the body's list, parsed with the payload schema.
+def with_first_element(responses: DataFrame, keep_unparsed: bool = True) -> DataFrame:
+    """Add the first list element's fields as columns, parsing each body exactly once.
 
-    Null when the body is null, is not JSON, is not a list or is an empty
-    list. A JSON object is not a list even though `from_json` would wrap it.
+    The element comes out of a generator, which Catalyst never inlines into
+    later filters, so the JSON is not parsed again for each predicate. Adds
+    `as_of_text`, `created_at`, `locations` and `trends`; with
+    `keep_unparsed` false, responses without a first element are dropped.
     """
-    parsed = F.from_json(body, schemas.PAYLOAD, {"mode": "PERMISSIVE"})
-    return F.when(body.rlike(LIST_START), F.get(parsed, 0))
+    body = F.col("body")
+    parsed = F.when(body.rlike(LIST_START), F.slice(F.from_json(body, schemas.PAYLOAD, {"mode": "PERMISSIVE"}), 1, 1))
+    generate = F.inline_outer if keep_unparsed else F.inline
+    return responses.select("*", generate(parsed)).withColumnRenamed("as_of", "as_of_text")
 
 
 def trend_count(trends: Column) -> Column:
@@ -33,43 +37,42 @@ def trend_count(trends: Column) -> Column:
 
 def scan_payloads(responses: DataFrame) -> DataFrame:
     """One row per landed response: the first element's `as_of` text and trend count."""
-    first = first_element(F.col("body"))
-    return responses.select(
-        "response_id",
-        "place_id",
-        "landed_at",
-        first.getField("as_of").alias("as_of_text"),
-        trend_count(first.getField("trends")).alias("trend_count"),
+    return with_first_element(responses).select(
+        "response_id", "place_id", "landed_at", "as_of_text", trend_count(F.col("trends")).alias("trend_count")
     )
 
 
 def local_timestamps(responses: DataFrame, tz: str) -> DataFrame:
     """Each response with an `as_of` text: the parsed instant and its local wall-clock time."""
-    text = first_element(F.col("body")).getField("as_of")
     return (
-        responses.select("response_id", text.alias("as_of_text"))
+        with_first_element(responses)
+        .select("response_id", "as_of_text")
         .where(F.col("as_of_text").isNotNull())
         .withColumn("as_of", parse_utc(F.col("as_of_text")))
         .withColumn("local_time", to_local(F.col("as_of"), tz))
     )
 
 
+def _is_valid(as_of: Column, trends: Column) -> Column:
+    return as_of.isNotNull() & F.coalesce(F.size(trends) > 0, F.lit(False))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add `as_of` (instant), `trends` and `valid` to each response.
+    """Every response with `as_of` (instant), `trends` and `valid`.
 
     A response is valid when its body is a list whose first element has an
     ISO-8601 `as_of` with a zone and a non-empty `trends` list.
     """
-    first = first_element(F.col("body"))
-    trends = first.getField("trends")
-    as_of = parse_utc(first.getField("as_of"))
-    return responses.withColumns(
-        {
-            "as_of": as_of,
-            "trends": trends,
-            "valid": as_of.isNotNull() & F.coalesce(F.size(trends) > 0, F.lit(False)),
-        }
-    )
+    parsed = with_first_element(responses).drop("created_at", "locations")
+    parsed = parsed.withColumn("as_of", parse_utc(F.col("as_of_text"))).drop("as_of_text")
+    return parsed.withColumn("valid", _is_valid(F.col("as_of"), F.col("trends")))
+
+
+def valid_only(responses: DataFrame) -> DataFrame:
+    """Only the valid responses, with `as_of` and `trends`; invalid bodies are skipped, never raised."""
+    parsed = with_first_element(responses, keep_unparsed=False).drop("created_at", "locations")
+    parsed = parsed.withColumn("as_of", parse_utc(F.col("as_of_text"))).drop("as_of_text")
+    return parsed.where(_is_valid(F.col("as_of"), F.col("trends")))
 
 
 def quarantine(responses: DataFrame) -> DataFrame:
@@ -79,16 +82,15 @@ def quarantine(responses: DataFrame) -> DataFrame:
     empty list), `bad_as_of`, `no_trends`.
     """
     body = F.col("body")
-    first = first_element(body)
-    as_of_text = first.getField("as_of")
-    trends = first.getField("trends")
+    invalid = with_first_element(responses).where(
+        ~F.coalesce(_is_valid(parse_utc(F.col("as_of_text")), F.col("trends")), F.lit(False))
+    )
+    # Only skipped bodies reach these checks, so valid ones are parsed once.
     reason = (
         F.when(body.isNull(), "null_body")
         .when(F.get_json_object(body, "$").isNull(), "not_json")
         .when(~body.rlike(LIST_START) | F.coalesce(F.json_array_length(body) == 0, F.lit(True)), "no_payload")
-        .when(parse_utc(as_of_text).isNull(), "bad_as_of")
-        .when(F.coalesce(F.size(trends) <= 0, F.lit(True)), "no_trends")
+        .when(parse_utc(F.col("as_of_text")).isNull(), "bad_as_of")
+        .otherwise("no_trends")
     )
-    return responses.select(
-        "response_id", "place_id", "landed_at", "http_status", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return invalid.select("response_id", "place_id", "landed_at", "http_status", reason.alias("reason"))
