@@ -17,7 +17,7 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime
-from trendlake.operators import audits, classify, graph, reports, sketches, snapshots, topic_state, topics
+from trendlake.operators import audits, classify, graph, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
 from trendlake.plans.ingest import lake_rows
@@ -643,3 +643,17 @@ def topic_state_upsert(spark: SparkSession, table_dir: str, config: LakeConfig =
     table = f"{workspace.fresh_folder(spark, 'topic-state')}/table"
     topic_state.merge_batches(_lake(spark, table_dir, config), table)
     return topic_state.current(spark, table)
+
+
+# Models ------------------------------------------------------------------------------------
+
+
+def breakout_classifier(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Scores of the last week's emerging sightings for reaching the top half within two hours."""
+    return models.breakout_scores(_lake(spark, table_dir, config))
+
+
+def volume_forecast(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Each trending sighting's volume forecast one hour ahead, beside the volume then seen, if any."""
+    forecasts, _ = models.volume_forecast(_lake(spark, table_dir, config))
+    return forecasts

@@ -629,3 +629,17 @@ FROM spans s JOIN named n ON n.place_id = s.place_id AND n.name = s.name AND n.a
 GROUP BY s.place_id, s.name, s.first_seen, s.last_seen, s.snapshots, s.peak_volume
 """
 )
+
+# Labels of the breakout examples: an emerging sighting reaches the top half within two hours.
+BREAKOUT_LABELS_SQL = _sql(
+    """, ex AS (
+  SELECT DISTINCT place_id, as_of, name FROM lake WHERE category = 'emerging_trends' AND name IS NOT NULL
+), tops AS (
+  SELECT DISTINCT place_id, name, as_of AS top_at FROM lake WHERE category = 'top_trending' AND name IS NOT NULL
+)
+SELECT e.place_id, e.as_of, e.name, count(t.top_at) > 0 AS label
+FROM ex e LEFT JOIN tops t ON t.place_id = e.place_id AND t.name = e.name
+  AND t.top_at > e.as_of AND t.top_at <= e.as_of + INTERVAL 2 HOUR
+GROUP BY e.place_id, e.as_of, e.name
+"""
+)
