@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ def parse_utc(text: Column) -> Column:
 
 def utc_wall_clock(instant: Column) -> Column:
     """The instant as a zoneless UTC wall-clock time, without consulting the session zone."""
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
 
 
@@ -39,8 +40,10 @@ def local_parts(instant: Column, tz: str) -> dict[str, Column]:
 
 
 def local_instant(local: dt.datetime, tz: str) -> Column:
-    """The instant at which the wall clock in `tz` reads `local`."""
-    return F.to_utc_timestamp(F.lit(local).cast("timestamp_ntz"), tz)
+    """The instant at which the wall clock in `tz` reads `local`, as a literal built from epoch microseconds."""
+    aware = local.replace(tzinfo=ZoneInfo(tz))
+    micros = (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def as_local_datetime(now) -> dt.datetime:
