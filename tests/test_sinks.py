@@ -9,6 +9,14 @@ from trendlake.sources.lake import read_day, read_lake, write_lake
 from trendlake.sources.warehouse import publish, read_published
 
 
+def plan_text(df):
+    """The formatted physical plan, with metadata strings long enough to hold every filter."""
+    session = df.sparkSession
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    jvm = session.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_publish_replaces_folder_and_catalog_tables(spark, sf001, tmp_path):
     report = jobs.top_trending_1hr(spark, sf001)
     older = jobs.top_trending_1hr(spark, sf001, now=dt.datetime(2026, 3, 2, 9, 10))
@@ -24,8 +32,9 @@ def test_day_scan_prunes_partitions_and_tolerates_missing_days(spark, sf001, tmp
     root = str(tmp_path / "lake")
     write_lake(jobs.ingest_responses(spark, sf001), root)
     day = read_day(spark, root, dt.date(2026, 3, 2), ["hashtags"])
-    plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "hashtags" in plan
+    plan = plan_text(day)
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "2026-03-02" in filters[0] and "hashtags" in filters[0]
     assert read_day(spark, root, dt.date(2020, 1, 1), ["hashtags"]).count() == 0
     assert read_lake(spark, str(tmp_path / "nothing")).count() == 0
 
@@ -34,6 +43,9 @@ def test_report_plan_prunes_and_stays_in_the_jvm(spark, sf001, tmp_path):
     root = str(tmp_path / "lake")
     write_lake(jobs.ingest_responses(spark, sf001), root)
     now = dt.datetime(2026, 3, 2, 18, 15)
-    plan = reports.duration(read_lake(spark, root), now, "top_trending")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "PushedFilters" in plan and "hour" in plan
+    plan = plan_text(reports.duration(read_lake(spark, root), now, "top_trending"))
+    partition = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert partition and "top_trending" in partition[0] and "2026-03-02" in partition[0]
+    assert pushed and "hour" in pushed[0]
     assert "Python" not in plan and "ArrowEval" not in plan

@@ -16,6 +16,7 @@ JOBS = [
     "top_topics_per_day",
     "hashtag_share",
     "town_leaderboard",
+    "category_transitions",
 ]
 
 

@@ -121,9 +121,18 @@ def sort_by_count(counts: DataFrame, categories=(TOP, LOW)) -> DataFrame:
     )
 
 
+def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns; names not present are ignored."""
+    return df.withColumnsRenamed(dict(mapping))
+
+
 def count_to_hours(counts: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
-    """Replace `count` by `hour`, the time it stands for at the poll cadence."""
-    return counts.withColumn("hour", to_hours(F.col("count"), config.cadence_minutes)).drop("count")
+    """Replace `count` by `hour`, the time it stands for at the poll cadence.
+
+    The column keeps the name `hour` although it holds a duration, as the
+    published duration tables do.
+    """
+    return rename(counts.withColumn("count", to_hours(F.col("count"), config.cadence_minutes)), {"count": "hour"})
 
 
 def duration(lake: DataFrame, now, category: str, cross_midnight: bool = False, config: LakeConfig = DEFAULT) -> DataFrame:

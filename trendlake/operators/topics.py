@@ -17,30 +17,33 @@ from trendlake.functions.durations import to_hours
 from trendlake.functions.names import is_hashtag
 
 
-def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
-    """Number each place's distinct snapshots 1, 2, ... in order of `as_of`."""
+def number_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Number each place's snapshots 1, 2, ... in order of `as_of`, in column `seq`.
+
+    Takes one row per snapshot (its list still unexploded), so the numbering
+    and the observations come from a single scan and parse.
+    """
     order = Window.partitionBy("place_id").orderBy("as_of")
-    return snapshots.select("place_id", "as_of").distinct().withColumn("seq", F.row_number().over(order))
+    return snapshots.withColumn("seq", F.row_number().over(order))
 
 
 def named_sightings(obs: DataFrame) -> DataFrame:
     """One row per place, snapshot and non-null name: greatest volume and smallest position."""
     return (
         obs.where(F.col("name").isNotNull())
-        .groupBy("place_id", "as_of", "name")
+        .groupBy("place_id", "as_of", "seq", "name")
         .agg(F.max("tweet_volume").alias("tweet_volume"), F.min("pos").alias("pos"))
     )
 
 
-def sessions(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
+def sessions(obs: DataFrame) -> DataFrame:
     """Maximal runs of a place's consecutive snapshots that all list the name.
 
-    Gaps and islands: within a name, consecutive snapshots have sequence
-    numbers that rise with the name's own row number, so their difference
-    is constant over a run.
+    Takes observations numbered by `number_snapshots`. Gaps and islands:
+    within a name, consecutive snapshots have sequence numbers that rise with
+    the name's own row number, so their difference is constant over a run.
     """
-    seq = snapshot_sequence(snapshots)
-    sightings = named_sightings(obs).join(seq, ["place_id", "as_of"])
+    sightings = named_sightings(obs)
     run = Window.partitionBy("place_id", "name").orderBy("seq")
     islands = sightings.withColumn("island", F.col("seq") - F.row_number().over(run))
     return islands.groupBy("place_id", "name", "island").agg(
@@ -105,24 +108,22 @@ def national_spread(stamped: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(values: DataFrame, snapshots: DataFrame, value: str) -> DataFrame:
+def _with_previous(current: DataFrame, value: str) -> DataFrame:
     """Each (place, snapshot, name) value beside the name's value in the place's previous snapshot."""
-    seq = snapshot_sequence(snapshots)
-    current = values.join(seq, ["place_id", "as_of"])
     previous = current.select(
         "place_id", "name", (F.col("seq") + 1).alias("seq"), F.col(value).alias(f"prev_{value}")
     )
     return current.join(previous, ["place_id", "name", "seq"], "left")
 
 
-def rising(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Volume change of each name between a place's consecutive snapshots."""
+def rising(obs: DataFrame) -> DataFrame:
+    """Volume change of each name between a place's consecutive snapshots (numbered observations)."""
     volumes = (
         obs.where(F.col("name").isNotNull() & F.col("tweet_volume").isNotNull())
-        .groupBy("place_id", "as_of", "name")
+        .groupBy("place_id", "as_of", "seq", "name")
         .agg(F.max("tweet_volume").alias("tweet_volume"))
     )
-    paired = _with_previous(volumes, snapshots, "tweet_volume").withColumnRenamed("prev_tweet_volume", "prev_volume")
+    paired = _with_previous(volumes, "tweet_volume").withColumnRenamed("prev_tweet_volume", "prev_volume")
     return paired.select(
         "place_id",
         "as_of",
@@ -141,12 +142,12 @@ def spikes(rising_rows: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
-def rank_movement(obs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """How far each name moved in the list between a place's consecutive snapshots."""
+def rank_movement(obs: DataFrame) -> DataFrame:
+    """How far each name moved in the list between a place's consecutive snapshots (numbered observations)."""
     positions = (
-        obs.where(F.col("name").isNotNull()).groupBy("place_id", "as_of", "name").agg(F.min("pos").alias("pos"))
+        obs.where(F.col("name").isNotNull()).groupBy("place_id", "as_of", "seq", "name").agg(F.min("pos").alias("pos"))
     )
-    paired = _with_previous(positions, snapshots, "pos")
+    paired = _with_previous(positions, "pos")
     return paired.select(
         "place_id", "as_of", "name", "pos", "prev_pos", (F.col("prev_pos") - F.col("pos")).alias("moved")
     )
@@ -199,3 +200,37 @@ def emerging_to_volume(lake: DataFrame) -> DataFrame:
     return result.select(
         "place_id", "name", "first_emerging", "first_volume", F.floor(micros / 60_000_000).cast("bigint").alias("minutes")
     )
+
+
+# One category per observation, in this order of precedence, for transitions.
+PRIMARY_CATEGORIES = ("hashtags", "top_trending", "low_trending", "emerging_trends")
+NEW = "new"
+
+
+def category_transitions(lake_numbered: DataFrame) -> DataFrame:
+    """Per place, how often named topics moved from one category to another between consecutive snapshots.
+
+    Takes lake rows carrying the place's snapshot number `seq`. A topic's
+    category in a snapshot is the first of hashtags, top_trending,
+    low_trending, emerging_trends it holds there; `new` stands for a topic
+    absent from the place's previous snapshot.
+    """
+    rank = F.lit(None).cast("int")
+    for i, name in reversed(list(enumerate(PRIMARY_CATEGORIES))):
+        rank = F.when(F.col("category") == name, F.lit(i)).otherwise(rank)
+    labels = F.array(*[F.lit(c) for c in PRIMARY_CATEGORIES])
+    per_snapshot = (
+        lake_numbered.where(F.col("name").isNotNull() & F.col("category").isin(list(PRIMARY_CATEGORIES)))
+        .groupBy("place_id", "seq", "name")
+        .agg(F.min(rank).alias("rank"))
+        .select("place_id", "seq", "name", F.element_at(labels, F.col("rank") + 1).alias("to_category"))
+    )
+    previous = per_snapshot.select(
+        "place_id", (F.col("seq") + 1).alias("seq"), "name", F.col("to_category").alias("from_category")
+    )
+    return (
+        per_snapshot.join(previous, ["place_id", "seq", "name"], "left")
+        .withColumn("from_category", F.coalesce("from_category", F.lit(NEW)))
+        .groupBy("place_id", "from_category", "to_category")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )

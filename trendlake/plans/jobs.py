@@ -392,9 +392,9 @@ def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 4
 # Topic analytics ---------------------------------------------------------------------
 
 
-def _snapshots_and_observations(spark: SparkSession, table_dir: str):
-    snaps = snapshots.counted_snapshots(tables.responses(spark, table_dir))
-    return snaps, snapshots.flatten(snaps)
+def _numbered_observations(spark: SparkSession, table_dir: str) -> DataFrame:
+    snaps = topics.number_snapshots(snapshots.counted_snapshots(tables.responses(spark, table_dir)))
+    return snapshots.flatten(snaps, keep=("seq",))
 
 
 def _stamped(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -403,8 +403,7 @@ def _stamped(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT)
 
 def trend_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Unbroken runs of a place's consecutive snapshots that list a topic."""
-    snaps, obs = _snapshots_and_observations(spark, table_dir)
-    return topics.sessions(obs, snaps)
+    return topics.sessions(_numbered_observations(spark, table_dir))
 
 
 def topic_daily_summary(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -419,14 +418,12 @@ def national_spread(spark: SparkSession, table_dir: str, config: LakeConfig = DE
 
 def rising_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Volume change of each topic between a place's consecutive snapshots."""
-    snaps, obs = _snapshots_and_observations(spark, table_dir)
-    return topics.rising(obs, snaps)
+    return topics.rising(_numbered_observations(spark, table_dir))
 
 
 def rank_movement(spark: SparkSession, table_dir: str) -> DataFrame:
     """Movement of each topic in the list between a place's consecutive snapshots."""
-    snaps, obs = _snapshots_and_observations(spark, table_dir)
-    return topics.rank_movement(obs, snaps)
+    return topics.rank_movement(_numbered_observations(spark, table_dir))
 
 
 def emerging_to_volume(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -657,3 +654,11 @@ def volume_forecast(spark: SparkSession, table_dir: str, config: LakeConfig = DE
     """Each trending sighting's volume forecast one hour ahead, beside the volume then seen, if any."""
     forecasts, _ = models.volume_forecast(_lake(spark, table_dir, config))
     return forecasts
+
+
+def category_transitions(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per place, counts of topics moving between categories from one snapshot to the next."""
+    snaps = topics.number_snapshots(snapshots.counted_snapshots(tables.responses(spark, table_dir)))
+    obs = classify.observations(snaps, keep=("seq",))
+    lake = classify.categorize(snapshots.stamp(obs, config))
+    return topics.category_transitions(lake)

@@ -643,3 +643,21 @@ FROM ex e LEFT JOIN tops t ON t.place_id = e.place_id AND t.name = e.name
 GROUP BY e.place_id, e.as_of, e.name
 """
 )
+
+CATEGORY_TRANSITIONS_SQL = _sql(
+    """, seq AS (
+  SELECT place_id, as_of, row_number() OVER (PARTITION BY place_id ORDER BY as_of) AS seq
+  FROM (SELECT DISTINCT place_id, as_of FROM snaps)
+), per_snapshot AS (
+  SELECT l.place_id, s.seq, l.name,
+         CASE min(CASE l.category WHEN 'hashtags' THEN 0 WHEN 'top_trending' THEN 1 WHEN 'low_trending' THEN 2 ELSE 3 END)
+              WHEN 0 THEN 'hashtags' WHEN 1 THEN 'top_trending' WHEN 2 THEN 'low_trending' ELSE 'emerging_trends' END AS to_category
+  FROM lake l JOIN seq s USING (place_id, as_of)
+  WHERE l.name IS NOT NULL AND l.category <> 'trending'
+  GROUP BY l.place_id, s.seq, l.name
+)
+SELECT c.place_id, coalesce(p.to_category, 'new') AS from_category, c.to_category, count(*) AS transitions
+FROM per_snapshot c LEFT JOIN per_snapshot p ON p.place_id = c.place_id AND p.seq = c.seq - 1 AND p.name = c.name
+GROUP BY c.place_id, coalesce(p.to_category, 'new'), c.to_category
+"""
+)

@@ -79,9 +79,8 @@ def slots_filter(slots: Iterable[tuple], date_col: str = "date", hour_col: str =
     return cond
 
 
-def store_candidates(batch: DataFrame, path: str, batch_id: int, config: LakeConfig = DEFAULT) -> None:
-    """Keep the batch's valid responses under their snapshot's local hour."""
-    valid = valid_responses(batch)
+def store_candidates(valid: DataFrame, path: str, batch_id: int, config: LakeConfig = DEFAULT) -> None:
+    """Keep a batch's valid responses (from `valid_responses`) under their snapshot's local hour."""
     parts = local_parts(F.col("as_of"), config.tz)
     rows = valid.select(
         "place_id",
