@@ -142,3 +142,21 @@ def test_sample_is_subset_and_ignores_partitioning(lake):
     many = reports.bernoulli_sample(lake.repartition(7), 42)
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, many.collect()), key=str)
     assert one.subtract(lake).count() == 0
+
+
+def test_laws_on_landed_snapshots(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from trendlake.plans import jobs
+
+    stats = jobs.snapshot_stats(spark, sf001)
+    broken = stats.where(
+        (F.col("hashtags") + F.col("emerging") + F.col("top") + F.col("low") != F.col("trends"))
+        | (F.col("top") < F.col("low"))
+        | ((F.col("top") + F.col("low") > 0) & F.col("median_volume").isNull())
+    )
+    assert stats.count() > 0 and broken.count() == 0
+    fanout = jobs.category_fanout(spark, sf001)
+    trending = fanout.where("category = 'trending'").count()
+    assert trending == fanout.where("category IN ('top_trending', 'low_trending')").count()
+    assert fanout.where("category <> 'trending'").count() == jobs.trends_flatten(spark, sf001).count()

@@ -16,7 +16,7 @@ from typing import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES, TOP, LakeConfig
+from trendlake.config import DEFAULT, EMERGING, LOW, REPORT_CATEGORIES, TOP, LakeConfig
 from trendlake.functions.durations import to_hours
 from trendlake.functions.sampling import keep_below, sample_bucket
 from trendlake.functions.time import as_local_datetime, local_instant

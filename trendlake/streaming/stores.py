@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from trendlake import schemas
 from trendlake.config import DEFAULT, LakeConfig
 from trendlake.functions.time import local_parts, to_local
-from trendlake.operators.snapshots import valid_responses
 from trendlake.sources.lake import lake_exists
 from trendlake.sources.responses import parse_responses
 
