@@ -6,6 +6,7 @@ Jobs delete only folders they created themselves in the same process, and
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,10 +15,19 @@ _CREATED: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`, which every executor can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by `spark.checkpoint.dir`, which every executor can reach.
+
+    When it is unset and Spark runs in local mode, where the driver's disk is
+    the only disk, a new temporary folder is taken as the checkpoint folder.
+    On a cluster an unset folder is an error.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trendlake-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
