@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from trendlake.plans import jobs, reference_sql
+from trendlake.plans import jobs, duckdb_sql
 
 JOBS = [
     "missed_polls",
@@ -24,6 +24,6 @@ JOBS = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, name, folder):
     table_dir = str(data_root / folder)
-    sql = getattr(reference_sql, f"{name.upper()}_SQL")
+    sql = getattr(duckdb_sql, f"{name.upper()}_SQL")
     df = getattr(jobs, name)(spark, table_dir)
     assert_same(df, table_dir, sql)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from compare import duckdb_rows
-from trendlake.plans import jobs, reference_sql
+from trendlake.plans import jobs, duckdb_sql
 
 
 def naive(t):
@@ -37,7 +37,7 @@ def test_breakout_auc_and_labels(spark, data_root, folder):
     rows = jobs.breakout_classifier(spark, table_dir).collect()
     assert rows
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
-    _, expected = duckdb_rows(table_dir, reference_sql.BREAKOUT_LABELS_SQL)
+    _, expected = duckdb_rows(table_dir, duckdb_sql.BREAKOUT_LABELS_SQL)
     labels = {(p, naive(a), n): y for p, a, n, y in expected}
     got = {(r["place_id"], r["as_of"], r["name"]): r["label"] for r in rows}
     newest = max(k[1] for k in labels)

@@ -6,18 +6,18 @@ import duckdb
 import pytest
 
 from compare import assert_same, duckdb_rows
-from trendlake.plans import jobs, reference_sql
+from trendlake.plans import jobs, duckdb_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_exact_forms(spark, data_root, folder):
     table_dir = str(data_root / folder)
     for name in ["heavy_hitter_topics", "cooccurring_topics"]:
-        assert_same(getattr(jobs, name)(spark, table_dir), table_dir, getattr(reference_sql, f"{name.upper()}_SQL"))
+        assert_same(getattr(jobs, name)(spark, table_dir), table_dir, getattr(duckdb_sql, f"{name.upper()}_SQL"))
 
 
 def test_distinct_topics_within_five_percent(spark, sf001):
-    _, exact = duckdb_rows(sf001, reference_sql.EXACT_DISTINCT_TOPICS_SQL)
+    _, exact = duckdb_rows(sf001, duckdb_sql.EXACT_DISTINCT_TOPICS_SQL)
     exact = {d: (n, obs) for d, n, obs in exact}
     got = {r["date"]: r for r in jobs.distinct_topics_approx(spark, sf001).collect()}
     assert set(got) == set(exact)
@@ -66,7 +66,7 @@ def test_landing_lag_rank_error(spark, sf001):
 
 
 def test_similar_places_bounds(spark, sf001):
-    _, exact = duckdb_rows(sf001, reference_sql.EXACT_PLACE_JACCARD_SQL)
+    _, exact = duckdb_rows(sf001, duckdb_sql.EXACT_PLACE_JACCARD_SQL)
     exact = {(a, b): j for a, b, j in exact}
     got = {(r["place_a"], r["place_b"]): r["est_jaccard"] for r in jobs.similar_places(spark, sf001).collect()}
     for pair, j in exact.items():

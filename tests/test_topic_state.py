@@ -4,13 +4,13 @@ import pytest
 
 from compare import assert_same, multiset
 from trendlake.operators import topic_state
-from trendlake.plans import jobs, reference_sql
+from trendlake.plans import jobs, duckdb_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, folder):
     table_dir = str(data_root / folder)
-    assert_same(jobs.topic_state_upsert(spark, table_dir), table_dir, reference_sql.TOPIC_STATE_UPSERT_SQL)
+    assert_same(jobs.topic_state_upsert(spark, table_dir), table_dir, duckdb_sql.TOPIC_STATE_UPSERT_SQL)
 
 
 def test_merge_order_and_replay(spark, sf001, tmp_path):
