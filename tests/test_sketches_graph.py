@@ -108,3 +108,13 @@ def test_made_up_graph_components(spark):
         "a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4),
         "x": ("x", 3), "y": ("x", 3), "z": ("x", 3), "m": ("m", 2), "n": ("m", 2),
     }
+
+
+def test_long_chain_converges(spark):
+    from trendlake.operators.graph import connected_components
+
+    # A made-up path of 200 vertices, numbered so the least label starts at one end.
+    names = [f"v{i:03d}" for i in range(200)]
+    edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "name_a string, name_b string")
+    got = {r["name"]: (r["cluster"], r["cluster_size"]) for r in connected_components(edges).collect()}
+    assert got == {n: ("v000", 200) for n in names}

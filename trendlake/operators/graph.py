@@ -43,28 +43,43 @@ def cooccurring(obs: DataFrame, min_snapshots: int = 50) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex with the least vertex of its component, by iterated minimum propagation.
-
-    Each round is one join and one aggregation; the loop ends when no label
-    changes. Lineage is cut every round with a reliable checkpoint in the
-    shared folder, so a lost executor recomputes one round at most.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each vertex with the least vertex of its component.
+
+    Each round takes the least label among a vertex's neighbours, then lets
+    every vertex take the label of its label (pointer jumping), so labels
+    travel exponentially far and rounds grow with the logarithm of the
+    component's diameter. The loop runs until no label changes. Lineage is
+    cut every round with a reliable checkpoint in the shared folder, so a
+    lost executor recomputes one round at most. Hub vertices and big
+    components are skewed join keys; adaptive execution splits them.
     """
-    shared_root(edges.sparkSession)
+    shared_root(edges.sparkSession)  # makes sure checkpoints have a folder
     both = edges.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")).unionByName(
         edges.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))
     )
     both = both.checkpoint()
     labels = both.groupBy(F.col("src").alias("name")).agg(F.least(F.min("dst"), F.first("src")).alias("cluster"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        proposals = both.join(labels.withColumnRenamed("name", "src"), "src").groupBy(F.col("dst").alias("name")).agg(
-            F.min("cluster").alias("proposed")
+    while True:
+        proposals = (
+            both.join(labels.withColumnRenamed("name", "src"), "src")
+            .groupBy(F.col("dst").alias("name"))
+            .agg(F.min("cluster").alias("proposed"))
+        )
+        step = labels.join(proposals, "name", "left").select(
+            "name", F.least("cluster", F.coalesce("proposed", "cluster")).alias("cluster")
+        )
+        target = step.select(F.col("name").alias("cluster"), F.col("cluster").alias("jump"))
+        jumped = step.join(target, "cluster", "left").select(
+            "name", F.least("cluster", F.coalesce("jump", "cluster")).alias("cluster")
         )
-        updated = labels.join(proposals, "name", "left").select(
-            "name", F.least("cluster", F.coalesce("proposed", "cluster")).alias("cluster"), (F.col("proposed") < F.col("cluster")).alias("changed")
+        updated = (
+            jumped.join(labels.withColumnRenamed("cluster", "before"), "name")
+            .withColumn("changed", F.col("cluster") < F.col("before"))
+            .drop("before")
+            .checkpoint()
         )
-        updated = updated.checkpoint()
         changed = updated.where("changed").limit(1).count()
         labels = updated.select("name", "cluster")
         if changed == 0:
