@@ -87,7 +87,7 @@ NOW = dt.datetime(2023, 4, 1, 10, 20)
     ],
 )
 def test_latest_reports(lake, category, want):
-    got = reports.latest(lake, NOW, category, seed=None)
+    got = reports.latest(lake, NOW, category, sample=False)
     assert sorted(_pairs(got, "tweet_volume"), key=str) == sorted(want, key=str)
     assert {(r["date"], r["hour"]) for r in got.collect()} == {(dt.date(2023, 4, 1), 10)}
 
@@ -108,7 +108,7 @@ def test_duration_reports(lake, category, want):
 def test_missed_poll(lake):
     later = dt.datetime(2023, 4, 1, 11, 5)
     for category in ("top_trending", "low_trending", "emerging_trends", "hashtags"):
-        assert reports.latest(lake, later, category, seed=None).count() == 0
+        assert reports.latest(lake, later, category, sample=False).count() == 0
     assert _pairs(reports.duration(lake, later, "top_trending"), "hour") == [("Alpha", 0.75), ("Beta", 0.25)]
 
 
@@ -125,8 +125,8 @@ def test_fallback_per_category(spark):
     swapped[2] = (POLLS[3][0], POLLS[2][1])
     swapped[3] = (POLLS[2][0], POLLS[3][1])
     lake = lake_rows(_responses(spark, swapped))
-    assert _pairs(reports.latest(lake, NOW, "top_trending", seed=None), "tweet_volume") == [("Alpha", 20000), ("Beta", 20000)]
-    assert _pairs(reports.latest(lake, NOW, "low_trending", seed=None), "tweet_volume") == [("Beta", 20001), ("Gamma", 12000)]
+    assert _pairs(reports.latest(lake, NOW, "top_trending", sample=False), "tweet_volume") == [("Alpha", 20000), ("Beta", 20000)]
+    assert _pairs(reports.latest(lake, NOW, "low_trending", sample=False), "tweet_volume") == [("Beta", 20001), ("Gamma", 12000)]
 
 
 def test_partition_laws(lake):
@@ -160,3 +160,9 @@ def test_laws_on_landed_snapshots(spark, sf001):
     trending = fanout.where("category = 'trending'").count()
     assert trending == fanout.where("category IN ('top_trending', 'low_trending')").count()
     assert fanout.where("category <> 'trending'").count() == jobs.trends_flatten(spark, sf001).count()
+
+
+def test_unseeded_sample_is_a_subset(lake):
+    drawn = reports.latest(lake, NOW, "low_trending", seed=None)
+    full = reports.latest(lake, NOW, "low_trending", sample=False)
+    assert drawn.subtract(full).count() == 0

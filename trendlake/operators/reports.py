@@ -83,9 +83,16 @@ def fraction_of(category: Column, fractions: Mapping[str, float], default: float
     return threshold
 
 
-def bernoulli_sample(lake: DataFrame, seed: int = 42, fractions: Mapping[str, float] | None = None) -> DataFrame:
-    """Keep each row independently with its category's fraction, reproducibly from `seed`."""
+def bernoulli_sample(lake: DataFrame, seed: int | None = 42, fractions: Mapping[str, float] | None = None) -> DataFrame:
+    """Keep each row independently with its category's fraction.
+
+    With a seed the choice is reproducible under any partitioning; with
+    `seed=None` it is random on every run, through `sampleBy`.
+    """
     fractions = DEFAULT.fractions if fractions is None else fractions
+    if seed is None:
+        categories = [r[0] for r in lake.select("category").distinct().collect()]
+        return lake.sampleBy("category", {c: fractions.get(c, 0.7) for c in categories if c is not None})
     bucket = sample_bucket(seed, F.col("place_id"), F.col("date"), F.col("hour"), F.col("minute"), F.col("pos"))
     return lake.where(bucket < fraction_of(F.col("category"), fractions))
 
@@ -149,13 +156,14 @@ def latest(
     fraction: float | None = None,
     seed: int | None = 42,
     config: LakeConfig = DEFAULT,
+    sample: bool = True,
 ) -> DataFrame:
     """A sample of each place's newest snapshot of `category` in the current hour, one row per topic.
 
-    With `seed=None` no sampling is applied.
+    `seed=None` samples at random on each run; `sample=False` keeps every row.
     """
     rows = latest_snapshot(lake.where(F.col("category") == category), now)
-    if seed is not None:
+    if sample:
         fraction = config.fractions.get(category, 0.7) if fraction is None else fraction
         rows = bernoulli_sample(rows, seed, {category: fraction})
     return per_name(rows).select("place_id", "name", "date", "hour", "tweet_volume")
