@@ -9,11 +9,13 @@ the one that landed last (then the greatest response id) counts.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.config import DEFAULT, LakeConfig
-from trendlake.functions.time import local_parts
+from trendlake.functions.time import local_parts, parse_utc
 from trendlake.sources.responses import trend_count, valid_only
 
 
@@ -22,18 +24,23 @@ def valid_responses(responses: DataFrame) -> DataFrame:
     return valid_only(responses).withColumn("minute_start", F.date_trunc("minute", F.col("as_of")))
 
 
-def counted_snapshots(responses: DataFrame, within: Column | None = None) -> DataFrame:
+def counted_snapshots(responses: DataFrame, within: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per place and minute of `as_of`: the response that counts for that snapshot.
 
     `max_by` is a declarative aggregate, so copies are merged map-side before
     the shuffle; a place polled by every collector never lands whole in one
     task. Columns: place_id, minute_start, response_id, as_of, landed_at,
-    trends. `within` is an optional condition on `as_of` that selects whole
-    minutes, applied before the shuffle.
+    trends. `within` optionally maps an instant column to a condition that
+    selects whole minutes of `as_of`. It is first applied to the `as_of`
+    text read alone (`get_json_object`, which skips building the trends), so
+    bodies outside the span are never fully parsed, and then exactly to the
+    parsed `as_of`, before the shuffle.
     """
+    if within is not None:
+        responses = responses.where(F.coalesce(within(parse_utc(F.get_json_object("body", "$[0].as_of"))), F.lit(False)))
     valid = valid_responses(responses)
     if within is not None:
-        valid = valid.where(within)
+        valid = valid.where(within(F.col("as_of")))
     return choose_counted(valid)
 
 

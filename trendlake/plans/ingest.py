@@ -38,15 +38,20 @@ def _span(since, until, config):
     if since is None and until is None:
         return None
     # Whole minutes, so that every response of a snapshot is on the same side.
-    cond = F.lit(True)
     if since is not None:
         since = since.replace(second=0, microsecond=0)
-        cond = cond & (F.col("as_of") >= local_instant(since, config.tz))
-    if until is not None:
-        if until.second or until.microsecond:
-            until = until.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
-        cond = cond & (F.col("as_of") < local_instant(until, config.tz))
-    return cond
+    if until is not None and (until.second or until.microsecond):
+        until = until.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+
+    def within(as_of):
+        cond = F.lit(True)
+        if since is not None:
+            cond = cond & (as_of >= local_instant(since, config.tz))
+        if until is not None:
+            cond = cond & (as_of < local_instant(until, config.tz))
+        return cond
+
+    return within
 
 
 def ingest(
