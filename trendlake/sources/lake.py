@@ -36,15 +36,18 @@ def write_lake(rows: DataFrame, root: str, batch_id: str | Column | None = None)
     # Rebalancing on the partition keys keeps each task to few partitions, so
     # files are few and large; adaptive execution splits a hot hour across
     # tasks and merges small ones.
-    (
+    writer = (
         rows.select(*schemas.LAKE_COLUMNS)
         .withColumn("batch_id", batch)
         .hint("rebalance", "date", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(root)
+        .write.partitionBy(*PARTITIONS)
     )
+    if lake_exists(rows.sparkSession, root):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    else:
+        # A new lake has nothing to replace; appending skips the staging of a
+        # partition-level overwrite and never deletes what another writer made.
+        writer.mode("append").parquet(root)
 
 
 def _fs(spark: SparkSession, root: str):
