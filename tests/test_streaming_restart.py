@@ -83,7 +83,7 @@ def test_stateful_streams_survive_restart(spark, sf001, tmp_path, kind):
     add([2, 3])
     run_to_end(state.start_stateful(spark, str(landing), kind, table, checkpoint, {"availableNow": True}, max_files_per_trigger=1))
     if kind == "newest":
-        got = spark.read.parquet(table).select("place_id", "pos", "as_of", "name", "tweet_volume")
+        got = state.read_newest(spark, table)
         want = jobs.stream_latest_per_place(spark, sf001)
     else:
         got = state.read_sessions(spark, table)

@@ -626,8 +626,7 @@ def _stateful(spark, table_dir, kind):
 
 def stream_latest_per_place(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each place's newest snapshot, upserted by place as responses stream in."""
-    table = _stateful(spark, table_dir, "newest")
-    return spark.read.parquet(table).select("place_id", "pos", "as_of", "name", "tweet_volume")
+    return state.read_newest(spark, _stateful(spark, table_dir, "newest"))
 
 
 def stream_topic_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
