@@ -49,3 +49,21 @@ def test_report_plan_prunes_and_stays_in_the_jvm(spark, sf001, tmp_path):
     assert partition and "top_trending" in partition[0] and "2026-03-02" in partition[0]
     assert pushed and "hour" in pushed[0]
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_refresh_reads_only_its_hours(spark, sf001, tmp_path):
+    from trendlake.plans.refresh import report_slice
+    from trendlake.sources.lake import batches_for_hours
+
+    root = str(tmp_path / "lake")
+    write_lake(jobs.ingest_responses(spark, sf001), root)
+    write_lake(jobs.legacy_lake_import(spark, sf001), root, "legacy")
+    now = dt.datetime(2026, 3, 2, 18, 15)
+    lake = read_lake(spark, root, with_batch=True)
+    pruned = lake.where(batches_for_hours({17, 18})).drop("batch_id")
+    assert multiset(report_slice(pruned, now).collect()) == multiset(report_slice(lake.drop("batch_id"), now).collect())
+    plan = plan_text(report_slice(pruned, now))
+    partition = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert partition and "batch_id" in partition[0]
+    kept = {r[0] for r in lake.where(batches_for_hours({17, 18})).select("batch_id").distinct().collect()}
+    assert kept == {"17", "18", "legacy"}

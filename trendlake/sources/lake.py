@@ -84,6 +84,16 @@ def read_lake(spark: SparkSession, root: str, with_batch: bool = False) -> DataF
     return df if with_batch else df.select(*schemas.LAKE_COLUMNS)
 
 
+def batches_for_hours(hours) -> Column:
+    """A partition predicate keeping hour batches of `hours` and every batch that is not an hour.
+
+    Lake rows of an hour live in that hour's batch unless they were written
+    under another batch id, so this prunes hour folders without losing rows.
+    """
+    wanted = sorted({f"{h:02d}" for h in hours})
+    return F.col("batch_id").isin(wanted) | ~F.col("batch_id").rlike("^[0-9]{2}$")
+
+
 def read_day(spark: SparkSession, root: str, day: dt.date, categories: Iterable[str]) -> DataFrame:
     """Lake rows of one local day and the chosen categories, read from those partitions only."""
     return read_lake(spark, root).where(
