@@ -67,3 +67,28 @@ def test_refresh_reads_only_its_hours(spark, sf001, tmp_path):
     assert partition and "batch_id" in partition[0]
     kept = {r[0] for r in lake.where(batches_for_hours({17, 18})).select("batch_id").distinct().collect()}
     assert kept == {"17", "18", "legacy"}
+
+
+def test_retention_drops_only_expired_dates(spark, sf001):
+    from trendlake.plans import retention, workspace
+
+    root = workspace.fresh_folder(spark, "retention-test")
+    write_lake(jobs.ingest_responses(spark, sf001), root)
+    write_lake(jobs.legacy_lake_import(spark, sf001), root, "legacy")
+    before = read_lake(spark, root)
+    today = dt.date(2026, 3, 2)
+    want = multiset(retention.retain(before, today).collect())
+    dropped = retention.expire(spark, root, today)
+    assert dropped and all(d < "date=2026-02-01" for d in dropped)
+    assert multiset(read_lake(spark, root).collect()) == want
+
+
+def test_retention_refuses_folders_it_did_not_make(spark, tmp_path):
+    import pytest
+
+    from trendlake.plans.workspace import delete_own
+
+    (tmp_path / "keep").mkdir()
+    with pytest.raises(PermissionError):
+        delete_own(spark, str(tmp_path / "keep"))
+    assert (tmp_path / "keep").exists()

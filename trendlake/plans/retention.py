@@ -7,6 +7,7 @@ whole `date=` partitions, found by listing folders, so no data is read.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from trendlake.plans.workspace import delete_own
 from trendlake.sources.lake import date_partitions
 
+log = logging.getLogger(__name__)
+
 
 def retain(lake: DataFrame, today: dt.date, days: int = 30) -> DataFrame:
     """Rows whose date is less than `days` before `today`; later dates are kept."""
@@ -31,4 +34,5 @@ def expire(spark: SparkSession, root: str, today: dt.date, days: int = 30) -> li
     for day, path in sorted(expired_dates(spark, root, today, days).items()):
         delete_own(spark, path)
         dropped.append(f"date={day.isoformat()}")
+    log.info("expired %d date partitions under %s: %s", len(dropped), root, ", ".join(dropped))
     return dropped
