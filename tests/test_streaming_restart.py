@@ -52,6 +52,9 @@ def test_ingest_survives_restart_and_replay(spark, sf001, landed, tmp_path):
         expected = job(spark, sf001)
         got = read_table(spark, layout, name).select(*expected.columns)
         assert multiset(got.collect()) == multiset(expected.collect()), name
+    expected = jobs.payload_quarantine(spark, sf001)
+    got = spark.read.parquet(layout.path("quarantine")).select(*expected.columns)
+    assert multiset(got.collect()) == multiset(expected.collect())
 
 
 def test_replaying_a_batch_changes_nothing(spark, sf001, tmp_path):

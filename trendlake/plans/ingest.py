@@ -13,6 +13,7 @@ from trendlake.functions.time import local_instant
 from trendlake.operators.classify import categorize, observations
 from trendlake.operators.snapshots import counted_snapshots, stamp
 from trendlake.sources.lake import read_lake, write_lake
+from trendlake.sources.responses import quarantine
 
 
 def lake_rows(
@@ -54,17 +55,33 @@ def _span(since, until, config):
     return within
 
 
+def write_quarantine(responses: DataFrame, root: str, batch: str) -> None:
+    """Store the responses the ingest skips, with their reasons, as batch `batch` of a quarantine table."""
+    rows = quarantine(responses).withColumn("batch", F.lit(str(batch)))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(root)
+    )
+
+
 def ingest(
     spark: SparkSession,
     responses: DataFrame,
     lake_root: str,
-    batch_id: str,
+    batch_id: str | None = None,
     config: LakeConfig = DEFAULT,
+    quarantine_root: str | None = None,
 ) -> DataFrame:
-    """Write one batch of responses to the lake and return the whole lake as read back.
+    """Write responses to the lake and return the whole lake as read back.
 
-    Replaying the same batch id replaces that batch, so a rerun after a
-    failure leaves the lake unchanged. Errors propagate to the caller.
+    Snapshots are written in hour batches by default; replaying the same
+    input replaces the same partitions, so a rerun after a failure leaves the
+    lake unchanged. With `quarantine_root`, skipped responses are stored
+    there under `batch_id` (or `all`). Errors propagate to the caller.
     """
     write_lake(lake_rows(responses, config), lake_root, batch_id)
+    if quarantine_root is not None:
+        write_quarantine(responses, quarantine_root, batch_id or "all")
     return read_lake(spark, lake_root)

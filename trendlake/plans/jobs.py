@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES, TOP, LakeConfig
 from trendlake.functions.names import is_hashtag
@@ -20,7 +21,7 @@ from trendlake.functions.time import as_local_datetime
 from trendlake.operators import audits, classify, graph, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
-from trendlake.plans.ingest import lake_rows
+from trendlake.plans.ingest import ingest, lake_rows, write_quarantine
 from trendlake.plans.refresh import refresh
 from trendlake.sources import legacy
 from trendlake.sources import responses as payloads
@@ -33,6 +34,16 @@ from trendlake.streaming.source import run_to_end
 
 OBSERVATION = ["place_id", "as_of", "pos", "name", "tweet_volume"]
 LEGACY_BATCH = "legacy"
+QUARANTINE = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("place_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch", T.StringType()),
+    ]
+)
 
 
 def _clock(spark: SparkSession, table_dir: str, now, config: LakeConfig) -> dt.datetime:
@@ -86,13 +97,17 @@ def hashtag_flag(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def ingest_responses(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
-    """Lake rows: categorized observations of every counted snapshot, stamped with local time."""
-    return _lake(spark, table_dir, config)
+    """Lake rows: categorized observations of every counted snapshot, written to a lake and read back."""
+    root = workspace.fresh_folder(spark, "ingest")
+    return ingest(spark, tables.responses(spark, table_dir), f"{root}/lake", config=config, quarantine_root=f"{root}/quarantine")
 
 
 def payload_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every landed response the ingest skips, with the reason."""
-    return payloads.quarantine(tables.responses(spark, table_dir))
+    """Every landed response the ingest skips, with the reason, stored in a quarantine table and read back."""
+    root = f"{workspace.fresh_folder(spark, 'quarantine')}/table"
+    write_quarantine(tables.responses(spark, table_dir), root, "all")
+    columns = ["response_id", "place_id", "landed_at", "http_status", "reason"]
+    return spark.read.schema(QUARANTINE).parquet(root).select(*columns)
 
 
 # Categories ------------------------------------------------------------------
