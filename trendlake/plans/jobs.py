@@ -256,14 +256,23 @@ def count_to_hours(spark: SparkSession, table_dir: str, now=None, config: LakeCo
 # The eight reports -------------------------------------------------------------
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the published table `name` with `df` and return the table as read back."""
+    sink = workspace.fresh_folder(spark, "warehouse")
+    publish(df, name, sink)
+    return read_published(spark, name, sink)
+
+
 def _duration(spark, table_dir, category, now, config):
     now = _clock(spark, table_dir, now, config)
-    return reports.duration(_hours_lake(spark, table_dir, now, config, 1), now, category, config=config)
+    report = reports.duration(_hours_lake(spark, table_dir, now, config, 1), now, category, config=config)
+    return _published(spark, f"{category}_1hr", report)
 
 
 def _latest(spark, table_dir, category, now, seed, config):
     now = _clock(spark, table_dir, now, config)
-    return reports.latest(_hours_lake(spark, table_dir, now, config, 0), now, category, seed=seed, config=config)
+    report = reports.latest(_hours_lake(spark, table_dir, now, config, 0), now, category, seed=seed, config=config)
+    return _published(spark, category, report)
 
 
 def top_trending_1hr(spark: SparkSession, table_dir: str, now=None, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -392,8 +401,9 @@ def warehouse_overwrite(spark: SparkSession, table_dir: str, now=None, config: L
     """Publish top_trending_1hr over an older copy of it and read the table back."""
     now = _clock(spark, table_dir, now, config)
     sink = workspace.fresh_folder(spark, "warehouse")
-    publish(top_trending_1hr(spark, table_dir, now - dt.timedelta(hours=3), config), "top_trending_1hr", sink)
-    publish(top_trending_1hr(spark, table_dir, now, config), "top_trending_1hr", sink)
+    older = now - dt.timedelta(hours=3)
+    publish(reports.duration(_hours_lake(spark, table_dir, older, config, 1), older, TOP, config=config), "top_trending_1hr", sink)
+    publish(reports.duration(_hours_lake(spark, table_dir, now, config, 1), now, TOP, config=config), "top_trending_1hr", sink)
     return read_published(spark, "top_trending_1hr", sink)
 
 
