@@ -38,6 +38,7 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trendlake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the command runs")
     sub = parser.add_subparsers(dest="command", required=True)
 
     p = sub.add_parser("ingest", help="write landed responses into the lake")
@@ -65,7 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--format", default="parquet")
 
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"trendlake-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"trendlake-{args.command}")
+    spark = builder.config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate()
 
     if args.command == "ingest":
         ingest(spark, read_responses(spark, args.responses), args.lake, args.batch_id)

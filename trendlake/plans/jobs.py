@@ -99,7 +99,7 @@ def hashtag_flag(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_responses(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
     """Lake rows: categorized observations of every counted snapshot, written to a lake and read back."""
     root = workspace.fresh_folder(spark, "ingest")
-    return ingest(spark, tables.responses(spark, table_dir), f"{root}/lake", config=config, quarantine_root=f"{root}/quarantine")
+    return ingest(spark, tables.responses(spark, table_dir), f"{root}/lake", config=config)
 
 
 def payload_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
