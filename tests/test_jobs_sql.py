@@ -31,6 +31,7 @@ JOBS = [
     "snapshot_rollup",
     "sort_by_count",
     "count_to_hours",
+    "rename_columns",
     "top_trending_1hr",
     "low_trending_1hr",
     "hashtags_1hr",

@@ -183,6 +183,7 @@ WHERE category IN ('top_trending', 'low_trending')
 COUNT_TO_HOURS_SQL = _sql(
     "SELECT place_id, category, name, count(*) * 15 / 60.0 AS hour FROM recent GROUP BY place_id, category, name"
 )
+RENAME_COLUMNS_SQL = COUNT_TO_HOURS_SQL
 
 
 def _duration_body(category: str) -> str:

@@ -253,6 +253,18 @@ def count_to_hours(spark: SparkSession, table_dir: str, now=None, config: LakeCo
     return reports.count_to_hours(appearance_count(spark, table_dir, now, config), config)
 
 
+def rename_columns(spark: SparkSession, table_dir: str, now=None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Two-hour counts renamed as they are published.
+
+    The aggregate's generated column `count(minute)` becomes `count`, and
+    `count` becomes `hour` once it is turned into time.
+    """
+    now = _clock(spark, table_dir, now, config)
+    rows = reports.recent_hours(_hours_lake(spark, table_dir, now, config, 1), now)
+    counts = reports.rename(rows.groupBy("place_id", "category", "name").agg(F.count("minute")), {"count(minute)": "count"})
+    return reports.count_to_hours(counts, config)
+
+
 # The eight reports -------------------------------------------------------------
 
 
