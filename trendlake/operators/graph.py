@@ -34,11 +34,17 @@ def cooccurring(obs: DataFrame, min_snapshots: int = 50) -> DataFrame:
             ),
         )
     )
-    return (
+    # Pairs are counted per place first, so the number of places is a plain
+    # count of the second aggregation rather than a distinct count.
+    per_place = (
         lists.where(n >= 2)
         .select("place_id", F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b"))
-        .agg(F.count(F.lit(1)).alias("snapshots"), F.count_distinct("place_id").alias("places"))
+        .groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b"), "place_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_place.groupBy("name_a", "name_b")
+        .agg(F.sum("n").alias("snapshots"), F.count(F.lit(1)).alias("places"))
         .where(F.col("snapshots") >= min_snapshots)
     )
 
