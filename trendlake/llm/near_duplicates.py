@@ -153,6 +153,28 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(named).select(F.col("name").alias("fingerprint"), F.col("cluster").alias("group"))
 
 
+def _stars(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """One pair for each set: itself and the centre it shares most tiles with, if the two may link.
+
+    A tile's centre is the member that meets most others over all its tiles. Among
+    edited copies that is the text closest to the original, to which nearly all link.
+    """
+    met = seats.groupBy("fingerprint").agg(F.sum("members").alias("met"))
+    centres = seats.join(met, "fingerprint").groupBy("tile").agg(F.max(F.struct("met", "fingerprint")).alias("centre"))
+    often = (
+        seats.join(centres.select("tile", F.col("centre.fingerprint").alias("centre")), "tile")
+        .where("fingerprint != centre")
+        .groupBy("fingerprint", "centre")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    nearest = often.groupBy("fingerprint").agg(F.max_by("centre", "n").alias("centre"))
+    one = sets.select(F.col("fingerprint").alias("a"), F.col("n_shingles").alias("size_a"), F.col("bitmap").alias("bitmap_a"))
+    other = sets.select(F.col("fingerprint").alias("b"), F.col("n_shingles").alias("size_b"), F.col("bitmap").alias("bitmap_b"))
+    possible = can_link(F.col("size_a"), F.col("bitmap_a"), F.col("size_b"), F.col("bitmap_b"), percent)
+    pairs = nearest.toDF("a", "b").join(one, "a").join(other, "b").where(possible)
+    return saved(pairs.select("a", "b"), "first-pairs")
+
+
 def _still_apart(seats: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a tile, are in different groups so far and may link by their bitmaps.
 
@@ -203,34 +225,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
         "distinct-sets",
     )
     seated = sets.select("fingerprint", F.explode("tiles").alias("tile"))
-    shared = (
-        seated.groupBy("tile")
-        .agg(F.min("fingerprint").alias("pivot"), F.max("fingerprint").alias("last"))
-        .where("pivot != last")
-        .select("tile", "pivot")
-    )
+    shared = seated.groupBy("tile").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     seats = saved(seated.join(shared, "tile"), "shared-tiles")
+    wanted = seats.select("fingerprint").distinct().join(sets.select("fingerprint", "first_id"), "fingerprint")
+    ids = saved(wanted, "compared-sets")
+    texts = saved(docs.join(ids, docs["doc_id"] == ids["first_id"]).select("fingerprint", "text"), "compared-texts")
 
-    one, other = sets.select("fingerprint", "n_shingles", "bitmap").alias("a"), sets.alias("b")
-    often = seats.where("fingerprint != pivot").groupBy("fingerprint", "pivot").agg(F.count(F.lit(1)).alias("n"))
-    nearest = often.groupBy("fingerprint").agg(F.max_by("pivot", "n").alias("pivot"))
-    stars = (
-        nearest.join(one, "fingerprint")
-        .join(other, F.col("pivot") == F.col("b.fingerprint"))
-        .where(can_link(F.col("a.n_shingles"), F.col("a.bitmap"), F.col("b.n_shingles"), F.col("b.bitmap"), percent))
-        .select(nearest["fingerprint"].alias("a"), F.col("pivot").alias("b"))
-    )
-
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).distinct()
-        ids = saved(wanted.join(sets.select("fingerprint", "first_id"), "fingerprint"), "compared-sets")
-        found = docs.join(ids, docs["doc_id"] == ids["first_id"]).select("fingerprint", "text")
-        return found
-
-    stars = saved(stars, "first-pairs")
-    links = saved(_verified(stars, texts_of(stars), words, percent), "first-links")
+    links = saved(_verified(_stars(seats, sets, percent), texts, words, percent), "first-links")
     rest = saved(_still_apart(seats, sets, _groups(links), percent), "other-pairs")
-    more = saved(_verified(rest, texts_of(rest), words, percent), "other-links")
+    more = saved(_verified(rest, texts, words, percent), "other-links")
     groups = _groups(links.unionByName(more))
 
     named = sets.select("fingerprint", "first_id").join(groups, "fingerprint")
