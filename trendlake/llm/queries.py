@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import exact_copies, languages, mixing, near_duplicates, packing, repeated_passages
+from trendlake.llm import (
+    boilerplate,
+    exact_copies,
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    repeated_passages,
+)
 from trendlake.plans.tables import table_path
 
 
@@ -50,6 +61,30 @@ def identical_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return exact_copies.exact_copies(documents(spark, table_dir))
 
 
+def document_licenses(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.find_licenses(documents(spark, table_dir))
+
+
+def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of two thirds of the documents."""
+    labels = spark.read.parquet(table_path(table_dir, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = quality.score_quality(documents(spark, table_dir), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector, by id, of `embeddings`."""
+    vectors = neighbours.usable(spark.read.parquet(table_path(table_dir, "embeddings")), "vec_id", "embedding")
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.where("id % 20 = 0"))
+
+
+def pages_without_boilerplate(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every page's text without the lines that its host repeats on more than 30% of its pages."""
+    return boilerplate.drop_boilerplate(spark.read.parquet(table_path(table_dir, "pages")))
+
+
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's predicted language, learnt from four fifths of the documents."""
     docs = documents(spark, table_dir)
