@@ -7,6 +7,9 @@ difference cover: a set of residues whose differences give every residue. Wherev
 two equal windows begin, they then share a hashed run at the same place inside
 both. So only windows round a run that occurs again can repeat, and only those
 are hashed whole and extended to the words they cover.
+
+Of identical texts only the first takes part, since the others lose every window
+anyway. A hot group of copies so adds nothing to the search.
 """
 
 from __future__ import annotations
@@ -87,16 +90,23 @@ def _covered(places: np.ndarray, before: int, after: int, n: int) -> np.ndarray:
 
 
 def _windows(hits: DataFrame, window: int) -> DataFrame:
-    """passage, doc_id, doc_key, place: hashes of the whole windows that contain an anchor seen again."""
+    """passage, doc_id, doc_key, place: hashes of the whole windows that contain an anchor seen again.
+
+    Copies are passed over here and not by a filter, so that this join and the last
+    one read the same shuffled texts.
+    """
     reach = _cover(window)[0] - 1
 
     def whole(batches):
         for batch in batches:
-            keys, ids, places = np.asarray(batch.column(0)), np.asarray(batch.column(1)), batch.column(3)
+            keys, ids, places = np.asarray(batch.column(0)), batch.column(1).to_pylist(), batch.column(3)
+            originals = batch.column(4).to_pylist()
             for part in find_words(batch.column(2)):
                 hashes = part.hashes()
                 for row, (start, end) in enumerate(zip(part.rows[:-1].tolist(), part.rows[1:].tolist())):
                     row += part.first_row
+                    if ids[row] != originals[row]:
+                        continue
                     own = hash_runs(hashes[start:end], window)
                     near = np.flatnonzero(_covered(np.asarray(places[row].values), reach, 0, len(own)))
                     yield pa.RecordBatch.from_arrays(
@@ -120,7 +130,7 @@ def _windows(hits: DataFrame, window: int) -> DataFrame:
         if held:
             yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
-    return hits.select("doc_key", "doc_id", "text", "places").mapInArrow(
+    return hits.select("doc_key", "doc_id", "text", "places", "first_copy").mapInArrow(
         together, "passage long, doc_id long, doc_key long, place int"
     )
 
@@ -135,30 +145,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     text has no words. A row without doc_id, and rows that repeat the least id,
     lose nothing to one another. Every input row gives one row.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("doc_key"))
     known = keyed.where("doc_id is not null")
+    firsts = known.groupBy("doc_key").agg(F.min("doc_id").alias("first_copy"))
     anchors = _anchors(known, window)
-    again = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    hits = anchors.join(again, "anchor").groupBy("doc_key").agg(F.collect_list("place").alias("places"))
-    windows = _windows(known.join(hits, "doc_key"), window)
+    text = F.hash("doc_key")
+    again = anchors.groupBy("anchor").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high")
+    hits = anchors.join(again.select("anchor"), "anchor").groupBy("doc_key").agg(F.collect_set("place").alias("places"))
+    windows = _windows(keyed.join(hits.join(firsts, "doc_key"), "doc_key"), window)
     sources = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"))
     repeated = (
         windows.join(sources, "passage")
         .where("doc_id > first_id")
         .groupBy("doc_key")
-        .agg(F.collect_list("place").alias("repeated"))
+        .agg(F.collect_set("place").alias("repeated"))
     )
 
     def cut(batches):
         for batch in batches:
             total, removed, kept = [], [], []
-            marks = batch.column(2)
+            marks, copies = batch.column(2), batch.column(3).to_pylist()
             for part in find_words(batch.column(1)):
                 content = part.data.tobytes()
                 for row, (start, end) in enumerate(zip(part.rows[:-1].tolist(), part.rows[1:].tolist())):
                     places, spans = marks[part.first_row + row], slice(start, end)
                     starts, ends = part.starts[spans], part.ends[spans]
-                    if places.is_valid:
+                    if copies[part.first_row + row] and end - start >= window:
+                        starts = ends = starts[:0]
+                    elif places.is_valid:
                         stay = ~_covered(np.asarray(places.values), 0, window - 1, end - start)
                         starts, ends = starts[stay], ends[stay]
                     total.append(end - start)
@@ -175,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             )
 
     return (
-        keyed.join(repeated, "doc_key", "left")
-        .select("doc_id", "text", "repeated")
+        keyed.join(firsts.join(repeated, "doc_key", "left"), "doc_key", "left")
+        .select("doc_id", "text", "repeated", F.coalesce(F.col("doc_id") > F.col("first_copy"), F.lit(False)))
         .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
     )
