@@ -24,7 +24,7 @@ class Encoder:
     can reach across, and the parts are encoded on their own; most were seen before.
     """
 
-    def __init__(self, ranks: bytes, remember: int = 300_000):
+    def __init__(self, ranks: bytes, remember: int = 700_000):
         merges = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         special = {END_OF_TEXT: len(merges)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)

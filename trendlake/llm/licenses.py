@@ -2,8 +2,8 @@
 
 A rule is a pattern over a text's words with a label, a priority and a keyword. Rules
 are written once for each way to name a licence and applied to every licence and
-version, which gives several hundred. A text is only looked at if it holds a word that
-every notice needs, and a rule only runs if its keyword occurs. Where detections
+version, which gives several hundred. A rule only runs on texts that hold its keywords, and
+most texts hold none. Where detections
 overlap, one that lies within another of equal or higher priority is suppressed.
 """
 
@@ -30,44 +30,44 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, name as a pattern of words, keyword and versions of licences.
+#: Label, name as a pattern of words, keywords (a text needs one of them) and versions of licences.
 LICENSES = [
-    ("mit", "mit", "mit", ()),
-    ("apache", "apache(?: software)?", "apache", ("1", "2")),
-    ("gpl", "(?:gnu )?(?:gpl|general public)", "g", ("1", "2", "3")),
-    ("lgpl", "(?:gnu )?(?:lgpl|(?:lesser|library) general public)", "l", ("2", "3")),
-    ("agpl", "(?:gnu )?(?:agpl|affero general public)", "a", ("1", "3")),
-    ("gfdl", "(?:gnu )?(?:gfdl|free documentation)", "f", ("1",)),
-    ("bsd", "bsd", "bsd", ("2", "3", "4")),
-    ("mpl", "(?:mpl|mozilla public)", "m", ("1", "2")),
-    ("epl", "(?:epl|eclipse public)", "e", ("1", "2")),
-    ("eupl", "(?:eupl|european union public)", "e", ("1",)),
-    ("cddl", "(?:cddl|common development and distribution)", "d", ("1",)),
-    ("artistic", "artistic", "artistic", ("1", "2")),
-    ("isc", "isc", "isc", ()),
-    ("zlib", "zlib", "zlib", ()),
-    ("boost", "boost software", "boost", ("1",)),
-    ("wtfpl", "wtfpl", "wtfpl", ("2",)),
-    ("unlicense", "unlicense", "unlicense", ()),
-    ("odbl", "(?:odbl|open database)", "o", ("1",)),
-    ("ofl", "(?:ofl|open font)", "o", ("1",)),
-    ("cc-by", "(?:cc by|creative commons attribution)", "c", ("1", "2", "3", "4")),
-    ("cc-by-sa", "(?:cc by sa|creative commons attribution share ?alike)", "c", ("1", "2", "3", "4")),
-    ("cc-by-nd", "(?:cc by nd|creative commons attribution no ?deriv[a-z]*)", "c", ("1", "2", "3", "4")),
-    ("cc-by-nc", "(?:cc by nc|creative commons attribution non ?commercial)", "c", ("1", "2", "3", "4")),
-    ("cc-by-nc-sa", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)", "c", ("1", "2", "3", "4")),
-    ("cc-by-nc-nd", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)", "c", ("1", "2", "3", "4")),
-    ("cc0", "(?:cc0|cc zero|creative commons zero)", "c", ("1",)),
+    ("mit", "mit", ("mit",), ()),
+    ("apache", "apache(?: software)?", ("apache",), ("1", "2")),
+    ("gpl", "(?:gnu )?(?:gpl|general public)", ("gpl", "public"), ("1", "2", "3")),
+    ("lgpl", "(?:gnu )?(?:lgpl|(?:lesser|library) general public)", ("lgpl", "public"), ("2", "3")),
+    ("agpl", "(?:gnu )?(?:agpl|affero general public)", ("agpl", "affero"), ("1", "3")),
+    ("gfdl", "(?:gnu )?(?:gfdl|free documentation)", ("gfdl", "documentation"), ("1",)),
+    ("bsd", "bsd", ("bsd",), ("2", "3", "4")),
+    ("mpl", "(?:mpl|mozilla public)", ("mpl", "mozilla"), ("1", "2")),
+    ("epl", "(?:epl|eclipse public)", ("epl", "eclipse"), ("1", "2")),
+    ("eupl", "(?:eupl|european union public)", ("eupl", "european"), ("1",)),
+    ("cddl", "(?:cddl|common development and distribution)", ("cddl", "distribution"), ("1",)),
+    ("artistic", "artistic", ("artistic",), ("1", "2")),
+    ("isc", "isc", ("isc",), ()),
+    ("zlib", "zlib", ("zlib",), ()),
+    ("boost", "boost software", ("boost",), ("1",)),
+    ("wtfpl", "wtfpl", ("wtfpl",), ("2",)),
+    ("unlicense", "unlicense", ("unlicense",), ()),
+    ("odbl", "(?:odbl|open database)", ("odbl", "database"), ("1",)),
+    ("ofl", "(?:ofl|open font)", ("ofl", "font"), ("1",)),
+    ("cc-by", "(?:cc by|creative commons attribution)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-sa", "(?:cc by sa|creative commons attribution share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nd", "(?:cc by nd|creative commons attribution no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc", "(?:cc by nc|creative commons attribution non ?commercial)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc-sa", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc-nd", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc0", "(?:cc0|cc zero|creative commons zero)", ("cc", "commons"), ("1",)),
 ]
 
-#: Priority and pattern of each way to name a licence: {name}, and {version} for rules of one version.
+#: Priority, keyword and pattern of each way to name a licence: {name}, and {version} for rules of one version.
 FORMS = [
-    (100, "spdx license identifier {name}(?: only| or later)? {version}(?: [0-9]+)?"),
-    (95, "(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?(?: version| v)? ?{version}(?: [0-9]+)?"),
-    (85, "{name} license(?: version| v)? ?{version}(?: [0-9]+)?"),
-    (75, "{name}(?: version| v)? {version}(?: [0-9]+)?"),
-    (70, "(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?"),
-    (60, "{name} license"),
+    (100, "spdx", "spdx license identifier {name}(?: only| or later)? {version}(?: [0-9]+)?"),
+    (95, "under", "under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?(?: version| v)? ?{version}(?: [0-9]+)?"),
+    (85, "license", "{name} license(?: version| v)? ?{version}(?: [0-9]+)?"),
+    (75, "", "{name}(?: version| v)? {version}(?: [0-9]+)?"),
+    (70, "under", "under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?"),
+    (60, "license", "{name} license"),
 ]
 
 #: Priority, label, keyword and pattern of notices that name no licence.
@@ -77,28 +77,34 @@ NOTICES = [
     (40, "copyright", "copyright", "copyright (?:c )?(?:19|20)[0-9][0-9]"),
 ]
 
-#: A text without any of these holds no notice.
-GATES = (b"licens", b"cc", b"creative", b"reserved", b"domain", b"copyright", b"spdx", b"under", b"gpl", b"bsd", b"public")
-
 
 class Rule(NamedTuple):
     priority: int
     label: str
-    keyword: bytes
     pattern: re.Pattern[bytes]
 
 
+def _compiled(words: str) -> re.Pattern[bytes]:
+    """The pattern for whole words between single spaces."""
+    return re.compile(f"(?<= ){words}(?= )".encode())
+
+
 @lru_cache(maxsize=1)
-def rules() -> list[Rule]:
-    """All rules, highest priority first. Patterns match whole words between single spaces."""
-    made = [Rule(p, label, k.encode(), re.compile(f"(?<= ){text}(?= )".encode())) for p, label, k, text in NOTICES]
-    for label, name, keyword, versions in LICENSES:
-        for priority, form in FORMS:
+def rules() -> dict[tuple[tuple[bytes, ...], bytes], list[Rule]]:
+    """All rules by their keywords: a text needs one of the first and, if there is one, the second."""
+    made = {((keyword.encode(),), b""): [Rule(priority, label, _compiled(text))] for priority, label, keyword, text in NOTICES}
+    for label, name, keywords, versions in LICENSES:
+        for priority, keyword, form in FORMS:
+            own = made.setdefault((tuple(k.encode() for k in keywords), keyword.encode()), [])
             for version in versions if "{version}" in form else ("",):
-                own = f"{label}-{version}" if version else label
-                pattern = form.format(name=name, version=version)
-                made.append(Rule(priority, own, keyword.encode(), re.compile(f"(?<= ){pattern}(?= )".encode())))
-    return sorted(made, key=lambda r: (-r.priority, r.label))
+                full = f"{label}-{version}" if version else label
+                own.append(Rule(priority, full, _compiled(form.format(name=name, version=version))))
+    return made
+
+
+def rules_for(text: bytes) -> list[Rule]:
+    """The rules whose keywords a lower-case text holds."""
+    return [r for (one_of, both), own in rules().items() if both in text and any(k in text for k in one_of) for r in own]
 
 
 class Detection(NamedTuple):
@@ -133,13 +139,12 @@ def _phrase_places(text: bytes, spaces: np.ndarray) -> dict[str, list[int]]:
     return found
 
 
-def scan(text: bytes) -> tuple[dict[str, list[int]], list[Detection]]:
+def scan(text: bytes, active: list[Rule]) -> tuple[dict[str, list[int]], list[Detection]]:
     """Places of the fixed phrases, and the detections that stand, in lower-case words with a space around each."""
     spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 0x20)
     found = [
         Detection(rule.priority, rule.label, int(start), int(end))
-        for rule in rules()
-        if rule.keyword in text
+        for rule in active
         for m in rule.pattern.finditer(text)
         for start, end in [np.searchsorted(spaces, (m.start(), m.end())) - (1, 1)]
     ]
@@ -163,9 +168,10 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                 content = part.data.tobytes().lower()
                 for i, (start, end) in enumerate(zip(part.rows[:-1].tolist(), part.rows[1:].tolist())):
                     own, base, found = content[part.offsets[i] : part.offsets[i + 1]], {}, []
-                    if any(gate in own for gate in GATES):
+                    active = rules_for(own)
+                    if active:  # the fixed phrases hold keywords of rules too
                         spans = zip(part.starts[start:end].tolist(), part.ends[start:end].tolist())
-                        base, found = scan(b" " + b" ".join([content[a:b] for a, b in spans]) + b" ")
+                        base, found = scan(b" " + b" ".join([content[a:b] for a, b in spans]) + b" ", active)
                     places = [p for own in base.values() for p in own]
                     score = max([d.priority / 100 for d in found] + [0.9] * bool(base), default=0.0)
                     labels = ",".join(sorted({*base, *(d.label for d in found)}))
