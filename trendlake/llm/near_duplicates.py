@@ -229,7 +229,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) ->
     seats = saved(seated.join(shared, "tile"), "shared-tiles")
     wanted = seats.select("fingerprint").distinct().join(sets.select("fingerprint", "first_id"), "fingerprint")
     ids = saved(wanted, "compared-sets")
-    texts = saved(docs.join(ids, docs["doc_id"] == ids["first_id"]).select("fingerprint", "text"), "compared-texts")
+    # These ids grow with the documents, so they are merged and never broadcast.
+    texts = saved(docs.join(ids.hint("merge"), docs["doc_id"] == ids["first_id"]).select("fingerprint", "text"), "compared-texts")
 
     links = saved(_verified(_stars(seats, sets, percent), texts, words, percent), "first-links")
     rest = saved(_still_apart(seats, sets, _groups(links), percent), "other-pairs")

@@ -19,6 +19,9 @@ def saved(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of `docs`, with all their columns, whose id is in the one column of `ids`; null counts as an id."""
-    wanted = ids.toDF("__wanted").distinct()
+    """Rows of `docs`, with all their columns, whose id is in the one column of `ids`; null counts as an id.
+
+    The ids grow with the documents, so they are merged and never broadcast.
+    """
+    wanted = ids.toDF("__wanted").distinct().hint("merge")
     return docs.join(wanted, docs[id_col].eqNullSafe(wanted["__wanted"]), "left_semi")
