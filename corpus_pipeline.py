@@ -39,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents as often as the mix of sources takes them: not at all, once or twice."""
     mixed = mixing.mix_sources(docs.withColumn("sources", F.array("source")))
     copies = saved(mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").cast("int").alias("__copies")), "copies-taken")
-    taken = docs.join(copies.where("__copies > 0"), docs["doc_id"].eqNullSafe(copies["__id"]))
+    taken = docs.join(copies.where("__copies > 0").hint("merge"), docs["doc_id"].eqNullSafe(copies["__id"]))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
