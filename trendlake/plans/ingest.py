@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
 from trendlake.config import DEFAULT, LakeConfig
-from trendlake.functions.time import local_instant
+from trendlake.functions.time import local_instant, to_local
 from trendlake.operators.classify import categorize, observations
-from trendlake.operators.snapshots import counted_snapshots, stamp
-from trendlake.sources.lake import read_lake, write_lake
+from trendlake.operators.snapshots import choose_counted, counted_snapshots, stamp, valid_responses
+from trendlake.sources.lake import read_lake, replace_hours
 from trendlake.sources.responses import quarantine
+from trendlake.streaming import stores
 
 
 def lake_rows(
@@ -66,6 +68,30 @@ def write_quarantine(responses: DataFrame, root: str, batch: str) -> None:
     )
 
 
+def touched_hours(valid: DataFrame, config: LakeConfig = DEFAULT) -> list[tuple[dt.date, int]]:
+    """Local (date, hour) slots of the valid responses' snapshots: one for each hour that they reach."""
+    local = to_local(F.col("as_of"), config.tz)
+    found = valid.select(F.to_date(local).alias("d"), F.hour(local).alias("h")).distinct()
+    return sorted((r["d"], r["h"]) for r in found.collect())
+
+
+def add_responses(
+    valid: DataFrame, store: str, lake_root: str, run: int, config: LakeConfig = DEFAULT
+) -> list[tuple[dt.date, int]]:
+    """Store a run's valid responses and rebuild every lake hour they touch from all that is stored for it.
+
+    So the copy of a snapshot that landed last counts, whichever run brought it, and the
+    other snapshots of the hour stay. Returns the hours rebuilt.
+    """
+    stores.store_candidates(valid, store, run, config)
+    hours = touched_hours(valid, config)
+    if hours:
+        landed = stores.read_store(valid.sparkSession, store, stores.CANDIDATES)
+        counted = choose_counted(landed.where(stores.slots_filter(hours)))
+        replace_hours(categorize(stamp(observations(counted), config)), lake_root, hours)
+    return hours
+
+
 def ingest(
     spark: SparkSession,
     responses: DataFrame,
@@ -74,14 +100,22 @@ def ingest(
     config: LakeConfig = DEFAULT,
     quarantine_root: str | None = None,
 ) -> DataFrame:
-    """Write responses to the lake and return the whole lake as read back.
+    """Add one run's responses to the lake and return the whole lake as read back.
 
-    Snapshots are written in hour batches by default; replaying the same
-    input replaces the same partitions, so a rerun after a failure leaves the
-    lake unchanged. With `quarantine_root`, skipped responses are stored
-    there under `batch_id` (or `all`). Errors propagate to the caller.
+    A run may hold one poll, part of an hour or late rows of earlier days: valid
+    responses are kept in the hidden folder `_responses` of the lake and every hour
+    touched is rebuilt from them, so the lake is the same however the responses are
+    split into runs, in whatever order, and repeated runs change nothing. With
+    `quarantine_root`, skipped responses are stored there under `batch_id` (or `all`).
     """
-    write_lake(lake_rows(responses, config), lake_root, batch_id)
+    valid = valid_responses(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The run's name follows from its responses, so a repeated run rewrites its own part of the store.
+        one = F.xxhash64("response_id", "landed_at")
+        run = valid.agg(F.xxhash64(F.count(one), F.min(one), F.max(one), F.bit_xor(one)).alias("run")).first()["run"]
+        add_responses(valid, f"{lake_root.rstrip('/')}/_responses", lake_root, run, config)
+    finally:
+        valid.unpersist()
     if quarantine_root is not None:
         write_quarantine(responses, quarantine_root, batch_id or "all")
     return read_lake(spark, lake_root)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
+from trendlake.config import CATEGORIES
 
 PARTITIONS = ("date", "category", "batch_id")
 
@@ -50,6 +51,26 @@ def write_lake(rows: DataFrame, root: str, batch_id: str | Column | None = None)
         writer.mode("append").parquet(root)
 
 
+def replace_hours(rows: DataFrame, root: str, hours: Iterable[tuple[dt.date, int]]) -> None:
+    """Make `rows` all that the lake holds for the given local (date, hour) slots.
+
+    A partition-level overwrite leaves partitions alone that get no rows. Where a
+    category of an hour has none any more, its partition is overwritten with an empty file.
+    """
+    spark = rows.sparkSession
+    stored = {
+        (day, category, f"{hour:02d}"): path
+        for day, hour in hours
+        for category in CATEGORIES
+        if lake_exists(spark, path := f"{root}/date={day}/category={category}/batch_id={hour:02d}")
+    }
+    filled = rows.select("date", "category", hour_batch()).distinct().collect() if stored else []
+    write_lake(rows, root)
+    empty = spark.createDataFrame([], rows.select(*schemas.LAKE_COLUMNS).drop("date", "category").schema)
+    for slot in stored.keys() - {tuple(r) for r in filled}:
+        empty.write.mode("overwrite").parquet(stored[slot])
+
+
 def _fs(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake import schemas
 from trendlake.functions.time import parse_utc, to_local
 
 LIST_START = r"^\s*\["
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -24,8 +26,13 @@ def with_first_element(responses: DataFrame, keep_unparsed: bool = True) -> Data
     `as_of_text`, `created_at`, `locations` and `trends`; with
     `keep_unparsed` false, responses without a first element are dropped.
     """
-    body = F.col("body")
-    parsed = F.when(body.rlike(LIST_START), F.slice(F.from_json(body, schemas.PAYLOAD, {"mode": "PERMISSIVE"}), 1, 1))
+    # Inside an object nothing may follow the list, so joined bodies and trailing text are rejected.
+    body = F.when(F.col("body").rlike(LIST_START), F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
+    whole = F.from_json(body, T.StructType([T.StructField("v", schemas.PAYLOAD)]), STRICT)["v"]
+    # A later element of another type spoils the typed list; then the first is parsed from its own text.
+    texts = F.from_json(body, "v array<string>", STRICT)["v"]
+    first = F.from_json(F.get(texts, 0), schemas.PAYLOAD.elementType, STRICT)
+    parsed = F.slice(F.coalesce(whole, F.when(F.size(texts) > 0, F.array(first))), 1, 1)
     generate = F.inline_outer if keep_unparsed else F.inline
     return responses.select("*", generate(parsed)).withColumnRenamed("as_of", "as_of_text")
 
@@ -88,7 +95,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
     # Only skipped bodies reach these checks, so valid ones are parsed once.
     reason = (
         F.when(body.isNull(), "null_body")
-        .when(F.get_json_object(body, "$").isNull(), "not_json")
+        .when(F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string", STRICT)["v"].isNull() & ~body.rlike(r"^\s*null\s*$"), "not_json")
         .when(~body.rlike(LIST_START) | F.coalesce(F.json_array_length(body) == 0, F.lit(True)), "no_payload")
         .when(parse_utc(F.col("as_of_text")).isNull(), "bad_as_of")
         .otherwise("no_trends")
