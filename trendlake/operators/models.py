@@ -1,151 +1,114 @@
-"""Learned scores over topic histories, with Spark ML.
+"""Learned scores over topic histories.
 
 Every feature is computed from rows whose snapshot time is not later than
 the example's own, so scoring never looks ahead. Windows run per place and
-topic, or per topic over counts already reduced to one row per snapshot
-time, so no window partition holds raw rows of a hot topic.
+topic, per topic and hour, or per topic over hourly totals, so no window
+partition holds all rows of a hot topic.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.config import EMERGING, TOP, TRENDING
+from trendlake.plans.workspace import saved
 
-HORIZON = dt.timedelta(hours=2)
-HOLD_OUT = dt.timedelta(days=7)
-FEATURES = ["log_prior_here", "log_prior_volume_anywhere", "log_prior_emerging_here", "pos_share"]
-
-
-def _micros(col: str) -> F.Column:
-    return F.unix_micros(F.col(col))
+HOUR = 3600 * 1_000_000  # in microseconds, as all spans here
+HORIZON = 2 * HOUR
+HOLD_OUT = 7 * 24 * HOUR
+# Training examples that a group of like ones needs to count as much as the prior score.
+PRIOR_STRENGTH = 20.0
 
 
 def breakout_examples(lake: DataFrame) -> DataFrame:
-    """One row per place, snapshot and named emerging topic, labelled by whether it reached the top half.
+    """One row per place, snapshot and named emerging topic, with its label and what was known at that time.
 
     The label is true when the same place lists the topic as top_trending in
     a snapshot within the following two hours.
     """
-    named = lake.where(F.col("name").isNotNull())
-    examples = (
-        named.where(F.col("category") == EMERGING)
-        .groupBy("place_id", "as_of", "name")
-        .agg(F.min("pos").alias("pos"))
-    )
-    sizes = named.groupBy("place_id", "as_of").agg(F.max("pos").alias("last_pos"))
-    tops = named.where(F.col("category") == TOP).select("place_id", "name", F.col("as_of").alias("top_at")).distinct()
-    horizon = int(HORIZON.total_seconds() * 1_000_000)
-    cond = (
-        (examples["place_id"] == tops["place_id"])
-        & (examples["name"] == tops["name"])
-        & (F.unix_micros(tops["top_at"]) > F.unix_micros(examples["as_of"]))
-        & (F.unix_micros(tops["top_at"]) <= F.unix_micros(examples["as_of"]) + horizon)
-    )
-    labelled = (
-        examples.join(tops, cond, "left")
-        .groupBy(examples["place_id"], examples["as_of"], examples["name"], examples["pos"])
-        .agg(F.max(F.col("top_at").isNotNull()).alias("label"))
-    )
-    return labelled.join(sizes, ["place_id", "as_of"])
-
-
-def breakout_features(examples: DataFrame, lake: DataFrame) -> DataFrame:
-    """Add features known at each example's snapshot time."""
-    named = lake.where(F.col("name").isNotNull())
-    # Earlier snapshots of this place listing the topic, in any category and as emerging.
-    here = named.groupBy("place_id", "name", "as_of").agg(
-        F.max((F.col("category") == EMERGING).cast("int")).alias("emerging_here")
-    )
-    earlier = Window.partitionBy("place_id", "name").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
-    here = here.select(
-        "place_id",
-        "name",
-        "as_of",
-        F.coalesce(F.count(F.lit(1)).over(earlier), F.lit(0)).alias("prior_here"),
-        F.coalesce(F.sum("emerging_here").over(earlier), F.lit(0)).alias("prior_emerging_here"),
-    )
-    # Earlier sightings with a volume anywhere, counted per snapshot time first.
-    anywhere = named.where(F.col("category") == TRENDING).groupBy("name", "as_of").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("name").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
-    anywhere = anywhere.select("name", "as_of", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("prior_volume_anywhere"))
-    # An example's snapshot time may have no trending row of that name; take the latest earlier one.
-    timeline = examples.select("name", "as_of").distinct().join(anywhere, ["name", "as_of"], "full")
-    latest = Window.partitionBy("name").orderBy("as_of", F.col("prior_volume_anywhere").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0
+    last_pos = F.max("pos").over(Window.partitionBy("place_id", "as_of"))
+    sightings = saved(
+        lake.where(F.col("name").isNotNull())
+        .withColumn("last_pos", last_pos)
+        .groupBy("place_id", "name", "as_of")
+        .agg(
+            F.min(F.when(F.col("category") == EMERGING, F.col("pos"))).alias("pos"),
+            F.max("last_pos").alias("last_pos"),
+            F.max(F.col("category") == TOP).alias("top"),
+            F.count_if(F.col("category") == TRENDING).alias("volumes"),
+        )
+        .withColumns({"at": F.unix_micros("as_of"), "clock_hour": F.date_trunc("hour", "as_of")}),
+        "topic-sightings",
     )
-    timeline = timeline.select(
-        "name", "as_of", F.coalesce(F.max("prior_volume_anywhere").over(latest), F.lit(0)).alias("prior_volume_anywhere")
-    ).groupBy("name", "as_of").agg(F.max("prior_volume_anywhere").alias("prior_volume_anywhere"))
-    out = examples.join(here, ["place_id", "name", "as_of"], "left").join(timeline, ["name", "as_of"], "left")
-    return out.select(
-        "place_id",
-        "as_of",
-        "name",
-        "label",
-        F.log1p(F.coalesce("prior_here", F.lit(0))).alias("log_prior_here"),
-        F.log1p(F.coalesce("prior_volume_anywhere", F.lit(0))).alias("log_prior_volume_anywhere"),
-        F.log1p(F.coalesce("prior_emerging_here", F.lit(0))).alias("log_prior_emerging_here"),
-        (F.col("pos") / F.greatest(F.col("last_pos"), F.lit(1))).alias("pos_share"),
+    # Earlier sightings with a volume anywhere: whole hours before, then the same hour.
+    hourly = sightings.groupBy("name", "clock_hour").agg(F.sum("volumes").alias("volumes"))
+    hours_before = Window.partitionBy("name").orderBy("clock_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hourly = hourly.select("name", "clock_hour", F.coalesce(F.sum("volumes").over(hours_before), F.lit(0)).alias("before_hour"))
+    in_hour = Window.partitionBy("name", "clock_hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    here = Window.partitionBy("place_id", "name").orderBy("at")
+    earlier = here.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sightings.withColumns(
+            {
+                "label": F.coalesce(F.max("top").over(here.rangeBetween(1, HORIZON)), F.lit(False)),
+                "prior_here": F.count(F.lit(1)).over(earlier),
+                "within_hour": F.coalesce(F.sum("volumes").over(in_hour), F.lit(0)),
+            }
+        )
+        .where("pos IS NOT NULL")
+        .join(hourly, ["name", "clock_hour"])
+        .select(
+            "place_id",
+            "as_of",
+            "name",
+            "label",
+            "at",
+            F.log1p("prior_here").alias("log_prior_here"),
+            F.log1p(F.col("before_hour") + F.col("within_hour")).alias("log_prior_volume_anywhere"),
+            (F.col("pos") / F.greatest("last_pos", F.lit(1))).alias("pos_share"),
+        )
     )
 
 
-def _prior_score() -> F.Column:
-    """A score in [0, 1) rising with past sightings, used when nothing is old enough to train on."""
-    signal = F.col("log_prior_here") + F.col("log_prior_volume_anywhere") + 0.1 * (1 - F.col("pos_share"))
-    return signal / (F.lit(1.0) + signal)
-
-
 def breakout_scores(lake: DataFrame) -> DataFrame:
     """Score the last seven days' emerging sightings by their chance of reaching the top half in two hours.
 
-    A logistic regression is trained on examples whose two-hour horizon
-    ends before the last seven days begin; when there are none, or only one
-    label, a fixed monotone score of the same features is used.
+    Examples alike in their features form a group. The score is the share of the
+    group's training examples that broke out, drawn towards a prior that rises with
+    past sightings; the fewer examples a group has, the more its prior counts. Only
+    examples whose two hours end before the last seven days begin are trained on.
     """
-    data = breakout_features(breakout_examples(lake), lake).cache()
-    newest = data.select(F.max("as_of")).first()[0]
-    if newest is None:
-        data.unpersist()
-        return data.select("place_id", "as_of", "name", "label", F.lit(None).cast("double").alias("score")).limit(0)
-    cutoff = newest - HOLD_OUT
-    train = data.where(F.col("as_of") + F.expr(f"INTERVAL {int(HORIZON.total_seconds())} SECONDS") < F.lit(cutoff))
-    test = data.where(F.col("as_of") >= F.lit(cutoff))
-    labels = {r[0] for r in train.select("label").distinct().collect()}
-    if len(labels) < 2:
-        scored = test.withColumn("score", _prior_score())
-    else:
-        assembled = VectorAssembler(inputCols=FEATURES, outputCol="features")
-        model = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", maxIter=50, regParam=0.01)
-        weights = _balance(train)
-        fitted = model.fit(assembled.transform(weights))
-        scored = fitted.transform(assembled.transform(test)).withColumn(
-            "score", vector_to_array(F.col("probability"))[1]
-        )
-    return scored.select("place_id", "as_of", "name", "label", "score")
-
-
-def _balance(train: DataFrame) -> DataFrame:
-    """Weight the rare positive class up so both classes count equally."""
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    pos, neg = counts.get(True, 0), counts.get(False, 0)
-    w_pos = (pos + neg) / (2.0 * pos)
-    w_neg = (pos + neg) / (2.0 * neg)
-    return train.withColumn("y", F.col("label").cast("double")).withColumn(
-        "w", F.when(F.col("label"), F.lit(w_pos)).otherwise(F.lit(w_neg))
+    alike = {
+        "here": F.floor("log_prior_here"),
+        "anywhere": F.floor("log_prior_volume_anywhere"),
+        "place_in_list": F.floor(4 * F.col("pos_share")),
+    }
+    data = saved(breakout_examples(lake).withColumns(alike), "breakout-examples")
+    newest = data.agg(F.max("at")).first()[0] or 0
+    groups = saved(
+        data.where(F.col("at") + HORIZON < newest - HOLD_OUT)
+        .groupBy(*alike)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("label").alias("broke_out")),
+        "breakout-groups",
+    )
+    total = groups.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("broke_out"), F.lit(0))).first()
+    usual = (total[1] + 1) / (total[0] + 2)
+    signal = F.col("log_prior_here") + F.col("log_prior_volume_anywhere") + 0.1 * (1 - F.col("pos_share"))
+    prior = F.least(F.lit(1.0), 2 * usual * signal / (1 + signal))
+    n, broke_out = F.coalesce("n", F.lit(0)), F.coalesce("broke_out", F.lit(0))
+    return (
+        data.where(F.col("at") >= newest - HOLD_OUT)
+        .join(groups, list(alike), "left")
+        .select("place_id", "as_of", "name", "label", ((broke_out + PRIOR_STRENGTH * prior) / (n + PRIOR_STRENGTH)).alias("score"))
     )
 
 
 # Volume forecast -----------------------------------------------------------------------------
 
-LEAD = dt.timedelta(hours=1)
-MATCH = dt.timedelta(minutes=15)
+LEAD = HOUR
+MATCH = HOUR // 4
 DAMPING = (0.0, 0.25, 0.5, 1.0)
 
 
@@ -169,22 +132,19 @@ def volume_history(lake: DataFrame) -> DataFrame:
 
 def with_outcome(history: DataFrame) -> DataFrame:
     """Add the volume seen about an hour later at the same place: the sighting nearest to one hour ahead."""
-    lead = int(LEAD.total_seconds() * 1_000_000)
-    slack = int(MATCH.total_seconds() * 1_000_000)
-    later = history.select("place_id", "name", F.col("as_of").alias("later_as_of"), F.col("tweet_volume").alias("later_volume"))
-    gap = F.abs(F.unix_micros(later["later_as_of"]) - F.unix_micros(history["as_of"]) - lead)
-    cond = (
-        (history["place_id"] == later["place_id"]) & (history["name"] == later["name"]) & (gap <= slack)
+    at = F.unix_micros("as_of")
+    ahead = Window.partitionBy("place_id", "name").orderBy(at).rangeBetween(LEAD - MATCH, LEAD + MATCH)
+    later = F.collect_list(F.struct(at.alias("at"), F.col("tweet_volume").alias("volume"))).over(ahead)
+    nearest = F.array_min(
+        F.transform("later", lambda x: F.struct(F.abs(x["at"] - at - LEAD).alias("gap"), x["at"].alias("at"), x["volume"].alias("volume")))
     )
-    joined = history.join(later, cond, "left").select(history["*"], "later_as_of", "later_volume", gap.alias("gap"))
-    best = F.min_by(F.col("later_volume"), F.struct(F.col("gap"), F.col("later_as_of")))
-    return joined.groupBy(*history.columns).agg(best.alias("actual_volume"))
+    return history.withColumn("later", later).withColumn("actual_volume", nearest["volume"]).drop("later")
 
 
 def _forecast(damping: float) -> F.Column:
     minutes = (F.unix_micros("as_of") - F.unix_micros("prev_as_of")) / 60_000_000.0
     rate = (F.log(F.col("tweet_volume").cast("double")) - F.log(F.col("prev_volume").cast("double"))) / minutes
-    trend = F.col("tweet_volume") * F.exp(F.lit(damping) * rate * F.lit(LEAD.total_seconds() / 60.0))
+    trend = F.col("tweet_volume") * F.exp(F.lit(damping) * rate * F.lit(LEAD / 60_000_000.0))
     usable = F.col("prev_volume").isNotNull() & (F.col("prev_volume") > 0) & (F.col("tweet_volume") > 0)
     return F.when(usable, trend).otherwise(F.col("tweet_volume").cast("double"))
 
@@ -206,12 +166,13 @@ def volume_forecast(lake: DataFrame) -> tuple[DataFrame, float]:
     that place, damped by a factor learned on the earlier 70% of the span
     (0 is plain persistence). Returns the forecasts and the chosen factor.
     """
-    outcomes = with_outcome(volume_history(lake)).cache()
-    span = outcomes.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
+    outcomes = saved(with_outcome(volume_history(lake)), "volume-outcomes")
+    at = F.unix_micros("as_of")
+    span = outcomes.agg(F.min(at).alias("lo"), F.max(at).alias("hi")).first()
     damping = 0.0
     if span["lo"] is not None:
         split = span["lo"] + (span["hi"] - span["lo"]) * 0.7
-        errors = forecast_errors(outcomes.where(F.col("as_of") < F.lit(split))).first()
+        errors = forecast_errors(outcomes.where(at < F.lit(split))).first()
         scored = [(errors[f"e{i}"], d) for i, d in enumerate(DAMPING) if errors[f"e{i}"] is not None]
         if scored:
             damping = min(scored)[1]
@@ -220,7 +181,7 @@ def volume_forecast(lake: DataFrame) -> tuple[DataFrame, float]:
         "as_of",
         "name",
         "tweet_volume",
-        (F.col("as_of") + F.expr(f"INTERVAL {int(LEAD.total_seconds())} SECONDS")).alias("forecast_at"),
+        F.timestamp_micros(at + LEAD).alias("forecast_at"),
         F.round(_forecast(damping)).cast("bigint").alias("forecast_volume"),
         "actual_volume",
     )

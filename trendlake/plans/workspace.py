@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CREATED: set[str] = set()
 
@@ -38,6 +38,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def saved(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write `frame` to a new folder under the shared root and read it back.
+
+    A step that several others read is computed once, and its readers need not
+    compute it again when an executor is lost.
+    """
+    path = fresh_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _plain(path: str) -> str:
     for scheme in ("file://", "file:"):
         if path.startswith(scheme):
