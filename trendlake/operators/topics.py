@@ -110,10 +110,9 @@ def national_spread(stamped: DataFrame, places: DataFrame) -> DataFrame:
 
 def _with_previous(current: DataFrame, value: str) -> DataFrame:
     """Each (place, snapshot, name) value beside the name's value in the place's previous snapshot."""
-    previous = current.select(
-        "place_id", "name", (F.col("seq") + 1).alias("seq"), F.col(value).alias(f"prev_{value}")
-    )
-    return current.join(previous, ["place_id", "name", "seq"], "left")
+    order = Window.partitionBy("place_id", "name").orderBy("seq")
+    follows = F.lag("seq").over(order) == F.col("seq") - 1
+    return current.withColumn(f"prev_{value}", F.when(follows, F.lag(value).over(order)))
 
 
 def rising(obs: DataFrame) -> DataFrame:
@@ -178,24 +177,16 @@ def town_leaderboard(top: DataFrame, places: DataFrame) -> DataFrame:
 
 def emerging_to_volume(lake: DataFrame) -> DataFrame:
     """Time from a topic's first sighting without volume to its next sighting with one, per place."""
-    named = lake.where(F.col("name").isNotNull())
-    first = (
-        named.where(F.col("category") == "emerging_trends")
-        .groupBy("place_id", "name")
-        .agg(F.min("as_of").alias("first_emerging"))
-    )
-    with_volume = (
-        named.where(F.col("category") == "trending")
-        .select("place_id", "name", F.col("as_of").alias("volume_at"))
-        .dropDuplicates()
-    )
-    cond = (
-        (first["place_id"] == with_volume["place_id"])
-        & (first["name"] == with_volume["name"])
-        & (with_volume["volume_at"] >= first["first_emerging"])
-    )
-    joined = first.join(with_volume, cond, "left").select(first["place_id"], first["name"], "first_emerging", "volume_at")
-    result = joined.groupBy("place_id", "name", "first_emerging").agg(F.min("volume_at").alias("first_volume"))
+    emerged = F.when(F.col("category") == "emerging_trends", F.col("as_of"))
+    first = F.min(emerged).over(Window.partitionBy("place_id", "name"))
+    measured = (F.col("category") == "trending") & (F.col("as_of") >= F.col("first_emerging"))
+    result = (
+        lake.where(F.col("name").isNotNull() & F.col("category").isin("emerging_trends", "trending"))
+        .select("place_id", "name", "category", "as_of", first.alias("first_emerging"))
+        .where("first_emerging IS NOT NULL")
+        .groupBy("place_id", "name", "first_emerging")
+        .agg(F.min(F.when(measured, F.col("as_of"))).alias("first_volume"))
+    )
     micros = F.unix_micros(F.col("first_volume")) - F.unix_micros(F.col("first_emerging"))
     return result.select(
         "place_id", "name", "first_emerging", "first_volume", F.floor(micros / 60_000_000).cast("bigint").alias("minutes")
@@ -225,12 +216,9 @@ def category_transitions(lake_numbered: DataFrame) -> DataFrame:
         .agg(F.min(rank).alias("rank"))
         .select("place_id", "seq", "name", F.element_at(labels, F.col("rank") + 1).alias("to_category"))
     )
-    previous = per_snapshot.select(
-        "place_id", (F.col("seq") + 1).alias("seq"), "name", F.col("to_category").alias("from_category")
-    )
     return (
-        per_snapshot.join(previous, ["place_id", "seq", "name"], "left")
-        .withColumn("from_category", F.coalesce("from_category", F.lit(NEW)))
+        _with_previous(per_snapshot, "to_category")
+        .withColumn("from_category", F.coalesce("prev_to_category", F.lit(NEW)))
         .groupBy("place_id", "from_category", "to_category")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
