@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import exact_copies, languages, mixing, near_duplicates, packing
 from trendlake.llm.queries import documents, tokenizer_ranks
-from trendlake.llm.tables import saved, with_ids
+from trendlake.llm.tables import with_ids
+from trendlake.plans.workspace import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.llm.tables import saved, with_ids
+from trendlake.llm.tables import with_ids
+from trendlake.plans.workspace import saved
 
 MIN_CHUNK, MAX_CHUNK = 1024, 8192
 

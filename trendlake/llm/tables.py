@@ -1,22 +1,9 @@
-"""Intermediate tables and row selection that the corpus jobs share."""
+"""Row selection that the corpus jobs share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trendlake.plans.workspace import fresh_folder
-
-
-def saved(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write `frame` to a new folder of the cluster's shared checkpoint directory and read it back.
-
-    This computes a step once, cuts its lineage for readers and gives Spark the
-    table's true size, from which it decides whether a join may broadcast it.
-    """
-    path = fresh_folder(frame.sparkSession, purpose)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
 
 def with_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of `docs`, with all their columns, whose id is in the one column of `ids`; null counts as an id.
