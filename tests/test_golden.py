@@ -9,9 +9,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlake import schemas
-from trendlake.operators import reports
+from trendlake.operators import reports, topics
+from trendlake.operators.snapshots import counted_snapshots, flatten
 from trendlake.plans.ingest import lake_rows
 from trendlake.sources.responses import quarantine
 
@@ -166,3 +168,53 @@ def test_unseeded_sample_is_a_subset(lake):
     drawn = reports.latest(lake, NOW, "low_trending", seed=None)
     full = reports.latest(lake, NOW, "low_trending", sample=False)
     assert drawn.subtract(full).count() == 0
+
+
+def _seen(minute, name, category, place=7):
+    """One made-up lake row of 09:`minute`."""
+    at = dt.datetime(2026, 3, 2, 9, minute)
+    return (place, at, 0, name, None, at.date(), 10, minute, category)
+
+
+def test_lifecycle_stages(spark):
+    rows = [
+        _seen(0, "Alpha", "emerging_trends"),
+        _seen(15, "Alpha", "low_trending"),
+        _seen(15, "Alpha", "top_trending"),  # listed twice: the top half counts
+        _seen(45, "Alpha", "top_trending"),  # a missed poll does not end the stage
+        _seen(50, "Alpha", "emerging_trends"),
+        _seen(0, None, "emerging_trends"),
+        _seen(0, "#One", "hashtags"),
+    ]
+    found = topics.lifecycle(spark.createDataFrame(rows, schemas.LAKE)).orderBy("stage").collect()
+    assert [(r.name, r.stage, r.category, r.first_seen.minute, r.last_seen.minute, r.hours) for r in found] == [
+        ("Alpha", 1, "emerging_trends", 0, 0, 0.25),
+        ("Alpha", 2, "top_trending", 15, 45, 0.5),
+        ("Alpha", 3, "emerging_trends", 50, 50, 0.25),
+    ]
+
+
+def test_breakthroughs_need_an_earlier_quarter_hour(spark):
+    rows = [
+        _seen(0, "Alpha", "trending", place=8),
+        _seen(0, "Alpha", "trending", place=7),
+        _seen(31, "Alpha", "trending", place=PLACE),
+        _seen(30, "Beta", "trending", place=7),  # same quarter hour as the country
+        _seen(31, "Beta", "trending", place=PLACE),
+        _seen(0, "Gamma", "trending", place=7),  # never national
+        _seen(0, "Delta", "trending", place=PLACE),
+    ]
+    found = topics.breakthroughs(spark.createDataFrame(rows, schemas.LAKE), F.lit(PLACE)).collect()
+    assert [(r.name, r.first_place_id, r.towns, r.lead_minutes) for r in found] == [("Alpha", 7, 2, 31)]
+
+
+def test_sessions_and_rises_between_consecutive_snapshots(spark):
+    polls = [  # made-up polls of one place: Alpha misses the third
+        ("2023-04-01T09:00:07Z", [("Alpha", 10000), ("Beta", 40000)]),
+        ("2023-04-01T09:15:07Z", [("Alpha", 30000), ("Beta", 50000)]),
+        ("2023-04-01T09:30:07Z", [("Beta", 45000)]),
+        ("2023-04-01T09:45:07Z", [("Alpha", 90000), ("Beta", 45000)]),
+    ]
+    numbered = flatten(topics.number_snapshots(counted_snapshots(_responses(spark, polls))), keep=("seq",))
+    found = {(r.name, r.session_start.minute, r.session_end.minute, r.snapshots, r.peak_volume) for r in topics.sessions(numbered).collect()}
+    assert found == {("Alpha", 0, 15, 2, 30000), ("Alpha", 45, 45, 1, 90000), ("Beta", 0, 45, 4, 50000)}

@@ -92,3 +92,61 @@ def test_retention_refuses_folders_it_did_not_make(spark, tmp_path):
     with pytest.raises(PermissionError):
         delete_own(spark, str(tmp_path / "keep"))
     assert (tmp_path / "keep").exists()
+
+
+class Recorder:
+    """Stands in for a DataFrame and its writer and notes what is called on them."""
+
+    def __init__(self):
+        self.calls = []
+
+    @property
+    def write(self):
+        return self
+
+    def __getattr__(self, method):
+        def call(*args, **kwargs):
+            self.calls.append((method, args, kwargs))
+            return self
+
+        return call
+
+
+def test_warehouse_tables_are_addressed_by_option():
+    report = Recorder()
+    publish(report, "hashtags", fmt="jdbc", options={"dbtable": "trends.{table}", "user": "reports"})
+    assert ("format", ("jdbc",), {}) in report.calls and ("mode", ("overwrite",), {}) in report.calls
+    assert ("options", (), {"dbtable": "trends.hashtags", "user": "reports"}) in report.calls
+    assert report.calls[-1] == ("save", (), {})
+
+
+def test_a_second_refresh_replaces_every_table(spark, sf001, tmp_path):
+    from trendlake.plans import tables
+    from trendlake.plans.refresh import refresh
+
+    root, sink = str(tmp_path / "lake"), {"path": str(tmp_path / "{table}")}
+    write_lake(jobs.ingest_responses(spark, sf001), root)
+    places = tables.places(spark, sf001)
+    for now in (dt.datetime(2026, 3, 2, 9, 10), dt.datetime(2026, 3, 2, 12, 10)):
+        found = refresh(spark, root, now, None, options=sink, places=places)
+        hours = {r[0] for r in found.where("hour is not null").select("hour").distinct().collect()}
+        assert hours == {now.hour}
+        shown = read_published(spark, "dashboard", options=sink)
+        assert shown.count() == reports.appearance_count(read_lake(spark, root).where("category <> 'trending'"), now).count()
+    refresh(spark, root, dt.datetime(2020, 1, 1), None, options=sink, places=places)
+    assert read_published(spark, "dashboard", options=sink).count() == 0
+
+
+def test_expired_parts_are_listed_and_stay(spark, tmp_path, capsys):
+    from trendlake import schemas
+    from trendlake.__main__ import main
+
+    def row(day, category):  # made-up sightings
+        return (7, dt.datetime(2026, 3, day, 12), 0, "Alpha", None, dt.date(2026, 3, day), 13, 0, category)
+
+    root = str(tmp_path / "lake")
+    rows = [row(1, "hashtags"), row(1, "hashtags"), row(2, "trending"), row(3, "trending")]
+    write_lake(spark.createDataFrame(rows, schemas.LAKE), root)
+    main(["expired", "--lake", root, "--today", "2026-04-01"])
+    assert capsys.readouterr().out.splitlines() == ["2026-03-01\thashtags\t31\t2", "2026-03-02\ttrending\t30\t1"]
+    assert read_lake(spark, root).count() == 4

@@ -11,6 +11,9 @@ JOBS = [
     "drop_index_column",
     "legacy_lake_import",
     "lake_retention",
+    "retention_report",
+    "scheduled_ingest",
+    "publish_dashboard",
     "warehouse_overwrite",
     "refresh_reports",
     "stream_ingest",

@@ -17,6 +17,8 @@ JOBS = [
     "hashtag_share",
     "town_leaderboard",
     "category_transitions",
+    "topic_lifecycle",
+    "national_breakthroughs",
 ]
 
 

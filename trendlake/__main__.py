@@ -3,6 +3,7 @@
 Commands:
   ingest   landed responses (Parquet) into the lake, replacing the hours written
   refresh  the eight report tables from the lake for a local clock
+  expired  dates and categories of a lake past retention, listed without deleting anything
   stream   the streaming ingest, with kept tables and report refresh
   job      any named job over a folder of landed tables, written to a folder
 """
@@ -20,6 +21,8 @@ from trendlake.config import DEFAULT
 from trendlake.plans import jobs
 from trendlake.plans.ingest import ingest
 from trendlake.plans.refresh import refresh
+from trendlake.plans.retention import expired_parts
+from trendlake.sources.lake import read_lake
 from trendlake.sources.responses import read_responses
 from trendlake.streaming.ingest import ALL_TABLES, StreamLayout, start_ingest
 
@@ -52,6 +55,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--now", default=None, help="local ISO date-time; default: now in the deployment's zone")
     p.add_argument("--seed", type=int, default=DEFAULT.seed)
     p.add_argument("--format", default="parquet")
+    p.add_argument(
+        "--option", action="append", default=[], metavar="KEY=VALUE",
+        help="option of the sink; {table} in a value stands for the table's name",
+    )
+
+    p = sub.add_parser("expired", help="list what a lake holds past retention")
+    p.add_argument("--lake", required=True)
+    p.add_argument("--today", default=None, help="ISO date; default: today in the deployment's zone")
 
     p = sub.add_parser("stream", help="run the streaming ingest")
     p.add_argument("--landing", required=True)
@@ -73,7 +84,13 @@ def main(argv: list[str] | None = None) -> None:
         ingest(spark, read_responses(spark, args.responses), args.lake, args.batch_id)
     elif args.command == "refresh":
         now = dt.datetime.fromisoformat(args.now) if args.now else _now_local()
-        refresh(spark, args.lake, now, args.sink, seed=args.seed, fmt=args.format)
+        options = dict(option.split("=", 1) for option in args.option)
+        refresh(spark, args.lake, now, args.sink, seed=args.seed, fmt=args.format, options=options)
+    elif args.command == "expired":
+        today = dt.date.fromisoformat(args.today) if args.today else _now_local().date()
+        parts = expired_parts(read_lake(spark, args.lake), today, DEFAULT.retention_days).orderBy("date", "category")
+        for part in parts.toLocalIterator():
+            print(*part, sep="\t")
     elif args.command == "stream":
         trigger = {"availableNow": True} if args.once else None
         clock = _now_local if args.reports else None

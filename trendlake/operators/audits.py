@@ -133,8 +133,18 @@ def snapshot_stats(snapshots: DataFrame) -> DataFrame:
     def count_of(pred):
         return F.size(F.filter(trends, pred)).cast("bigint")
 
-    volumes = trending_volumes(trends)
-    median = array_median(volumes)
+    # Each one-element list binds a value, so volumes and median are computed once a snapshot.
+    ranked = F.transform(
+        F.array(trending_volumes(trends)), lambda v: F.struct(v.alias("volumes"), array_median(v).alias("median"))
+    )
+    halves = F.transform(
+        ranked,
+        lambda r: F.struct(
+            r["median"].alias("median"),
+            F.size(F.filter(r["volumes"], lambda v: v >= r["median"])).cast("bigint").alias("top"),
+            F.size(r["volumes"]).cast("bigint").alias("all"),
+        ),
+    )[0]
 
     def hashtag(t):
         return is_hashtag(t.getField("name"))
@@ -146,13 +156,13 @@ def snapshot_stats(snapshots: DataFrame) -> DataFrame:
         "trends": F.size(trends).cast("bigint"),
         "hashtags": count_of(hashtag),
         "emerging": count_of(lambda t: ~hashtag(t) & volume(t).isNull()),
-        "top": F.size(F.filter(volumes, lambda v: v >= median)).cast("bigint"),
-        "low": F.size(F.filter(volumes, lambda v: v < median)).cast("bigint"),
-        "median_volume": median,
+        "top": F.col("halves.top"),
+        "low": F.col("halves.all") - F.col("halves.top"),
+        "median_volume": F.col("halves.median"),
         "max_volume": F.array_max(F.transform(trends, volume)),
     }
     # Computed under temporary names: `trends` is also the input list.
-    staged = snapshots.select("place_id", "as_of", *[c.alias(f"_{k}") for k, c in counts.items()])
+    staged = snapshots.withColumn("halves", halves).select("place_id", "as_of", *[c.alias(f"_{k}") for k, c in counts.items()])
     return staged.select("place_id", "as_of", *[F.col(f"_{k}").alias(k) for k in counts])
 
 

@@ -169,6 +169,33 @@ def latest(
     return per_name(rows).select("place_id", "name", "date", "hour", "tweet_volume")
 
 
+def dashboard(lake: DataFrame, places: DataFrame, now, config: LakeConfig = DEFAULT) -> DataFrame:
+    """What trends where and for how long: each topic of the two-hour window, by place and category.
+
+    `on_now` tells whether the newest snapshot of the place and category lists the
+    topic, and `tweet_volume` is its greatest volume there. Nothing is sampled. Places
+    missing from the catalog keep their rows, without a name.
+    """
+    rows = recent_hours(lake.where(F.col("category").isin(list(REPORT_CATEGORIES))), now)
+    _, hour = _clock(now)
+    newest = latest_minute(rows, now)
+    on_now = F.coalesce((F.col("hour") == hour) & (F.col("minute") == F.col("latest_minute")), F.lit(False))
+    topics = (
+        rows.join(newest, ["place_id", "category"], "left")
+        .withColumn("on_now", on_now)
+        .groupBy("place_id", "category", "name")
+        .agg(
+            to_hours(F.count(F.lit(1)), config.cadence_minutes).alias("hours"),
+            F.max("on_now").alias("on_now"),
+            F.max(F.when(F.col("on_now"), F.col("tweet_volume"))).alias("tweet_volume"),
+        )
+    )
+    names = places.groupBy("place_id").agg(F.min("name").alias("place"))
+    return topics.join(names, "place_id", "left").select(
+        "place_id", "place", "category", "name", "hours", "on_now", "tweet_volume"
+    )
+
+
 def all_reports(lake: DataFrame, now, seed: int | None = 42, config: LakeConfig = DEFAULT) -> dict[str, DataFrame]:
     """The eight report tables by name."""
     reports = {name: latest(lake, now, c, seed=seed, config=config) for name, c in LATEST_REPORTS.items()}

@@ -9,7 +9,7 @@ by the number of collectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.config import DEFAULT, LakeConfig
@@ -222,3 +222,63 @@ def category_transitions(lake_numbered: DataFrame) -> DataFrame:
         .groupBy("place_id", "from_category", "to_category")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
+
+
+# One category of a topic without '#' at a time, in this order of precedence.
+STAGES = ("top_trending", "low_trending", "emerging_trends")
+
+
+def lifecycle(lake: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per place and named topic, the categories it passed through in turn and the hours spent in each.
+
+    A stage is a run of successive sightings in one category; snapshots that do not
+    list the topic neither end it nor add time.
+    """
+    rank = F.array_position(F.array(*[F.lit(c) for c in STAGES]), F.col("category"))
+    sightings = (
+        lake.where(F.col("name").isNotNull() & F.col("category").isin(list(STAGES)))
+        .groupBy("place_id", "name", "as_of")
+        .agg(F.min_by("category", rank).alias("category"))
+    )
+    order = Window.partitionBy("place_id", "name").orderBy("as_of")
+    begins = F.coalesce(F.lag("category").over(order) != F.col("category"), F.lit(True)).cast("int")
+    return (
+        sightings.withColumn("begins", begins)
+        .withColumn("stage", F.sum("begins").over(order).cast("int"))
+        .groupBy("place_id", "name", "stage")
+        .agg(
+            F.first("category").alias("category"),
+            F.min("as_of").alias("first_seen"),
+            F.max("as_of").alias("last_seen"),
+            to_hours(F.count(F.lit(1)), config.cadence_minutes).alias("hours"),
+        )
+    )
+
+
+def breakthroughs(obs: DataFrame, country: Column, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Names that towns listed in an earlier polling slot than the country first did.
+
+    `country` is the country's place id. Rows are first reduced to one per name and
+    place, so the window over a name holds a row for each place, however long it trended.
+    """
+    first_seen = obs.where(F.col("name").isNotNull()).groupBy("name", "place_id").agg(F.min("as_of").alias("as_of"))
+    national = F.min(F.when(F.col("place_id") == country, F.col("as_of"))).over(Window.partitionBy("name"))
+
+    def slot(at: Column) -> Column:
+        return F.floor(F.unix_seconds(at) / (60 * config.cadence_minutes))
+
+    lead = F.unix_micros("national_at") - F.unix_micros("first.as_of")
+    return (
+        first_seen.withColumn("national_at", national)
+        .where(slot(F.col("as_of")) < slot(F.col("national_at")))
+        .groupBy("name", "national_at")
+        .agg(F.min(F.struct("as_of", "place_id")).alias("first"), F.count(F.lit(1)).alias("towns"))
+        .select(
+            "name",
+            F.col("first.place_id").alias("first_place_id"),
+            F.col("first.as_of").alias("first_seen"),
+            "national_at",
+            "towns",
+            F.floor(lead / 60_000_000).cast("bigint").alias("lead_minutes"),
+        )
+    )

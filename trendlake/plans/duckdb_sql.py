@@ -662,3 +662,66 @@ FROM per_snapshot c LEFT JOIN per_snapshot p ON p.place_id = c.place_id AND p.se
 GROUP BY c.place_id, coalesce(p.to_category, 'new'), c.to_category
 """
 )
+
+TOPIC_LIFECYCLE_SQL = _sql(
+    """
+, sightings AS (
+  SELECT place_id, name, as_of,
+         min(CASE category WHEN 'top_trending' THEN 1 WHEN 'low_trending' THEN 2 ELSE 3 END) AS rank
+  FROM lake WHERE name IS NOT NULL AND category IN ('top_trending', 'low_trending', 'emerging_trends')
+  GROUP BY ALL
+), islands AS (
+  SELECT *, row_number() OVER (PARTITION BY place_id, name ORDER BY as_of)
+            - row_number() OVER (PARTITION BY place_id, name, rank ORDER BY as_of) AS island
+  FROM sightings
+), runs AS (
+  SELECT place_id, name, rank, min(as_of) AS first_seen, max(as_of) AS last_seen, 0.25 * count(*) AS hours
+  FROM islands GROUP BY place_id, name, rank, island
+)
+SELECT place_id, name, row_number() OVER (PARTITION BY place_id, name ORDER BY first_seen) AS stage,
+       ['top_trending', 'low_trending', 'emerging_trends'][rank] AS category, first_seen, last_seen, hours
+FROM runs
+"""
+)
+
+NATIONAL_BREAKTHROUGHS_SQL = _sql(
+    f"""
+, national AS (
+  SELECT name, min(as_of) AS national_at FROM obs WHERE place_id = {_COUNTRY} AND name IS NOT NULL GROUP BY name
+), early AS (
+  SELECT obs.name, obs.place_id, obs.as_of, national_at FROM obs JOIN national USING (name)
+  WHERE obs.place_id <> {_COUNTRY}
+    AND time_bucket(INTERVAL 15 MINUTE, obs.as_of) < time_bucket(INTERVAL 15 MINUTE, national_at)
+)
+SELECT name, first(place_id ORDER BY as_of, place_id) AS first_place_id, min(as_of) AS first_seen, national_at,
+       count(DISTINCT place_id) AS towns, (epoch_us(national_at) - epoch_us(min(as_of))) // 60000000 AS lead_minutes
+FROM early GROUP BY name, national_at
+"""
+)
+
+RETENTION_REPORT_SQL = _sql(
+    f"""
+, today AS (SELECT CAST(timezone('Africa/Lagos', max(landed_at)) AS DATE) AS today FROM trend_responses)
+SELECT date, category, date_diff('day', date, today) AS age_days, count(*) AS rows
+FROM (SELECT * FROM lake UNION ALL {_LEGACY_ROWS}), today
+WHERE date_diff('day', date, today) >= 30
+GROUP BY date, category, today
+"""
+)
+
+SCHEDULED_INGEST_SQL = _sql(
+    "SELECT lake.*, snaps.response_id, snaps.landed_at FROM lake JOIN snaps USING (place_id, as_of)"
+)
+
+PUBLISH_DASHBOARD_SQL = _sql(
+    """
+SELECT r.place_id, p.name AS place, r.category, r.name, 0.25 * count(*) AS hours,
+       EXISTS (SELECT 1 FROM latest_rows l WHERE l.place_id = r.place_id AND l.category = r.category
+                 AND l.name IS NOT DISTINCT FROM r.name) AS on_now,
+       (SELECT max(l.tweet_volume) FROM latest_rows l WHERE l.place_id = r.place_id AND l.category = r.category
+          AND l.name IS NOT DISTINCT FROM r.name) AS tweet_volume
+FROM recent r LEFT JOIN trend_places p ON p.place_id = r.place_id
+WHERE r.category <> 'trending'
+GROUP BY r.place_id, p.name, r.category, r.name
+"""
+)

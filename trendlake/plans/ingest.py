@@ -92,6 +92,18 @@ def add_responses(
     return hours
 
 
+def responses_store(lake_root: str) -> str:
+    """The hidden folder beside a lake's partitions that keeps all valid responses."""
+    return f"{lake_root.rstrip('/')}/_responses"
+
+
+def lake_with_responses(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All rows of a lake written by `ingest`, each with the id and landing time of the response it came from."""
+    counted = choose_counted(stores.read_store(spark, responses_store(lake_root), stores.CANDIDATES))
+    origin = counted.select("place_id", "as_of", "response_id", "landed_at")
+    return read_lake(spark, lake_root).join(origin, ["place_id", "as_of"]).select(*schemas.LAKE_COLUMNS, "response_id", "landed_at")
+
+
 def ingest(
     spark: SparkSession,
     responses: DataFrame,
@@ -113,7 +125,7 @@ def ingest(
         # The run's name follows from its responses, so a repeated run rewrites its own part of the store.
         one = F.xxhash64("response_id", "landed_at")
         run = valid.agg(F.xxhash64(F.count(one), F.min(one), F.max(one), F.bit_xor(one)).alias("run")).first()["run"]
-        add_responses(valid, f"{lake_root.rstrip('/')}/_responses", lake_root, run, config)
+        add_responses(valid, responses_store(lake_root), lake_root, run, config)
     finally:
         valid.unpersist()
     if quarantine_root is not None:

@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES, TOP, LakeConfig
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
-from trendlake.functions.time import as_local_datetime
+from trendlake.functions.time import as_local_datetime, to_local
 from trendlake.operators import audits, classify, graph, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
-from trendlake.plans.ingest import ingest, lake_rows, write_quarantine
-from trendlake.plans.refresh import refresh
+from trendlake.plans.ingest import ingest, lake_rows, lake_with_responses, write_quarantine
+from trendlake.plans.refresh import DASHBOARD, refresh
 from trendlake.sources import legacy
 from trendlake.sources import responses as payloads
 from trendlake.sources.lake import drop_index, read_day, read_lake, write_lake
@@ -426,6 +426,54 @@ def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 4
     return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config)
 
 
+def publish_dashboard(
+    spark: SparkSession, table_dir: str, now=None, fmt: str = "parquet", options=None, config: LakeConfig = DEFAULT
+) -> DataFrame:
+    """Publish the eight reports and the dashboard table to a sink addressed by options; return the dashboard.
+
+    `options` hold `{table}` where the sink wants a table's name. By default each table
+    is a new Parquet folder, named by the option `path`.
+    """
+    now = _clock(spark, table_dir, now, config)
+    options = options or {"path": workspace.fresh_folder(spark, "warehouse") + "/{table}"}
+    root = _written_lake(spark, table_dir, config)
+    refresh(spark, root, now, None, fmt=fmt, config=config, options=options, places=tables.places(spark, table_dir))
+    return read_published(spark, DASHBOARD, None, fmt, options)
+
+
+def scheduled_ingest(spark: SparkSession, table_dir: str, runs: int = 4, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The lake after ingesting the landed table in `runs` runs, each with what landed since the run before.
+
+    Every row carries the id and landing time of its response.
+    """
+    landed = tables.responses(spark, table_dir)
+    at = F.unix_micros("landed_at")
+    first, last = landed.agg(F.min(at), F.max(at)).first()
+    root = workspace.fresh_folder(spark, "lake")
+    if first is not None:
+        span = (last - first) // runs + 1
+        for run in range(runs):
+            start = first + run * span
+            ingest(spark, landed.where((at >= start) & (at < start + span)), root, config=config)
+    return lake_with_responses(spark, root)
+
+
+def retention_report(
+    spark: SparkSession, table_dir: str, today: dt.date | None = None, lake_root: str | None = None, config: LakeConfig = DEFAULT
+) -> DataFrame:
+    """Dates and categories of a lake that are 30 days old or older, with their rows; nothing is deleted.
+
+    `lake_root` names an existing lake; without it, the ingested and the imported rows
+    are written to a new one. `today` defaults to the local date of the latest landing.
+    """
+    if today is None:
+        today = tables.responses(spark, table_dir).agg(F.to_date(to_local(F.max("landed_at"), config.tz))).first()[0]
+    if lake_root is None:
+        lake_root = _written_lake(spark, table_dir, config)
+        write_lake(_legacy_rows(spark, table_dir), lake_root, LEGACY_BATCH)
+    return retention.expired_parts(read_lake(spark, lake_root), today, config.retention_days)
+
+
 # Topic analytics ---------------------------------------------------------------------
 
 
@@ -453,6 +501,16 @@ def national_spread(spark: SparkSession, table_dir: str, config: LakeConfig = DE
     return topics.national_spread(_stamped(spark, table_dir, config), tables.places(spark, table_dir))
 
 
+def topic_lifecycle(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Per place and topic, the categories it passed through in turn and the hours spent in each."""
+    return topics.lifecycle(_lake(spark, table_dir, config), config)
+
+
+def national_breakthroughs(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Topics that towns listed before the country did: where each started and its lead in minutes."""
+    return topics.breakthroughs(trends_flatten(spark, table_dir), _country(spark, table_dir), config)
+
+
 def rising_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Volume change of each topic between a place's consecutive snapshots."""
     return topics.rising(_numbered_observations(spark, table_dir))

@@ -23,6 +23,21 @@ def retain(lake: DataFrame, today: dt.date, days: int = 30) -> DataFrame:
     return lake.where(F.datediff(F.lit(today), F.col("date")) < days)
 
 
+def expired_parts(lake: DataFrame, today: dt.date, days: int = 30) -> DataFrame:
+    """Each date and category that the rule expires, with its age and its number of rows; nothing is deleted.
+
+    Both keys are partition columns of a stored lake, so only expired partitions are
+    read, and of these no data column.
+    """
+    age = F.datediff(F.lit(today), F.col("date"))
+    return (
+        lake.where(age >= days)
+        .groupBy("date", "category")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("date", "category", age.cast("int").alias("age_days"), "rows")
+    )
+
+
 def expired_dates(spark: SparkSession, root: str, today: dt.date, days: int = 30) -> dict[dt.date, str]:
     """Date partitions under `root` that the rule expires."""
     return {d: p for d, p in date_partitions(spark, root).items() if (today - d).days >= days}
