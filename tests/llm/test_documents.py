@@ -151,6 +151,72 @@ def test_license_rules(spark):
     assert sum(map(len, licenses.rules().values())) > 200
 
 
+GRANT = "Permission is hereby granted, free of charge, to any person"
+FORMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+ * the following conditions are met: 1. Redistributions of source code must retain the above copyright notice. """
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+ENDORSE, AS_IS = "Neither the name of the holder nor others may be used to endorse products. ", "THIS SOFTWARE IS PROVIDED 'AS IS'"
+ADVERTISE = "3. All advertising materials mentioning features or use of this software must display the following: "
+FREEDOM = "designed to take away your freedom to share and change "
+
+
+def test_license_names_and_wordings(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: ISC": "isc",
+        "SPDX-License-Identifier: Unlicense": "unlicense",
+        "SPDX-License-Identifier: 0BSD": "0bsd",
+        "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: BSL-1.0": "boost-1",
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) AND BSD-3-Clause": "bsd-3,gpl-2,mit",
+        "GPLv3": "gpl-3",
+        "GPLv2+": "gpl-2",
+        "LGPLv2.1": "lgpl-2",
+        "GPL3": "gpl-3",
+        "under the AGPLv3 license": "agpl-3",
+        "Apache2 licence": "apache-2",
+        "/etc/apache2/sites": "",
+        "License: MIT": "mit",
+        "License: GPL v3": "gpl-3",
+        "MIT licensed": "mit",
+        "under version 2 of the GNU GPL": "gpl-2",
+        "http://www.apache.org/licenses/LICENSE-2.0": "apache-2",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License": "lgpl-2",
+        "3-clause BSD license": "bsd-3",
+        "Simplified BSD License": "bsd-2",
+        f"{GRANT} obtaining a copy of this software": "mit",
+        "this permission notice shall be included in all copies or substantial portions of the Software.": "mit",
+        f"{GRANT} obtaining a copy of this software, to whom it is furnished to do so. THE SOFTWARE IS PROVIDED": "mit-0",
+        f"{GRANT} obtaining a copy of this software and associated documentation files (the 'Software'), to deal with the Software": "ncsa",
+        f"{GRANT} obtaining a copy of the Font Software": "ofl-1",
+        f"{GRANT} or organization obtaining a copy of the software": "boost-1",
+        FORMS: "bsd",
+        FORMS + AS_IS: "bsd-2",
+        FORMS + ENDORSE + AS_IS: "bsd-3",
+        FORMS + ADVERTISE + ENDORSE + AS_IS: "bsd-4",
+        FORMS + "This product includes software developed by the Apache Group. " + AS_IS: "apache-1",
+        f"{ISC}, provided that the above copyright notice appears": "isc",
+        f"{ISC}. THE SOFTWARE IS PROVIDED": "0bsd",
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose": "hpnd",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "You just DO WHAT THE FUCK YOU WANT TO.": "wtfpl",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an 'AS IS' BASIS": "apache-2",
+        "terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document": "apache-2",
+        FREEDOM + "it. By contrast, the GNU General Public License is": "gpl-2",
+        FREEDOM + "it. By contrast, the GNU General Public Licenses are": "lgpl-2",
+        FREEDOM + "the works. By contrast, the GNU General Public License is": "gpl-3",
+        FREEDOM + "the works. By contrast, our General Public Licenses are": "agpl-3",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License": "lgpl-3",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "The person who associated a work with this deed has dedicated the work to the public domain": "cc0-1",
+        "submit it under the limit of the permit": "",
+    }
+    got = by_id(licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {text: got[i]["labels"] for i, text in enumerate(texts)} == texts
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()

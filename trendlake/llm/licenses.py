@@ -1,9 +1,9 @@
 """Finding licence notices with ordered signature rules.
 
-A rule is a pattern over a text's words with a label, a priority and a keyword. Rules
-are written once for each way to name a licence and applied to every licence and
-version, which gives several hundred. A rule only runs on texts that hold its keywords, and
-most texts hold none. Where detections
+A rule is a pattern over a text's words with a label, a priority and a keyword. Some rules
+know a licence by its own wording. The others are written once for each way to name a
+licence and applied to every licence and version, which gives several hundred. A rule only
+runs on texts that hold its keywords, and most texts hold none. Where detections
 overlap, one that lies within another of equal or higher priority is suppressed.
 """
 
@@ -33,7 +33,7 @@ PHRASES = {
 #: Label, name as a pattern of words, keywords (a text needs one of them) and versions of licences.
 LICENSES = [
     ("mit", "mit", ("mit",), ()),
-    ("apache", "apache(?: software)?", ("apache",), ("1", "2")),
+    ("apache", "apache(?: software| org licenses)?", ("apache",), ("1", "2")),
     ("gpl", "(?:gnu )?(?:gpl|general public)", ("gpl", "public"), ("1", "2", "3")),
     ("lgpl", "(?:gnu )?(?:lgpl|(?:lesser|library) general public)", ("lgpl", "public"), ("2", "3")),
     ("agpl", "(?:gnu )?(?:agpl|affero general public)", ("agpl", "affero"), ("1", "3")),
@@ -51,23 +51,74 @@ LICENSES = [
     ("unlicense", "unlicense", ("unlicense",), ()),
     ("odbl", "(?:odbl|open database)", ("odbl", "database"), ("1",)),
     ("ofl", "(?:ofl|open font)", ("ofl", "font"), ("1",)),
-    ("cc-by", "(?:cc by|creative commons attribution)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc-by-sa", "(?:cc by sa|creative commons attribution share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc-by-nd", "(?:cc by nd|creative commons attribution no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc-by-nc", "(?:cc by nc|creative commons attribution non ?commercial)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc-by-nc-sa", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc-by-nc-nd", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
-    ("cc0", "(?:cc0|cc zero|creative commons zero)", ("cc", "commons"), ("1",)),
+    ("cc-by", "(?:(?:cc|creativecommons org licenses) by|creative commons attribution)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-sa", "(?:(?:cc|creativecommons org licenses) by sa|creative commons attribution share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nd", "(?:(?:cc|creativecommons org licenses) by nd|creative commons attribution no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc", "(?:(?:cc|creativecommons org licenses) by nc|creative commons attribution non ?commercial)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc-sa", "(?:(?:cc|creativecommons org licenses) by nc sa|creative commons attribution non ?commercial share ?alike)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc-by-nc-nd", "(?:(?:cc|creativecommons org licenses) by nc nd|creative commons attribution non ?commercial no ?deriv[a-z]*)", ("cc", "commons"), ("1", "2", "3", "4")),
+    ("cc0", "(?:cc0|cc zero|creative commons zero|creativecommons org publicdomain zero)", ("cc", "commons"), ("1",)),
 ]
 
+#: Start of an SPDX tag, with the licences that "or" and "and" put before the one looked for.
+TAG = "spdx license identifier (?:(?:[^ ]+ ){{1,6}}?(?:or|and) ){{0,4}}"
+
 #: Priority, keyword and pattern of each way to name a licence: {name}, and {version} for rules of one version.
+#: Where a pattern has a group, only the group's words count as the place. Without other words around, a number
+#: may only follow a name directly in short forms such as gpl3, as apache2 is mostly the server.
 FORMS = [
-    (100, "spdx", "spdx license identifier {name}(?: only| or later)? {version}(?: [0-9]+)?"),
-    (95, "under", "under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?(?: version| v)? ?{version}(?: [0-9]+)?"),
-    (85, "license", "{name} license(?: version| v)? ?{version}(?: [0-9]+)?"),
-    (75, "", "{name}(?: version| v)? {version}(?: [0-9]+)?"),
-    (70, "under", "under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?"),
-    (60, "license", "{name} license"),
+    (100, "spdx", TAG + "({name}(?: ?v)? ?{version}(?: [0-9]+)?)"),
+    (95, "published", "(?:under (?:the )?(?:terms of (?:the )?)?)?{name} licen[cs]e as published by the free software foundation(?: either)? version {version}(?: [0-9]+)?"),
+    (95, "under", "under (?:(?:the|an?) )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?(?: version| ?v)? ?{version}(?: [0-9]+)?"),
+    (90, "spdx", TAG + "({name})"),
+    (85, "licen", "{name} licen[cs]e(?: version| v)? ?{version}(?: [0-9]+)?"),
+    (85, "licen", "{name}(?: version| ?v)? ?{version}(?: [0-9]+)? licen[cs]ed?"),
+    (85, "version", "version {version}(?: [0-9]+)? of (?:the )?{name}(?: licen[cs]e)?"),
+    (80, "licen", "licen[cs]e[ds]? (?:is )?{name}(?: version| ?v)? ?{version}(?: [0-9]+)?"),
+    (75, "", "{name}(?:(?: version| v)? | ?v|(?<=pl)){version}(?: [0-9]+)?"),
+    (70, "under", "under (?:(?:the|an?) )?(?:terms of (?:the )?)?{name}(?: licen[cs]e)?"),
+    (65, "licen", "licen[cs]e[ds]? (?:is )?{name}"),
+    (60, "licen", "{name} licen[cs]ed?"),
+]
+
+_MIT = "permission is hereby granted free of charge to any person obtaining a copy"
+_BSD = "redistribution and use in source and binary forms"
+_ISC = "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+
+#: Label, keyword and pattern of wording that a licence's own text or standard notice has. Where licences
+#: share their first words, the longer pattern suppresses the shorter one.
+WORDINGS = [
+    ("mit", "hereby", _MIT),
+    ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit-0", "hereby", _MIT + " of this software (?:[^ ]+ ){0,60}?furnished to do so the software is provided"),
+    ("ncsa", "hereby", _MIT + " of this software and associated documentation files the software to deal with the software"),
+    ("ofl-1", "hereby", _MIT + " of the font software"),
+    ("boost-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution", _BSD),
+    ("bsd-2", "redistribution", _BSD + " (?:(?!neither the |all advertising |the end user |developed by the apache )[^ ]+ ){0,90}?this software is provided"),
+    ("bsd-3", "redistribution", _BSD + " (?:(?!all advertising |this software is provided )[^ ]+ ){0,90}?(?:neither the names?|the names?(?: of)?(?: [^ ]+){1,12}? may not be used to endorse)"),
+    ("bsd-4", "redistribution", _BSD + " (?:(?!this software is provided )[^ ]+ ){0,90}?all advertising materials mentioning features(?: (?!this software is provided )[^ ]+){0,60}"),
+    ("apache-1", "redistribution", _BSD + " (?:(?!this software is provided )[^ ]+ ){0,120}?software developed by the apache(?: (?!this software is provided )[^ ]+){0,90}"),
+    ("isc", "hereby", _ISC),
+    ("0bsd", "hereby", _ISC + " the software is provided"),
+    ("hpnd", "permission", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose"),
+    ("zlib", "freely", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", "do what the fuck you want to(?: public licen[cs]e)?"),
+    ("apache-2", "writing", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("apache-2", "sections", "terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document"),
+    ("gpl-2", "freedom", "designed to take away your freedom to share and change it by contrast the gnu general public license is"),
+    ("lgpl-2", "freedom", "designed to take away your freedom to share and change it by contrast the gnu general public licenses are"),
+    ("gpl-3", "freedom", "designed to take away your freedom to share and change the works by contrast the gnu general public license is"),
+    ("agpl-3", "freedom", "designed to take away your freedom to share and change the works by contrast our general public licenses are"),
+    ("lgpl-3", "incorporates", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("mpl-2", "mozilla", "subject to the terms of the mozilla public license v 2 0"),
+    ("cc0-1", "deed", "associated a work with this deed has dedicated the work to the public domain"),
+    ("bsd-3", "bsd", "(?:(?:3|three) clause|new|revised|modified) bsd(?: licen[cs]ed?)?"),
+    ("bsd-2", "bsd", "(?:(?:2|two) clause|simplified) bsd(?: licen[cs]ed?)?"),
+    ("boost-1", "spdx", TAG.format() + "(bsl 1 0)"),
+    ("mit-0", "spdx", TAG.format() + "(mit 0)"),
+    ("0bsd", "0bsd", "0bsd"),
 ]
 
 #: Priority, label, keyword and pattern of notices that name no licence.
@@ -92,7 +143,9 @@ def _compiled(words: str) -> re.Pattern[bytes]:
 @lru_cache(maxsize=1)
 def rules() -> dict[tuple[tuple[bytes, ...], bytes], list[Rule]]:
     """All rules by their keywords: a text needs one of the first and, if there is one, the second."""
-    made = {((keyword.encode(),), b""): [Rule(priority, label, _compiled(text))] for priority, label, keyword, text in NOTICES}
+    made: dict[tuple[tuple[bytes, ...], bytes], list[Rule]] = {}
+    for priority, label, keyword, text in [*NOTICES, *((90, *wording) for wording in WORDINGS)]:
+        made.setdefault(((keyword.encode(),), b""), []).append(Rule(priority, label, _compiled(text)))
     for label, name, keywords, versions in LICENSES:
         for priority, keyword, form in FORMS:
             own = made.setdefault((tuple(k.encode() for k in keywords), keyword.encode()), [])
@@ -102,9 +155,16 @@ def rules() -> dict[tuple[tuple[bytes, ...], bytes], list[Rule]]:
     return made
 
 
+@lru_cache(maxsize=1)
+def keywords() -> frozenset[bytes]:
+    """Keywords of all rules."""
+    return frozenset(k for one_of, both in rules() for k in (*one_of, both))
+
+
 def rules_for(text: bytes) -> list[Rule]:
     """The rules whose keywords a lower-case text holds."""
-    return [r for (one_of, both), own in rules().items() if both in text and any(k in text for k in one_of) for r in own]
+    held = {k for k in keywords() if k in text}
+    return [r for (one_of, both), own in rules().items() if both in held and not held.isdisjoint(one_of) for r in own]
 
 
 class Detection(NamedTuple):
@@ -146,7 +206,7 @@ def scan(text: bytes, active: list[Rule]) -> tuple[dict[str, list[int]], list[De
         Detection(rule.priority, rule.label, int(start), int(end))
         for rule in active
         for m in rule.pattern.finditer(text)
-        for start, end in [np.searchsorted(spaces, (m.start(), m.end())) - (1, 1)]
+        for start, end in [np.searchsorted(spaces, m.span(rule.pattern.groups)) - (1, 1)]
     ]
     return _phrase_places(text, spaces), unsuppressed(found)
 
