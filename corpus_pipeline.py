@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import exact_copies, languages, mixing, near_duplicates, packing
 from trendlake.llm.queries import documents, tokenizer_ranks
-from trendlake.llm.tables import with_ids
 from trendlake.plans.workspace import saved
 
 
@@ -31,9 +30,7 @@ def drop_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the least doc_id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return with_ids(docs, saved(stay, "group-firsts"))
+    return near_duplicates.without_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,20 @@ def test_near_duplicate_groups(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_duplicates_without_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    middle = " ".join(words)
+    near, far, other = " ".join(["x"] * 12 + words[12:]), " ".join(words[:88] + ["y"] * 12), " ".join(words[::-1])
+    # Only the text without an id links the two others; two more texts without ids are near each other alone.
+    rows = [(7, near, 1), (None, middle, 2), (None, middle, 3), (9, far, 4), (None, other, 5), (None, other + " z", 6), (None, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rows int")
+    got = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in got) == [(0, 0)] * 3 + [(0, 7)] * 2 + [(7, 7), (9, 7)]
+    kept = near_duplicates.without_near_duplicates(docs)
+    stay = {r["rows"] for r in kept.collect()}
+    assert kept.columns == docs.columns and len(stay) == 3 and {1, 7} < stay and stay & {5, 6}
+
+
 @pytest.mark.parametrize("window", [4, 50])
 def test_repeated_passages(docs, texts, window):
     words = {i: re.findall(WHITE, t or "") for i, t in texts.items()}
@@ -221,6 +235,7 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     ranks = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
     assert near_duplicates.near_duplicate_groups(none).count() == 0
+    assert near_duplicates.without_near_duplicates(none).count() == 0
     assert repeated_passages.remove_repeated_passages(none).count() == 0
     assert exact_copies.without_copies(none).count() == 0
     assert mixing.mix_sources(none).count() == 0

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.tables import with_ids
 from trendlake.llm.words import LOWER_CASED, find_words, hash_runs, mix
 from trendlake.operators.graph import connected_components
 from trendlake.plans.workspace import saved
@@ -78,7 +79,7 @@ def _tiles(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return mix(names[:, None] ^ mix(bands + np.uint64(1))).ravel()
 
 
-SKETCH = "doc_id long, n_shingles long, fingerprint long, bitmap array<long>, tiles array<long>"
+SKETCH = "row long, doc_id long, n_shingles long, fingerprint long, bitmap array<long>, tiles array<long>"
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -87,13 +88,13 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row a document: set size, fingerprint, parity bitmap and names of tiles."""
+def sketches(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row for each of `rows`: its key and doc_id, set size, fingerprint, parity bitmap and names of tiles."""
 
     def sketch(batches):
         for batch in batches:
             sizes, prints, bitmaps, tiles = [], [], [], []
-            for ngrams in ngram_sets(batch.column(1), words):
+            for ngrams in ngram_sets(batch.column(2), words):
                 sizes.append(len(ngrams))
                 prints.append(_fingerprint(ngrams))
                 odd = np.bincount((ngrams % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) % 2
@@ -102,15 +103,16 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
+                    batch.column(1),
                     pa.array(sizes, pa.int64()),
                     pa.array(prints, pa.int64()),
                     _lists(bitmaps),
                     _lists(tiles),
                 ],
-                ["doc_id", "n_shingles", "fingerprint", "bitmap", "tiles"],
+                ["row", "doc_id", "n_shingles", "fingerprint", "bitmap", "tiles"],
             )
 
-    return docs.mapInArrow(sketch, SKETCH)
+    return rows.select("row", "doc_id", "text").mapInArrow(sketch, SKETCH)
 
 
 def can_link(size_a: Column, bitmap_a: Column, size_b: Column, bitmap_b: Column, percent: int) -> Column:
@@ -123,23 +125,16 @@ def can_link(size_a: Column, bitmap_a: Column, size_b: Column, bitmap_b: Column,
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of fingerprints whose sets, built again from the texts, reach the threshold exactly.
-
-    Where an id was repeated with another text, that text's set has another fingerprint and is passed over.
-    """
+    """The pairs (a, b) of fingerprints whose sets, built again from the texts, reach the threshold exactly."""
     first = texts.select(F.col("fingerprint").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("fingerprint").alias("b"), F.col("text").alias("text_b"))
 
     def compare(batches):
         for batch in batches:
             keep, last, known = [], None, None
-            a, b = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            for key_a, one, key_b, text in zip(a, ngram_sets(batch.column(1), words), b, batch.column(3)):
-                if (key_b, text) != last:
-                    last, known = (key_b, text), next(ngram_sets(pa.array([text.as_py()], pa.string()), words))
-                if (key_a, key_b) != (_fingerprint(one), _fingerprint(known)):
-                    keep.append(False)
-                    continue
+            for one, key, text in zip(ngram_sets(batch.column(1), words), batch.column(2).to_pylist(), batch.column(3)):
+                if key != last:
+                    last, known = key, next(ngram_sets(pa.array([text.as_py()], pa.string()), words))
                 place = np.searchsorted(known, one)
                 both = int((known[np.minimum(place, len(known) - 1)] == one).sum())
                 keep.append(100 * both >= percent * (len(one) + len(known) - both))
@@ -204,46 +199,57 @@ def _still_apart(seats: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     return a.join(b, apart).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """doc_id, n_shingles (size of the document's set) and component_id (least doc_id of its group) of every row.
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """`docs`, written once with a key `__row` of each row, as ids can be null or repeated."""
+    return saved(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-rows")
 
-    `docs` needs columns doc_id and text; others are ignored. Documents link when
-    100 * overlap >= percent * union of their sets of n-grams of `words` lower-cased
-    words. A null, empty or blank text has no n-grams, links with nothing and is its
-    own group. Repeated rows each get a row. A null doc_id never names a group, so
-    the component_id is null where a group has no other. An empty table gives an
-    empty result.
-    """
-    docs = docs.select("doc_id", "text")
-    sketch = saved(sketches(docs, words, percent), "sketches")
+
+def _placed(keyed: DataFrame, words: int, percent: int) -> DataFrame:
+    """row, doc_id, n_shingles and `first`, the group's first row, of every row: the least doc_id, null last."""
+    rows = keyed.select(F.col("__row").alias("row"), "doc_id", "text")
+    sketch = saved(sketches(rows, words, percent), "sketches")
     own = sketch.where("n_shingles > 0")
-    firsts = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    sets = saved(
-        own.join(firsts.where("first_id is not null"), "fingerprint")
-        .where("doc_id = first_id")
-        .select("fingerprint", "first_id", "n_shingles", "bitmap", "tiles"),
-        "distinct-sets",
-    )
+    itself = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+    firsts = saved(own.groupBy("fingerprint").agg(F.min(itself).alias("first")), "set-firsts")
+    chosen = firsts.select(F.col("first.row").alias("row"), "first").hint("merge")
+    sets = saved(own.join(chosen, "row").select("fingerprint", "first", "n_shingles", "bitmap", "tiles"), "distinct-sets")
     seated = sets.select("fingerprint", F.explode("tiles").alias("tile"))
     shared = seated.groupBy("tile").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     seats = saved(seated.join(shared, "tile"), "shared-tiles")
-    wanted = seats.select("fingerprint").distinct().join(sets.select("fingerprint", "first_id"), "fingerprint")
-    ids = saved(wanted, "compared-sets")
-    # These ids grow with the documents, so they are merged and never broadcast.
-    texts = saved(docs.join(ids.hint("merge"), docs["doc_id"] == ids["first_id"]).select("fingerprint", "text"), "compared-texts")
+    wanted = seats.select("fingerprint").distinct().join(sets.select("fingerprint", F.col("first.row").alias("row")), "fingerprint")
+    # These keys grow with the documents, so they are merged and never broadcast.
+    texts = saved(rows.select("row", "text").join(saved(wanted, "compared-sets").hint("merge"), "row").select("fingerprint", "text"), "compared-texts")
 
     links = saved(_verified(_stars(seats, sets, percent), texts, words, percent), "first-links")
     rest = saved(_still_apart(seats, sets, _groups(links), percent), "other-pairs")
     more = saved(_verified(rest, texts, words, percent), "other-links")
     groups = _groups(links.unionByName(more))
 
-    named = sets.select("fingerprint", "first_id").join(groups, "fingerprint")
-    least = named.groupBy("group").agg(F.min("first_id").alias("group_id"))
-    linked = saved(named.join(least, "group").select("fingerprint", "group_id"), "group-names")
-    names = (
-        firsts.join(linked, "fingerprint", "left")
-        .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    )
+    named = sets.select("fingerprint", "first").join(groups, "fingerprint")
+    least = named.groupBy("group").agg(F.min("first").alias("group_first"))
+    linked = saved(named.join(least, "group").select("fingerprint", "group_first"), "group-names")
+    names = firsts.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("group_first", "first").alias("first"))
     return sketch.join(names, "fingerprint", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "row", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(itself).alias("first")
     )
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """doc_id, n_shingles (size of the document's set) and component_id (least doc_id of its group) of every row.
+
+    `docs` needs columns doc_id and text; others are ignored. Documents link when
+    100 * overlap >= percent * union of their sets of n-grams of `words` lower-cased
+    words. A null, empty or blank text has no n-grams, links with nothing and is its
+    own group. Repeated rows each get a row. Documents without a doc_id link like all
+    others but never name a group, so the component_id is null where a group has no
+    other. An empty table gives an empty result.
+    """
+    placed = _placed(_with_keys(docs.select("doc_id", "text")), words, percent)
+    return placed.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """`docs` with all its columns, where one row of each group stays: that of the least doc_id, null last."""
+    keyed = _with_keys(docs)
+    stay = _placed(keyed, words, percent).where("row = first.row").select("row")
+    return with_ids(keyed, saved(stay, "group-firsts"), "__row").select(*docs.columns)
