@@ -15,12 +15,8 @@ from trendlake.plans.workspace import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; the undetermined ones go, which have no letter."""
-    found = languages.identify(docs, languages.train(docs)).where(F.col("lang_pred") == languages.UNDETERMINED)
-    rejected = saved(found.select(F.col("doc_id").alias("__id")).distinct(), "undetermined")
-    # An id can be repeated with another text, so the text must lack letters too.
-    without_letter = ~F.coalesce(docs["text"].rlike(r"\p{L}"), F.lit(False))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__id"]) & without_letter, "left_anti")
+    """Documents whose language can be told; texts without a letter and noise go."""
+    return languages.without_undetermined(docs, languages.train(docs))
 
 
 def drop_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
