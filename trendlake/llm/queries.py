@@ -19,6 +19,7 @@ from trendlake.llm import (
     packing,
     quality,
     repeated_passages,
+    window_filling,
 )
 from trendlake.plans.tables import table_path
 
@@ -38,6 +39,12 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, table_dir), tokenizer_ranks())
 
 
+def filled_windows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's pieces with their places in windows of 4096 tokens that need no padding."""
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
+    return window_filling.fill_windows(documents(spark, table_dir), definition)
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's group of near duplicates: Jaccard similarity of 0.75 on five-word shingles."""
     return near_duplicates.near_duplicate_groups(documents(spark, table_dir))
