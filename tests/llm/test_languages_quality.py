@@ -25,17 +25,19 @@ def test_languages_on_held_out_texts(spark):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
-def test_noise_has_no_language(spark):
+@pytest.mark.parametrize("n", [60, 1500])
+def test_noise_is_flagged_whatever_the_size_of_the_table(spark, n):
     draw = random.Random(4)
-    rows = [(i, prose(draw, SOUNDS[lang], 40), lang) for i in range(1500) for lang in [sorted(SOUNDS)[i % 3]]]
-    signs = ["".join(draw.choices("#$%&*0123456789 ", k=300)) + " ka" for _ in range(20)]  # made-up noise with a few letters
-    docs = spark.createDataFrame([*rows, *((None, text, None) for text in signs)], "doc_id long, text string, lang string")
+    rows = [(i, prose(draw, SOUNDS[lang], 40), lang) for i in range(n) for lang in [sorted(SOUNDS)[i % 3]]]
+    # Made-up noise: random letters, and signs with a few letters.
+    noise = ["".join(draw.choices("bdfgjpqtwxyz", k=600)) for _ in range(20)] + ["".join(draw.choices("#$%&*019 jx", k=900)) for _ in range(20)]
+    docs = spark.createDataFrame([*rows, *((None, text, None) for text in noise)], "doc_id long, text string, lang string")
     model = languages.train(docs)
     told = languages.identify(docs, model).collect()
-    assert all((r["lang_pred"] == "und") == (r["doc_id"] is None) for r in told)
-    kept = languages.without_undetermined(docs, model)
+    assert all(r["lang_pred"] in SOUNDS and r["fits"] == (r["doc_id"] is not None) for r in told)
+    kept = languages.without_noise(docs, model)
     assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
-    assert languages.without_undetermined(docs, languages.train(docs.where("false"))).count() == len(rows) + len(signs)
+    assert languages.without_noise(docs, languages.train(docs.where("false"))).count() == len(rows) + len(noise)
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 6, 30])

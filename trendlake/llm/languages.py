@@ -4,7 +4,7 @@ Each language has a codeword of bits. For each bit a linear classifier over hash
 byte trigrams says how much a text speaks for a one. A text gets the language whose
 codeword loses least against all these margins, so a few wrong bits do no harm, and
 is flagged as ambiguous when a second codeword loses hardly more. Noise speaks for no
-codeword nearly as much as a language's texts of its length do, and stays undetermined.
+codeword nearly as much as the language's own trigrams do on average, and is flagged too.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,137 +60,113 @@ def codewords(n: int, seed: int = 0) -> np.ndarray:
 
 
 class LanguageModel(NamedTuple):
-    """Languages in order, their codewords, a weight of each trigram for each bit and the least fit by length.
+    """Languages in order, their codewords and a weight of each trigram for each bit.
 
-    Lengths are classes of bytes, each from a power of two up to the next.
+    `mean` and `spread` say how much the trigrams of each language speak for its codeword.
     """
 
     languages: list[str]
     codes: np.ndarray
     weights: np.ndarray
-
-    least_fit: np.ndarray = np.full(64, -np.inf)
-
-    def judge(self, counts: np.ndarray, enough: int = 60) -> tuple[np.ndarray, float]:
-        """How badly each codeword fits, and how much the text speaks for the nearest; evidence grows up to about `enough` trigrams."""
-        margins = counts @ self.weights * (enough / (enough + counts.sum()))
-        losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
-        return losses, float(self.codes[losses.argmin()] @ margins / max(1, len(margins)))
-
-
-def _lengths(texts: pa.Array) -> list[int]:
-    """The class of each text's length in bytes."""
-    return [n.bit_length() for n in pc.fill_null(pc.binary_length(texts), 0).to_pylist()]
+    mean: np.ndarray
+    spread: np.ndarray
+
+    def judge(self, counts: np.ndarray, enough: int = 60) -> tuple[np.ndarray, bool]:
+        """How badly each codeword fits, and whether the text is like texts of the nearest one's language.
+
+        Evidence grows up to about `enough` trigrams. A text is unlike them if its trigrams speak for
+        the codeword by less than 0.3 of the mean, and by more than chance does at its length. In natural text neighbouring
+        trigrams depend on each other, so chance is given eight deviations.
+        """
+        n = max(1, counts.sum())
+        margins = counts @ self.weights
+        losses = np.logaddexp(0, -self.codes * margins * (enough / (enough + n))).sum(axis=1)
+        best = int(losses.argmin())
+        fit = self.codes[best] @ margins / max(1, len(margins)) / n
+        far = (self.mean[best] - fit) * np.sqrt(n) > 8 * self.spread[best]
+        return losses, not (far and fit < 0.3 * self.mean[best])
 
 
 def _learnt(rows: pd.DataFrame, smoothing: float) -> LanguageModel:
     """The model that counts `n` of each `lang` and `gram` give."""
     languages = sorted(rows["lang"].unique().tolist())
-    shares = np.full((len(languages), GRAMS), smoothing)
-    np.add.at(shares, ([languages.index(x) for x in rows["lang"]], rows["gram"].to_numpy(np.int64)), rows["n"].to_numpy(float))
-    shares /= shares.sum(axis=1, keepdims=True)
+    counts = np.zeros((len(languages), GRAMS))
+    np.add.at(counts, ([languages.index(x) for x in rows["lang"]], rows["gram"].to_numpy(np.int64)), rows["n"].to_numpy(float))
+    shares = (counts + smoothing) / (counts + smoothing).sum(axis=1, keepdims=True)
     codes = codewords(len(languages)) if languages else np.zeros((0, 0))
     ones, zeros = (codes > 0).astype(float), (codes < 0).astype(float)
-    weights = np.log((ones / ones.sum(axis=0)).T @ shares) - np.log((zeros / zeros.sum(axis=0)).T @ shares)
-    return LanguageModel(languages, codes, weights.T)
-
-
-def _least_fit(held_out: DataFrame, model: LanguageModel, enough: int = 20) -> np.ndarray:
-    """For each class of length, half the fit that 99% of the held-out texts reach whose language the model tells.
-
-    A class with fewer than `enough` such texts takes the bound of the next shorter one, if there is any.
-    """
-    shared = held_out.sparkSession.sparkContext.broadcast(model)
-
-    def measure(batches):
-        known = shared.value
-        for batch in batches:
-            found = []
-            for lang, length, counts in zip(batch.column(0).to_pylist(), _lengths(batch.column(1)), gram_counts(batch.column(1))):
-                losses, fit = known.judge(counts)
-                if known.languages[int(losses.argmin())] == lang:
-                    found.append((length, int(fit)))
-            columns = zip(*found) if found else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["length", "fit"])
-
-    counted = held_out.mapInArrow(measure, "length long, fit long").groupBy("length", "fit").agg(F.count(F.lit(1)).alias("n"))
-    bounds, last = np.full(64, -np.inf), -np.inf
-    by_length = dict(list(counted.toPandas().sort_values("fit").groupby("length")))
-    for length in range(64):
-        own = by_length.get(length)
-        if own is not None and own["n"].sum() >= enough:
-            reached = own["n"].cumsum() > own["n"].sum() / 100
-            last = own["fit"][reached].iloc[0] / 2
-        bounds[length] = last
-    return bounds
+    weights = (np.log((ones / ones.sum(axis=0)).T @ shares) - np.log((zeros / zeros.sum(axis=0)).T @ shares)).T
+    own = codes @ weights.T / max(1, codes.shape[1])
+    seen = counts / np.maximum(1, counts.sum(axis=1, keepdims=True))
+    mean = (seen * own).sum(axis=1)
+    return LanguageModel(languages, codes, weights, mean, np.sqrt((seen * (own - mean[:, None]) ** 2).sum(axis=1)))
 
 
 def train(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from all rows with a text and a `lang`, each language counting the same.
 
-    A tenth of the texts is held out at first, to see how well texts fit that were not learnt from.
-    The driver receives one or two counts for each language and trigram, however many rows there are.
+    The driver receives one count for each language and trigram, however many rows there are.
     """
 
     def count(batches):
-        found: dict[tuple[str, bool], np.ndarray] = {}
+        found: dict[str, np.ndarray] = {}
         for batch in batches:
-            keys = zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())
-            for key, counts in zip(keys, gram_counts(batch.column(1))):
-                found[key] = found[key] + counts if key in found else counts
-        for (lang, held), counts in found.items():
+            for lang, counts in zip(batch.column(0).to_pylist(), gram_counts(batch.column(1))):
+                found[lang] = found[lang] + counts if lang in found else counts
+        for lang, counts in found.items():
             grams = np.flatnonzero(counts)
-            columns = [pa.array([lang] * len(grams), pa.string()), pa.array([held] * len(grams), pa.bool_()), pa.array(grams), pa.array(counts[grams])]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "held", "gram", "n"])
-
-    held = (F.pmod(F.xxhash64("text"), F.lit(10)) == 0).alias("held")
-    labelled = docs.where("lang is not null and text is not null").select("lang", "text", held)
-    counted = labelled.mapInArrow(count, "lang string, held boolean, gram long, n long").groupBy("lang", "held", "gram").agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()
-    model, partial = _learnt(rows, smoothing), _learnt(rows[~rows["held"].astype(bool)], smoothing)
-    return model._replace(least_fit=_least_fit(labelled.where("held"), partial)) if partial.languages else model
-
-
-def _told(known: LanguageModel, texts: pa.Array, letters: pa.Array, gap: float) -> Iterator[tuple[str, float, bool]]:
-    """Language, score and whether it is ambiguous, of each text."""
-    for has_letter, length, counts in zip(letters.to_pylist(), _lengths(texts), gram_counts(texts)):
-        losses, fit = known.judge(counts) if has_letter and known.languages else (None, 0.0)
-        if losses is None or fit < known.least_fit[length]:
-            yield UNDETERMINED, 0.0, True
+            columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts[grams])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    counted = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return _learnt(counted.toPandas(), smoothing)
+
+
+def _told(known: LanguageModel, texts: pa.Array, letters: pa.Array, gap: float) -> Iterator[tuple[str, float, bool, bool]]:
+    """Language, score, whether it is ambiguous and whether the text is like that language's, of each text."""
+    for has_letter, counts in zip(letters.to_pylist(), gram_counts(texts)):
+        if not (has_letter and known.languages):
+            yield UNDETERMINED, 0.0, True, False
             continue
+        losses, fits = known.judge(counts)
         best = int(losses.argmin())
         unclear = bool((np.delete(losses, best) - losses[best] < gap).any())
-        yield known.languages[best], float(1 / np.exp(losses[best] - losses).sum()), unclear
+        yield known.languages[best], float(1 / np.exp(losses[best] - losses).sum()), unclear, bool(fits)
 
 
 _HAS_LETTER = r"coalesce(text rlike '\\p{L}', false)"
 
 
 def identify(docs: DataFrame, model: LanguageModel, gap: float = 0.2) -> DataFrame:
-    """doc_id, lang_pred, score (0 to 1) and ambiguous of every row.
-
-    `docs` needs columns doc_id and text; others are ignored. A text that is null, has
-    no letter or fits no language nearly as well as texts of its length do is
-    undetermined, `und`, with score 0, and so is every text if the model
-    knows no language. A prediction is ambiguous when the second codeword's loss is
-    larger by less than `gap`. The score is the language's share of exp(-loss).
+    """doc_id, lang_pred, score (0 to 1), ambiguous and fits of every row.
+
+    `docs` needs columns doc_id and text; others are ignored. Every text with a letter gets
+    the nearest language. A text that is null or has no letter is undetermined, `und`, with
+    score 0, and so is every text if the model knows no language. A prediction is ambiguous
+    when the second codeword's loss is larger by less than `gap`. `fits` is false for
+    undetermined texts and for noise, which is unlike texts of any language; it depends on the text and
+    the model alone. The score is the language's share of exp(-loss).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
         for batch in batches:
             told = list(_told(shared.value, batch.column(1), batch.column(2), gap))
-            kinds = (pa.string(), pa.float64(), pa.bool_())
+            kinds = (pa.string(), pa.float64(), pa.bool_(), pa.bool_())
             columns = [pa.array([row[i] for row in told], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "ambiguous"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "lang_pred", "score", "ambiguous", "fits"])
 
-    return docs.select("doc_id", "text", F.expr(_HAS_LETTER)).mapInArrow(
-        predict, "doc_id long, lang_pred string, score double, ambiguous boolean"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.expr(_HAS_LETTER)).mapInArrow(
+        predict, "doc_id long, lang_pred string, score double, ambiguous boolean, fits boolean"
     )
 
 
-def without_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`docs` with all its columns, without undetermined texts; if the model knows no language, all with a letter stay."""
+def without_noise(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """`docs` with all its columns, without texts that have no letter or are unlike any language.
+
+    If the model knows no language, all texts with a letter stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = docs.columns
 
@@ -199,7 +174,7 @@ def without_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             texts, letters = batch.column(names.index("text")), batch.column(len(names))
             if shared.value.languages:
-                letters = pa.array([lang != UNDETERMINED for lang, *_ in _told(shared.value, texts, letters, 0)], pa.bool_())
-            yield batch.select(names).filter(letters)
+                letters = pa.array([fits for *_, fits in _told(shared.value, texts, letters, 0)], pa.bool_())
+            yield pa.RecordBatch.from_arrays(batch.columns[: len(names)], names).filter(letters)
 
-    return docs.select("*", F.expr(_HAS_LETTER).alias("__letters")).mapInArrow(keep, docs.schema)
+    return docs.select("*", F.expr(_HAS_LETTER)).mapInArrow(keep, docs.schema)

@@ -3,9 +3,9 @@
 Two documents link when their sets of n-grams overlap enough, and linked
 documents form groups. The join works in four steps.
 
-1. Each document's set becomes a small sketch: its size, a fingerprint, a bitmap
-   of 512 parity bits, and the names of its tiles. Equal sets are joined into one
-   at once, so copies cost nothing further.
+1. Each document's set becomes a small sketch: its size, a fingerprint, two bitmaps
+   of parity bits, one of 512 and one that grows with the set, and the names of its
+   tiles. Equal sets are joined into one at once, so copies cost nothing further.
 2. A tile holds sets that agree on an anchor, three minima of the hashed n-grams,
    and lie in the same or neighbouring bands of size. Sets whose Jaccard
    similarity is 0.75 share none of 32 anchors with a chance of about 2e-8. Sets
@@ -13,8 +13,10 @@ documents form groups. The join works in four steps.
 3. Differing bits of two bitmaps bound their sets' overlap from above; pairs that
    can still link are compared exactly, as sorted arrays of n-grams.
 4. First each set is compared with one other set of its tiles, which joins most of
-   a large group in linear work. Then only sets of a tile that are still in
-   different groups are compared. No link that could join two groups is left out.
+   a large group in linear work. Sets still outside a tile's largest group meet the
+   nearest of several of its members, again one each. Then only sets of a tile that
+   are still in different groups are compared. No link that could join two groups is
+   left out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from trendlake.plans.workspace import saved
 ANCHORS = 32
 MINIMA = 3
 BITMAP_BITS = 512
+FINE_BITS = 8  # at least so many for each n-gram
 SMALL_SET = 8
 _EDGES = (np.arange(ANCHORS * MINIMA, dtype=object) * 2**64 // (ANCHORS * MINIMA)).astype(np.uint64)
 
@@ -79,7 +82,13 @@ def _tiles(ngrams: np.ndarray, percent: int) -> np.ndarray:
     return mix(names[:, None] ^ mix(bands + np.uint64(1))).ravel()
 
 
-SKETCH = "row long, doc_id long, n_shingles long, fingerprint long, bitmap array<long>, tiles array<long>"
+def _parities(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each bit, packed."""
+    odd = np.bincount((ngrams % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+SKETCH = "row long, doc_id long, n_shingles long, fingerprint long, bitmap array<long>, fine array<long>, tiles array<long>"
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -89,16 +98,16 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def sketches(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row for each of `rows`: its key and doc_id, set size, fingerprint, parity bitmap and names of tiles."""
+    """One row for each of `rows`: its key and doc_id, set size, fingerprint, parity bitmaps and names of tiles."""
 
     def sketch(batches):
         for batch in batches:
-            sizes, prints, bitmaps, tiles = [], [], [], []
+            sizes, prints, bitmaps, fine, tiles = [], [], [], [], []
             for ngrams in ngram_sets(batch.column(2), words):
                 sizes.append(len(ngrams))
                 prints.append(_fingerprint(ngrams))
-                odd = np.bincount((ngrams % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) % 2
-                bitmaps.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+                bitmaps.append(_parities(ngrams, BITMAP_BITS))
+                fine.append(_parities(ngrams, max(BITMAP_BITS, 1 << (FINE_BITS * len(ngrams) - 1).bit_length())) if len(ngrams) else ngrams)
                 tiles.append(_tiles(ngrams, percent) if len(ngrams) else ngrams)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -107,23 +116,53 @@ def sketches(rows: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(prints, pa.int64()),
                     _lists(bitmaps),
+                    _lists(fine),
                     _lists(tiles),
                 ],
-                ["row", "doc_id", "n_shingles", "fingerprint", "bitmap", "tiles"],
+                ["row", "doc_id", "n_shingles", "fingerprint", "bitmap", "fine", "tiles"],
             )
 
     return rows.select("row", "doc_id", "text").mapInArrow(sketch, SKETCH)
 
 
-def can_link(size_a: Column, bitmap_a: Column, size_b: Column, bitmap_b: Column, percent: int) -> Column:
-    """Whether two sets may reach the threshold, given that each differing bit is a differing n-gram at least."""
-    differing = sum(
-        (F.bit_count(bitmap_a[i].bitwiseXOR(bitmap_b[i])) for i in range(BITMAP_BITS // 64)), F.lit(0)
-    )
+def _may_reach(size_a: Column, size_b: Column, differing: Column, percent: int) -> Column:
     total = size_a + size_b
     return (100 + percent) * (total - differing) >= 2 * percent * total
 
 
+def differing_bits(bitmap_a: Column, bitmap_b: Column) -> Column:
+    return sum((F.bit_count(bitmap_a[i].bitwiseXOR(bitmap_b[i])) for i in range(BITMAP_BITS // 64)), F.lit(0))
+
+
+def _differing_fine_bits(fine_a: Column, fine_b: Column) -> Column:
+    """Bits that differ; where one bitmap is twice as long, its halves are folded into one by parity."""
+    words = F.least(F.size(fine_a), F.size(fine_b))
+
+    def folded(bits):
+        halves = F.zip_with(F.slice(bits, F.lit(1), words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > words, halves).otherwise(bits)
+
+    unlike = F.zip_with(folded(fine_a), folded(fine_b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(unlike, F.lit(0), lambda total, x: total + x)
+
+
+def can_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may reach the threshold, given that each differing bit is a differing n-gram at least.
+
+    `a` and `b` are prefixes of their columns n_shingles, bitmap and fine. The small bitmaps
+    settle most pairs before the fine ones are looked at. Bitmaps of sets that can link are of
+    equal length, or one is twice as long.
+    """
+    size_a, size_b = F.col(f"{a}n_shingles"), F.col(f"{b}n_shingles")
+    fine_a, fine_b = F.col(f"{a}fine"), F.col(f"{b}fine")
+    return (
+        (100 * size_a >= percent * size_b)
+        & (100 * size_b >= percent * size_a)
+        & _may_reach(size_a, size_b, differing_bits(F.col(f"{a}bitmap"), F.col(f"{b}bitmap")), percent)
+        & _may_reach(size_a, size_b, _differing_fine_bits(fine_a, fine_b), percent)
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of fingerprints whose sets, built again from the texts, reach the threshold exactly."""
     first = texts.select(F.col("fingerprint").alias("a"), F.col("text").alias("text_a"))
@@ -148,6 +187,18 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_components(named).select(F.col("name").alias("fingerprint"), F.col("cluster").alias("group"))
 
 
+def _sketched(sets: DataFrame, side: str, *columns: str) -> DataFrame:
+    """Sets keyed as `side` of a pair, with the given columns under names that start with it."""
+    return sets.select(F.col("fingerprint").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may link by their bitmaps."""
+    columns = ("n_shingles", "bitmap", "fine")
+    both = pairs.join(_sketched(sets, "a", *columns), "a").join(_sketched(sets, "b", *columns), "b")
+    return both.where(can_link("a_", "b_", percent)).select("a", "b")
+
+
 def _stars(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """One pair for each set: itself and the centre it shares most tiles with, if the two may link.
 
@@ -163,11 +214,33 @@ def _stars(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
     )
     nearest = often.groupBy("fingerprint").agg(F.max_by("centre", "n").alias("centre"))
-    one = sets.select(F.col("fingerprint").alias("a"), F.col("n_shingles").alias("size_a"), F.col("bitmap").alias("bitmap_a"))
-    other = sets.select(F.col("fingerprint").alias("b"), F.col("n_shingles").alias("size_b"), F.col("bitmap").alias("bitmap_b"))
-    possible = can_link(F.col("size_a"), F.col("bitmap_a"), F.col("size_b"), F.col("bitmap_b"), percent)
-    pairs = nearest.toDF("a", "b").join(one, "a").join(other, "b").where(possible)
-    return saved(pairs.select("a", "b"), "first-pairs")
+    return saved(_possible(nearest.toDF("a", "b"), sets, percent), "first-pairs")
+
+
+def _mixed(seats: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seats with their set's group so far, and for tiles of several groups the largest with one of its members."""
+    placed = seats.join(groups, "fingerprint", "left").select(
+        "tile", "fingerprint", F.coalesce("group", "fingerprint").alias("group")
+    )
+    # Which member stands for the group differs from tile to tile.
+    some = F.min_by("fingerprint", F.xxhash64("tile", "fingerprint"))
+    counted = placed.groupBy("tile", "group").agg(F.count(F.lit(1)).alias("n"), some.alias("member"))
+    largest = counted.groupBy("tile").agg(F.max(F.struct("n", "group", "member")).alias("most"), F.count(F.lit(1)).alias("groups"))
+    return placed, largest.where("groups > 1").select("tile", F.col("most.group").alias("largest"), F.col("most.member").alias("member"))
+
+
+def _nearest_members(seats: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """One pair for each set outside the largest group of a tile: itself and the nearest member it meets there.
+
+    A set meets one member in each of its tiles. Of these the one is taken whose bitmap
+    differs least for its size, if the two may link.
+    """
+    placed, mixed = _mixed(seats, groups)
+    met = placed.join(mixed, "tile").where("group != largest").select(F.col("fingerprint").alias("a"), F.col("member").alias("b")).distinct()
+    both = met.join(_sketched(sets, "a", "n_shingles", "bitmap"), "a").join(_sketched(sets, "b", "n_shingles", "bitmap"), "b")
+    unlike = differing_bits(F.col("a_bitmap"), F.col("b_bitmap")) / (F.col("a_n_shingles") + F.col("b_n_shingles"))
+    nearest = both.groupBy("a").agg(F.min_by("b", unlike).alias("b"))
+    return saved(_possible(nearest, sets, percent), "nearest-pairs")
 
 
 def _still_apart(seats: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -176,25 +249,17 @@ def _still_apart(seats: DataFrame, sets: DataFrame, groups: DataFrame, percent:
     In each tile the members outside its largest group are compared with all
     others, so a tile that one group fills costs nothing.
     """
-    placed = seats.join(groups, "fingerprint", "left").select(
-        "tile", "fingerprint", F.coalesce("group", "fingerprint").alias("group")
-    )
-    counted = placed.groupBy("tile", "group").agg(F.count(F.lit(1)).alias("n"))
-    mixed = (
-        counted.groupBy("tile")
-        .agg(F.max_by("group", "n").alias("largest"), F.count(F.lit(1)).alias("groups"))
-        .where("groups > 1")
-        .select("tile", "largest")
-    )
+    placed, mixed = _mixed(seats, groups)
     members = saved(
-        placed.join(mixed, "tile").join(sets.select("fingerprint", "n_shingles", "bitmap"), "fingerprint"), "mixed-tiles"
+        placed.join(mixed.drop("member"), "tile").join(sets.select("fingerprint", "n_shingles", "bitmap", "fine"), "fingerprint"),
+        "mixed-tiles",
     )
     a, b = members.where("group != largest").alias("a"), members.alias("b")
     apart = (
         (F.col("a.tile") == F.col("b.tile"))
         & (F.col("a.group") != F.col("b.group"))
         & ((F.col("b.group") == F.col("b.largest")) | (F.col("a.fingerprint") < F.col("b.fingerprint")))
-        & can_link(F.col("a.n_shingles"), F.col("a.bitmap"), F.col("b.n_shingles"), F.col("b.bitmap"), percent)
+        & can_link("a.", "b.", percent)
     )
     return a.join(b, apart).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b")).distinct()
 
@@ -212,7 +277,7 @@ def _placed(keyed: DataFrame, words: int, percent: int) -> DataFrame:
     itself = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
     firsts = saved(own.groupBy("fingerprint").agg(F.min(itself).alias("first")), "set-firsts")
     chosen = firsts.select(F.col("first.row").alias("row"), "first").hint("merge")
-    sets = saved(own.join(chosen, "row").select("fingerprint", "first", "n_shingles", "bitmap", "tiles"), "distinct-sets")
+    sets = saved(own.join(chosen, "row").select("fingerprint", "first", "n_shingles", "bitmap", "fine", "tiles"), "distinct-sets")
     seated = sets.select("fingerprint", F.explode("tiles").alias("tile"))
     shared = seated.groupBy("tile").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     seats = saved(seated.join(shared, "tile"), "shared-tiles")
@@ -221,6 +286,8 @@ def _placed(keyed: DataFrame, words: int, percent: int) -> DataFrame:
     texts = saved(rows.select("row", "text").join(saved(wanted, "compared-sets").hint("merge"), "row").select("fingerprint", "text"), "compared-texts")
 
     links = saved(_verified(_stars(seats, sets, percent), texts, words, percent), "first-links")
+    near = _nearest_members(seats, sets, _groups(links), percent)
+    links = links.unionByName(saved(_verified(near, texts, words, percent), "nearest-links"))
     rest = saved(_still_apart(seats, sets, _groups(links), percent), "other-pairs")
     more = saved(_verified(rest, texts, words, percent), "other-links")
     groups = _groups(links.unionByName(more))
