@@ -15,8 +15,8 @@ from trendlake.plans.workspace import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter and noise go."""
-    return languages.without_undetermined(docs, languages.train(docs))
+    """Documents in a language that can be told; texts without a letter and noise go."""
+    return languages.without_noise(docs, languages.train(docs))
 
 
 def drop_identical(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
