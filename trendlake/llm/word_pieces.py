@@ -54,7 +54,7 @@ class WordPieces:
     tokens stand for their ids.
     """
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 300_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._letters = LetterPieces(json.loads(definition)["model"]["vocab"])
         self._remember = remember
