@@ -18,9 +18,10 @@ from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime, to_local
-from trendlake.operators import audits, classify, graph, models, reports, sketches, snapshots, topic_state, topics
+from trendlake.operators import audits, classify, graph, history, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
+from trendlake.plans.history import read_history, store_history
 from trendlake.plans.ingest import ingest, lake_rows, lake_with_responses, write_quarantine
 from trendlake.plans.refresh import DASHBOARD, refresh
 from trendlake.sources import legacy
@@ -426,6 +427,22 @@ def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 4
     return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config)
 
 
+def report_history(spark: SparkSession, table_dir: str, seed: int = 42, config: LakeConfig = DEFAULT) -> DataFrame:
+    """The eight reports of every quarter hour, each from what had landed by then, stored by clock and read back."""
+    root = f"{workspace.fresh_folder(spark, 'history')}/reports"
+    store_history(tables.responses(spark, table_dir), root, seed=seed, config=config)
+    return read_history(spark, root)
+
+
+def report_corrections(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Durations that were published wrong because responses landed late or were replaced, with the right value."""
+    responses = tables.responses(spark, table_dir)
+    published, clocks = report_history(spark, table_dir, config=config), history.clock_span(responses, config)
+    if clocks is None:
+        return spark.createDataFrame([], "clock timestamp_ntz, report string, place_id long, name string, published_hours double, final_hours double")
+    return history.corrections(published, snapshots.valid_responses(responses), clocks, config)
+
+
 def publish_dashboard(
     spark: SparkSession, table_dir: str, now=None, fmt: str = "parquet", options=None, config: LakeConfig = DEFAULT
 ) -> DataFrame:
