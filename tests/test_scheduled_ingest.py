@@ -45,6 +45,8 @@ def test_only_whole_lists_are_valid(spark):
         good[:-1] + ", 5]": None,
         good + " tail": "not_json",
         good + good: "not_json",
+        good + ', "x": 1': "not_json",
+        good + ", " + good: "not_json",
         good.replace('"', "'"): "not_json",
         good[:-2]: "not_json",
         "null": "no_payload",

@@ -13,7 +13,8 @@ from trendlake.config import DEFAULT, LakeConfig
 from trendlake.functions.time import local_instant, to_local
 from trendlake.operators.classify import categorize, observations
 from trendlake.operators.snapshots import choose_counted, counted_snapshots, stamp, valid_responses
-from trendlake.sources.lake import read_lake, replace_hours
+from trendlake.plans.workspace import saved
+from trendlake.sources.lake import is_hour_batch, lake_exists, read_lake, replace_hours
 from trendlake.sources.responses import quarantine
 from trendlake.streaming import stores
 
@@ -81,17 +82,45 @@ def add_responses(
     """Store a run's valid responses and rebuild every lake hour they touch from all that is stored for it.
 
     So the copy of a snapshot that landed last counts, whichever run brought it, and the
-    other snapshots of the hour stay. Returns the hours rebuilt.
+    other snapshots of the hour stay, also those of which no response is stored because
+    another job wrote them. Returns the hours rebuilt.
     """
     stores.store_candidates(valid, store, run, config)
     hours = touched_hours(valid, config)
     if hours:
         landed = stores.read_store(valid.sparkSession, store, stores.CANDIDATES)
         counted = choose_counted(landed.where(stores.slots_filter(hours)))
-        replace_hours(categorize(stamp(observations(counted), config)), lake_root, hours)
+        rows = categorize(stamp(observations(counted), config)).select(*schemas.LAKE_COLUMNS)
+        if lake_exists(valid.sparkSession, lake_root):
+            _merge(rows, stamp(counted, config), lake_root, hours)
+        else:
+            replace_hours(rows, lake_root, hours)
     return hours
 
 
+def _merge(rows: DataFrame, counted: DataFrame, lake_root: str, hours: list[tuple[dt.date, int]]) -> None:
+    """Replace the snapshots that `counted` covers by `rows` and keep all others of the hours.
+
+    Where a date has rows in batches that are not hours, of another job or of a compacted day,
+    these are dealt to hours too. Should a run break off in between, rows are
+    found in both places, and the next run for the date keeps one of them.
+    """
+    lake = read_lake(rows.sparkSession, lake_root, with_batch=True)
+    others = lake.where(F.col("date").isin(sorted({day for day, _ in hours})) & ~is_hour_batch())
+    moved = others.select(F.col("date").cast("string"), "batch_id", "date", "hour").distinct().collect()
+    every = sorted({*hours, *((r[2], r[3]) for r in moved)})
+    snapshot = ["place_id", "date", "hour", "minute"]
+    kept = (
+        lake.where(stores.slots_filter(every))
+        .select(*schemas.LAKE_COLUMNS)
+        .join(counted.select(*snapshot).distinct(), snapshot, "left_anti")
+        .dropDuplicates([*snapshot, "category", "pos"])
+    )
+    # Written apart first, as its partitions are about to be replaced.
+    kept = saved(kept.select(*schemas.LAKE_COLUMNS), "kept-snapshots")
+    replace_hours(rows.unionByName(kept), lake_root, every, {(r[0], r[1]) for r in moved})
+
+
 def responses_store(lake_root: str) -> str:
     """The hidden folder beside a lake's partitions that keeps all valid responses."""
     return f"{lake_root.rstrip('/')}/_responses"

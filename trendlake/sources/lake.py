@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 from typing import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake import schemas
-from trendlake.config import CATEGORIES
 
 PARTITIONS = ("date", "category", "batch_id")
 
@@ -28,12 +28,38 @@ def hour_batch() -> Column:
 
 
 def write_lake(rows: DataFrame, root: str, batch_id: str | Column | None = None) -> None:
-    """Write lake rows under `root`, replacing only the partitions of the batches written.
+    """Write lake rows under `root`, replacing the batches written and nothing else.
 
-    `batch_id` is a literal, a column, or None for the hour of each snapshot.
+    `batch_id` is a literal, a column, or None for the hour of each snapshot. A batch is
+    replaced in full: a category, or with a literal id a date, that it no longer has is emptied.
     """
-    batch = hour_batch() if batch_id is None else batch_id
-    batch = batch if isinstance(batch, Column) else F.lit(str(batch))
+    if isinstance(batch_id, str):
+        _write(rows, root, F.lit(batch_id), lambda changed: lambda part: part[2] == batch_id)
+    else:
+        _write(rows, root, hour_batch() if batch_id is None else batch_id, _same_batches)
+
+
+def replace_hours(rows: DataFrame, root: str, hours: Iterable[tuple[dt.date, int]], batches: Iterable[tuple[str, str]] = ()) -> None:
+    """Make `rows` all that the lake holds for the given local (date, hour) slots and (date, batch) pairs."""
+    slots = {(day.isoformat(), f"{hour:02d}") for day, hour in hours} | set(batches)
+    _write(rows, root, hour_batch(), lambda changed: lambda part: (part[0], part[2]) in slots, {day for day, _ in slots})
+
+
+Part = tuple[str, str, str]  # date, category and batch, as in the names of a partition's folders
+
+
+def _same_batches(changed: set[Part]):
+    """Partitions of the dates and batches that the changed ones belong to."""
+    slots = {(day, batch) for day, _, batch in changed}
+    return lambda part: (part[0], part[2]) in slots
+
+
+def _write(rows: DataFrame, root: str, batch: Column, replaced, days: Iterable[str] | None = None) -> None:
+    """Write partitions, then empty those that `replaced(changed)` names as well and that got no rows.
+
+    A partition-level overwrite leaves partitions alone that get no rows; their files are the same as before.
+    """
+    spark = rows.sparkSession
     # Rebalancing on the partition keys keeps each task to few partitions, so
     # files are few and large; adaptive execution splits a hot hour across
     # tasks and merges small ones.
@@ -43,32 +69,35 @@ def write_lake(rows: DataFrame, root: str, batch_id: str | Column | None = None)
         .hint("rebalance", "date", "batch_id")
         .write.partitionBy(*PARTITIONS)
     )
-    if lake_exists(rows.sparkSession, root):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
-    else:
+    if not lake_exists(spark, root):
         # A new lake has nothing to replace; appending skips the staging of a
         # partition-level overwrite and never deletes what another writer made.
         writer.mode("append").parquet(root)
+        return
+    before = stored_parts(spark, root, days)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    after = stored_parts(spark, root, days)
+    stale = replaced({part for part in after if after[part] != before.get(part)})
+    empty = spark.createDataFrame([], rows.select(*schemas.LAKE_COLUMNS).drop("date", "category").schema)
+    for part in before:
+        if stale(part) and after.get(part) == before[part]:
+            empty.write.mode("overwrite").parquet(part_path(root, part))
 
 
-def replace_hours(rows: DataFrame, root: str, hours: Iterable[tuple[dt.date, int]]) -> None:
-    """Make `rows` all that the lake holds for the given local (date, hour) slots.
+def part_path(root: str, part: Part) -> str:
+    return f"{root.rstrip('/')}/date={part[0]}/category={part[1]}/batch_id={part[2]}"
 
-    A partition-level overwrite leaves partitions alone that get no rows. Where a
-    category of an hour has none any more, its partition is overwritten with an empty file.
-    """
-    spark = rows.sparkSession
-    stored = {
-        (day, category, f"{hour:02d}"): path
-        for day, hour in hours
-        for category in CATEGORIES
-        if lake_exists(spark, path := f"{root}/date={day}/category={category}/batch_id={hour:02d}")
-    }
-    filled = rows.select("date", "category", hour_batch()).distinct().collect() if stored else []
-    write_lake(rows, root)
-    empty = spark.createDataFrame([], rows.select(*schemas.LAKE_COLUMNS).drop("date", "category").schema)
-    for slot in stored.keys() - {tuple(r) for r in filled}:
-        empty.write.mode("overwrite").parquet(stored[slot])
+
+def stored_parts(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> dict[Part, frozenset[str]]:
+    """The partitions of a lake, of the given dates or all, with the names of their files: one listing, no data is read."""
+    wanted = "*" if days is None else f"{{{','.join(sorted(days))}}}"
+    path, fs = _fs(spark, f"{root.rstrip('/')}/date={wanted}/category=*/batch_id=*/*.parquet")
+    found: dict[Part, set[str]] = {}
+    for status in fs.globStatus(path):
+        day, category, batch, name = status.getPath().toString().rsplit("/", 4)[1:]
+        part = tuple(unquote(folder.partition("=")[2]) for folder in (day, category, batch))
+        found.setdefault(part, set()).add(name)
+    return {part: frozenset(names) for part, names in found.items()}
 
 
 def _fs(spark: SparkSession, root: str):
@@ -112,7 +141,11 @@ def batches_for_hours(hours) -> Column:
     under another batch id, so this prunes hour folders without losing rows.
     """
     wanted = sorted({f"{h:02d}" for h in hours})
-    return F.col("batch_id").isin(wanted) | ~F.col("batch_id").rlike("^[0-9]{2}$")
+    return F.col("batch_id").isin(wanted) | ~is_hour_batch()
+
+
+def is_hour_batch() -> Column:
+    return F.col("batch_id").rlike("^[0-9]{2}$")
 
 
 def read_day(spark: SparkSession, root: str, day: dt.date, categories: Iterable[str]) -> DataFrame:

@@ -18,6 +18,15 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.RESPONSES).parquet(path)
 
 
+def _enclosed(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
+def _only(elements: Column) -> Column:
+    """The element of a list that has exactly one; else null."""
+    return F.when(F.size(elements) == 1, F.get(elements, 0))
+
+
 def with_first_element(responses: DataFrame, keep_unparsed: bool = True) -> DataFrame:
     """Add the first list element's fields as columns, parsing each body exactly once.
 
@@ -26,11 +35,11 @@ def with_first_element(responses: DataFrame, keep_unparsed: bool = True) -> Data
     `as_of_text`, `created_at`, `locations` and `trends`; with
     `keep_unparsed` false, responses without a first element are dropped.
     """
-    # Inside an object nothing may follow the list, so joined bodies and trailing text are rejected.
-    body = F.when(F.col("body").rlike(LIST_START), F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")))
-    whole = F.from_json(body, T.StructType([T.StructField("v", schemas.PAYLOAD)]), STRICT)["v"]
+    # Inside a list of its own nothing may follow the body, so joined bodies and trailing text are rejected.
+    body = F.when(F.col("body").rlike(LIST_START), _enclosed(F.col("body")))
+    whole = _only(F.from_json(body, T.ArrayType(schemas.PAYLOAD), STRICT))
     # A later element of another type spoils the typed list; then the first is parsed from its own text.
-    texts = F.from_json(body, "v array<string>", STRICT)["v"]
+    texts = _only(F.from_json(body, "array<array<string>>", STRICT))
     first = F.from_json(F.get(texts, 0), schemas.PAYLOAD.elementType, STRICT)
     parsed = F.slice(F.coalesce(whole, F.when(F.size(texts) > 0, F.array(first))), 1, 1)
     generate = F.inline_outer if keep_unparsed else F.inline
@@ -95,7 +104,7 @@ def quarantine(responses: DataFrame) -> DataFrame:
     # Only skipped bodies reach these checks, so valid ones are parsed once.
     reason = (
         F.when(body.isNull(), "null_body")
-        .when(F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string", STRICT)["v"].isNull() & ~body.rlike(r"^\s*null\s*$"), "not_json")
+        .when(~F.coalesce(F.size(F.from_json(_enclosed(body), "array<string>", STRICT)) == 1, F.lit(False)), "not_json")
         .when(~body.rlike(LIST_START) | F.coalesce(F.json_array_length(body) == 0, F.lit(True)), "no_payload")
         .when(parse_utc(F.col("as_of_text")).isNull(), "bad_as_of")
         .otherwise("no_trends")

@@ -67,14 +67,14 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def slots_filter(slots: Iterable[tuple], date_col: str = "date", hour_col: str = "hour", hour_text: bool = False) -> Column:
+def slots_filter(slots: Iterable[tuple]) -> Column:
     """A predicate selecting the given (date, hour) slots, one literal list per date, for partition pruning."""
     by_day: dict = {}
     for day, hour in slots:
-        by_day.setdefault(day, set()).add(f"{hour:02d}" if hour_text else hour)
+        by_day.setdefault(day, set()).add(hour)
     cond = F.lit(False)
     for day, hours in sorted(by_day.items()):
-        cond = cond | ((F.col(date_col) == F.lit(day)) & F.col(hour_col).isin(sorted(hours)))
+        cond = cond | ((F.col("date") == F.lit(day)) & F.col("hour").isin(sorted(hours)))
     return cond
 
 
