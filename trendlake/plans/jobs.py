@@ -17,10 +17,11 @@ from pyspark.sql import types as T
 from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, REPORT_CATEGORIES, TOP, LakeConfig
 from trendlake.functions.names import is_hashtag
 from trendlake.functions.paths import snapshot_path as path_of
-from trendlake.functions.time import as_local_datetime, to_local
+from trendlake.functions.time import as_local_datetime, local_instant, to_local
 from trendlake.operators import audits, classify, graph, history, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
 from trendlake.plans import retention, tables, workspace
+from trendlake.plans.compaction import compact, is_closed
 from trendlake.plans.history import read_history, store_history
 from trendlake.plans.ingest import ingest, lake_rows, lake_with_responses, write_quarantine
 from trendlake.plans.refresh import DASHBOARD, refresh
@@ -475,6 +476,46 @@ def scheduled_ingest(spark: SparkSession, table_dir: str, runs: int = 4, config:
     return lake_with_responses(spark, root)
 
 
+def _last_landing(spark: SparkSession, table_dir: str, config: LakeConfig) -> dt.datetime | None:
+    """Local time of the latest landing."""
+    return tables.responses(spark, table_dir).agg(to_local(F.max("landed_at"), config.tz)).first()[0]
+
+
+def lake_compaction(
+    spark: SparkSession, table_dir: str, now=None, lake_root: str | None = None, config: LakeConfig = DEFAULT
+) -> DataFrame:
+    """The whole lake after its closed days were rewritten into few files, each row marked with whether its day was.
+
+    `lake_root` names an existing lake; without it, the landed responses are ingested into a new
+    one. `now` defaults to the local time of the latest landing.
+    """
+    if lake_root is None:
+        lake_root = f"{workspace.fresh_folder(spark, 'compaction')}/lake"
+        ingest(spark, tables.responses(spark, table_dir), lake_root, config=config)
+    now = now or _last_landing(spark, table_dir, config)
+    if now is None:
+        return read_lake(spark, lake_root).withColumn("compacted", F.lit(False))
+    compact(spark, lake_root, now)
+    return read_lake(spark, lake_root).withColumn("compacted", is_closed(F.col("date"), now))
+
+
+def lake_takeover(spark: SparkSession, table_dir: str, cutover: dt.datetime | None = None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """A lake that other jobs wrote, after going on to ingest into it what landed since.
+
+    The lake found holds what had landed before the local time `cutover`, by default an hour
+    before the latest request, and the old single-place rows at other minutes. It has no record of responses.
+    """
+    landed = tables.responses(spark, table_dir)
+    root = f"{workspace.fresh_folder(spark, 'takeover')}/lake"
+    cutover = cutover or tables.last_request_clock(landed, config) - dt.timedelta(hours=1)
+    before = F.col("landed_at") < local_instant(cutover, config.tz)
+    found = workspace.saved(lake_rows(landed.where(before), config), "found-lake")
+    minute = ["place_id", "date", "hour", "minute"]
+    imported = _legacy_rows(spark, table_dir).join(found.select(*minute).distinct(), minute, "left_anti")
+    write_lake(found.unionByName(imported.select(*found.columns)), root, "found")
+    return ingest(spark, landed.where(~before), root, config=config)
+
+
 def retention_report(
     spark: SparkSession, table_dir: str, today: dt.date | None = None, lake_root: str | None = None, config: LakeConfig = DEFAULT
 ) -> DataFrame:
