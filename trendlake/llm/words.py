@@ -1,6 +1,6 @@
 """Words of whole Arrow columns of text: places, 64-bit hashes and hashes of runs of words.
 
-A column is worked through in slices of a few megabytes, so memory follows the
+A column is worked through in slices of about a megabyte, so memory follows the
 longest single text and not the batch. Hashes of words and of runs come from
 prefix sums of a polynomial modulo 2**64, so their cost does not depend on the
 length of the run; two different runs share a hash with a chance of about 2**-64.
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 _BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
