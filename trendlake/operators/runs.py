@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.config import DEFAULT, LakeConfig
 from trendlake.functions.time import to_local
+from trendlake.operators.history import clock_of
 
 
 def _seconds(end: Column, start: Column) -> Column:
@@ -88,3 +89,20 @@ def orphans(responses: DataFrame, runs: DataFrame, places: DataFrame) -> DataFra
         .when(F.col("place_known").isNull(), "unknown_place")
     )
     return flagged.select("response_id", "run_id", "place_id", issue.alias("issue")).where(F.col("issue").isNotNull())
+
+
+def releases(runs: DataFrame, history: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
+    """For each scheduled clock, which clock's reports readers see, how old these are and how many rows they have.
+
+    A clock is published when a run scheduled in it ended its report step with code 0. Until
+    the next one, readers stay on it. There is one row a clock, so ordering them all in one task grows with time alone.
+    """
+    clocks = runs.groupBy(clock_of(F.col("scheduled_at"), config).alias("clock")).agg(
+        F.coalesce(F.max(F.col("report_exit_code") == 0), F.lit(False)).alias("published")
+    )
+    shown = F.last(F.when(F.col("published"), F.col("clock")), ignorenulls=True).over(Window.orderBy("clock"))
+    sizes = history.groupBy(F.col("clock").alias("shown_clock")).agg(F.count(F.lit(1)).alias("rows"))
+    age = (F.col("clock") - F.col("shown_clock")).cast("interval minute").cast("long")
+    return clocks.withColumn("shown_clock", shown).join(sizes, "shown_clock", "left").select(
+        "clock", "published", "shown_clock", age.alias("stale_minutes"), F.coalesce("rows", F.lit(0)).alias("shown_rows")
+    )

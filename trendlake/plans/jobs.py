@@ -425,7 +425,7 @@ def refresh_reports(spark: SparkSession, table_dir: str, now=None, seed: int = 4
     """Ingest into a lake, then publish all eight reports for `now` and return them together."""
     now = _clock(spark, table_dir, now, config)
     root = _written_lake(spark, table_dir, config)
-    return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config)
+    return refresh(spark, root, now, workspace.fresh_folder(spark, "reports"), seed=seed, config=config, as_release=True)
 
 
 def report_history(spark: SparkSession, table_dir: str, seed: int = 42, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -435,6 +435,11 @@ def report_history(spark: SparkSession, table_dir: str, seed: int = 42, config:
     return read_history(spark, root)
 
 
+def report_releases(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Which release of the reports readers saw at each scheduled clock, as runs that broke off published none."""
+    return runs_ops.releases(tables.runs(spark, table_dir), report_history(spark, table_dir, config=config), config)
+
+
 def report_corrections(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
     """Durations that were published wrong because responses landed late or were replaced, with the right value."""
     responses = tables.responses(spark, table_dir)
