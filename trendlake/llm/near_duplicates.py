@@ -286,7 +286,8 @@ def _placed(keyed: DataFrame, words: int, percent: int) -> DataFrame:
     texts = saved(rows.select("row", "text").join(saved(wanted, "compared-sets").hint("merge"), "row").select("fingerprint", "text"), "compared-texts")
 
     links = saved(_verified(_stars(seats, sets, percent), texts, words, percent), "first-links")
-    near = _nearest_members(seats, sets, _groups(links), percent)
+    # The centre that a set linked to stands for its group here; it only guides which sets meet next.
+    near = _nearest_members(seats, sets, links.toDF("fingerprint", "group"), percent)
     links = links.unionByName(saved(_verified(near, texts, words, percent), "nearest-links"))
     rest = saved(_still_apart(seats, sets, _groups(links), percent), "other-pairs")
     more = saved(_verified(rest, texts, words, percent), "other-links")
