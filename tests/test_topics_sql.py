@@ -2,7 +2,7 @@
 
 import pytest
 
-from compare import assert_same
+from compare import assert_same, duckdb_rows
 from trendlake.plans import jobs, duckdb_sql
 
 JOBS = [
@@ -19,6 +19,10 @@ JOBS = [
     "category_transitions",
     "topic_lifecycle",
     "national_breakthroughs",
+    "history_archive",
+    "lake_versions",
+    "local_topics",
+    "trend_alerts",
 ]
 
 
@@ -29,3 +33,13 @@ def test_job_matches_sql(spark, data_root, name, folder):
     sql = getattr(duckdb_sql, f"{name.upper()}_SQL")
     df = getattr(jobs, name)(spark, table_dir)
     assert_same(df, table_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_survival_matches_sql(spark, data_root, folder):
+    table_dir = str(data_root / folder)
+    columns, expected = duckdb_rows(table_dir, duckdb_sql.TREND_SURVIVAL_SQL)
+    found = jobs.trend_survival(spark, table_dir)
+    assert found.columns == columns
+    # The product is taken in another order there, so its last digits can differ.
+    assert {tuple(r[:5]): r[5] for r in found.collect()} == pytest.approx({r[:5]: r[5] for r in expected})

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.config import DEFAULT, LakeConfig
+from trendlake.config import DEFAULT, EMERGING, HASHTAGS, LOW, TOP, TRENDING, LakeConfig
 from trendlake.functions.durations import to_hours
 from trendlake.functions.names import is_hashtag
+from trendlake.operators.classify import categorize, observations
 
 
 def number_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -282,3 +283,82 @@ def breakthroughs(obs: DataFrame, country: Column, config: LakeConfig = DEFAULT)
             F.floor(lead / 60_000_000).cast("bigint").alias("lead_minutes"),
         )
     )
+
+
+# Where a name stands under several categories in one snapshot, the first of these counts.
+CATEGORY_ORDER = (HASHTAGS, TOP, LOW, EMERGING)
+
+
+def survival(snapshots: DataFrame) -> DataFrame:
+    """Share of trends still listed after each quarter hour, per place and starting category.
+
+    The product-limit estimate over sessions (see `sessions`): a session that reaches its
+    place's last snapshot still runs, so it counts as at risk up to its length but never
+    as ended. Sessions that begin at the place's first snapshot are left out, as they may
+    be older. Takes snapshots numbered by `number_snapshots`. The windows at the end run over
+    lengths of sessions, already counted, so they stay small however many topics there are.
+    """
+    newest = F.lead("as_of").over(Window.partitionBy("place_id").orderBy("as_of")).isNull()
+    listed = categorize(observations(snapshots.withColumn("newest", newest), keep=("seq", "newest")))
+    order = F.array_position(F.array(*map(F.lit, CATEGORY_ORDER)), F.col("category"))
+    sightings = (
+        listed.where(F.col("name").isNotNull() & (F.col("category") != TRENDING))
+        .groupBy("place_id", "name", "seq", "as_of", "newest")
+        .agg(F.min_by("category", order).alias("category"))
+    )
+    run = Window.partitionBy("place_id", "name").orderBy("seq")
+    quarter = F.floor(F.unix_seconds("as_of") / 900)
+    lengths = (
+        sightings.withColumn("island", F.col("seq") - F.row_number().over(run))
+        .groupBy("place_id", "name", "island")
+        .agg(
+            F.min("seq").alias("first"),
+            F.min_by("category", "seq").alias("category"),
+            (F.max(quarter) - F.min(quarter) + 1).alias("quarters"),
+            F.max("newest").alias("open"),
+        )
+        .where("first > 1")
+        .groupBy("place_id", "category", "quarters")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(~F.col("open")).alias("ended"))
+    )
+    group = Window.partitionBy("place_id", "category")
+    so_far = group.orderBy("quarters").rowsBetween(Window.unboundedPreceding, 0)
+    onwards = group.orderBy("quarters").rowsBetween(0, Window.unboundedFollowing)
+    return (
+        lengths.withColumn("at_risk", F.sum("sessions").over(onwards))
+        .withColumn("surviving", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+        .where("ended > 0")
+        .select("place_id", "category", "quarters", "at_risk", "ended", "surviving")
+    )
+
+
+def listing_counts(snapshots: DataFrame) -> DataFrame:
+    """Per place and name, in how many snapshots the name is listed; the row without a name counts all snapshots."""
+    names = F.filter(F.transform("trends", lambda t: t.getField("name")), lambda name: name.isNotNull())
+    each = F.array_union(names, F.array(F.lit(None).cast("string")))
+    return snapshots.select("place_id", F.explode(each).alias("name")).groupBy("place_id", "name").agg(F.count(F.lit(1)).alias("n"))
+
+
+def local_topics(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` names whose share of a place's snapshots most exceeds their share of all other places' snapshots.
+
+    Takes `listing_counts`, stored, as it is read three times. Scores are rounded to six
+    decimals, ties go to the smaller name, and only scores above 0 count.
+    """
+    of_place = counts.where("name is null").select("place_id", F.col("n").alias("snapshots"))
+    # The total over all places comes with the row that has no name.
+    of_name = counts.groupBy("name").agg(F.sum("n").alias("everywhere"))
+    total = of_name.where("name is null").select(F.col("everywhere").alias("total"))
+    others = F.col("total") - F.col("snapshots")
+    elsewhere = F.when(others > 0, (F.col("everywhere") - F.col("n")) / others).otherwise(F.lit(0.0))
+    order = Window.partitionBy("place_id").orderBy(F.col("score").desc(), "name")
+    return (
+        counts.join(of_name, "name")
+        .join(of_place.withColumn("total", total.scalar()), "place_id")
+        .select("place_id", "name", (F.col("n") / F.col("snapshots")).alias("here"), elsewhere.alias("elsewhere"))
+        .withColumn("score", F.round(F.col("here") - F.col("elsewhere"), 6))
+        .where("score > 0")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("place_id", "rank", "name", "here", "elsewhere", "score")
+    )

@@ -725,3 +725,97 @@ WHERE r.category <> 'trending'
 GROUP BY r.place_id, p.name, r.category, r.name
 """
 )
+
+HISTORY_ARCHIVE_SQL = _sql(
+    f"""
+, today AS (SELECT CAST(timezone('Africa/Lagos', max(landed_at)) AS DATE) AS today FROM trend_responses)
+SELECT place_id, date, name, 0.25 * count(DISTINCT (hour, minute)) AS hours, max(tweet_volume) AS peak_volume, min(pos) AS best_pos
+FROM (SELECT * FROM lake UNION ALL {_LEGACY_ROWS}), today
+WHERE date_diff('day', date, today) >= 30
+GROUP BY place_id, date, name
+"""
+)
+
+LAKE_VERSIONS_SQL = _sql(
+    """
+, landed AS (
+  SELECT DISTINCT place_id, date_trunc('minute', as_of) AS minute_start, response_id, as_of, landed_at,
+         CAST(json_array_length(trends) AS BIGINT) AS topics
+  FROM valid
+), counted AS (
+  SELECT * FROM landed a
+  WHERE NOT EXISTS (SELECT 1 FROM landed b WHERE b.place_id = a.place_id AND b.minute_start = a.minute_start
+                      AND b.landed_at = a.landed_at AND b.response_id > a.response_id)
+)
+SELECT place_id, minute_start, row_number() OVER w AS version, response_id, as_of, landed_at AS valid_from,
+       lead(landed_at) OVER w AS valid_to, topics
+FROM counted WINDOW w AS (PARTITION BY place_id, minute_start ORDER BY landed_at)
+"""
+)
+
+TREND_SURVIVAL_SQL = _sql(
+    """
+, numbered AS (
+  SELECT place_id, as_of, row_number() OVER (PARTITION BY place_id ORDER BY as_of) AS seq,
+         as_of = max(as_of) OVER (PARTITION BY place_id) AS newest
+  FROM snaps
+), ordered AS (
+  SELECT *, list_position(['hashtags', 'top_trending', 'low_trending', 'emerging_trends'], category) AS c
+  FROM lake WHERE category <> 'trending' AND name IS NOT NULL
+), sightings AS (
+  SELECT place_id, name, as_of, seq, newest, min(c) AS c
+  FROM ordered JOIN numbered USING (place_id, as_of) GROUP BY ALL
+), lengths AS (
+  SELECT place_id, arg_min(c, seq) AS c, bool_or(newest) AS open,
+         CAST(floor(epoch(max(as_of)) / 900) - floor(epoch(min(as_of)) / 900) AS BIGINT) + 1 AS quarters
+  FROM (SELECT *, seq - row_number() OVER (PARTITION BY place_id, name ORDER BY seq) AS island FROM sightings)
+  GROUP BY place_id, name, island HAVING min(seq) > 1
+), steps AS (
+  SELECT e.place_id, e.c, e.quarters, e.ended, count(*) AS at_risk
+  FROM (SELECT place_id, c, quarters, count(*) AS ended FROM lengths WHERE NOT open GROUP BY ALL) e
+  JOIN lengths l ON l.place_id = e.place_id AND l.c = e.c AND l.quarters >= e.quarters
+  GROUP BY ALL
+)
+SELECT a.place_id, ['hashtags', 'top_trending', 'low_trending', 'emerging_trends'][a.c] AS category, a.quarters, a.at_risk, a.ended,
+       product(1 - b.ended / b.at_risk) AS surviving
+FROM steps a JOIN steps b ON b.place_id = a.place_id AND b.c = a.c AND b.quarters <= a.quarters
+GROUP BY ALL
+"""
+)
+
+LOCAL_TOPICS_SQL = _sql(
+    """
+, per_place AS (SELECT place_id, count(DISTINCT as_of) AS snapshots FROM obs GROUP BY place_id),
+listed AS (SELECT place_id, name, count(DISTINCT as_of) AS n FROM obs WHERE name IS NOT NULL GROUP BY place_id, name),
+shares AS (
+  SELECT l.place_id, l.name, l.n / p.snapshots AS here,
+         coalesce((sum(l.n) OVER (PARTITION BY l.name) - l.n)
+                  / nullif((SELECT sum(snapshots) FROM per_place) - p.snapshots, 0), 0) AS elsewhere
+  FROM listed l JOIN per_place p USING (place_id)
+)
+SELECT place_id, CAST(row_number() OVER (PARTITION BY place_id ORDER BY score DESC, name) AS INTEGER) AS rank, name, here, elsewhere, score
+FROM (SELECT *, round(here - elsewhere, 6) AS score FROM shares) WHERE score > 0 QUALIFY rank <= 10
+"""
+)
+
+TREND_ALERTS_SQL = _sql(
+    """
+, timely AS (
+  SELECT response_id, any_value(place_id) AS place_id, any_value(as_of) AS as_of, any_value(landed_at) AS landed_at,
+         any_value(trends) AS trends
+  FROM valid WHERE landed_at <= as_of + INTERVAL 15 MINUTE GROUP BY response_id
+), listed AS (
+  SELECT t.*, json_extract_string(u.t, '$.name') AS name,
+         CASE WHEN json_type(u.t, '$.tweet_volume') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(u.t, '$.tweet_volume') AS BIGINT) END AS tweet_volume
+  FROM timely t, unnest(json_extract(t.trends, '$[*]')) AS u(t)
+), judged AS (
+  SELECT *, median(tweet_volume) OVER (PARTITION BY response_id) AS middle
+  FROM listed WHERE NOT coalesce(starts_with(name, '#'), false) AND tweet_volume IS NOT NULL
+)
+SELECT place_id, CAST(timezone('Africa/Lagos', as_of) AS DATE) AS date, name, response_id, as_of, landed_at, max(tweet_volume) AS tweet_volume
+FROM judged WHERE tweet_volume >= middle AND name IS NOT NULL
+GROUP BY place_id, name, response_id, as_of, landed_at
+QUALIFY row_number() OVER (PARTITION BY place_id, CAST(timezone('Africa/Lagos', as_of) AS DATE), name ORDER BY landed_at, response_id) = 1
+"""
+)

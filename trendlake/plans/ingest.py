@@ -92,13 +92,13 @@ def add_responses(
         counted = choose_counted(landed.where(stores.slots_filter(hours)))
         rows = categorize(stamp(observations(counted), config)).select(*schemas.LAKE_COLUMNS)
         if lake_exists(valid.sparkSession, lake_root):
-            _merge(rows, stamp(counted, config), lake_root, hours)
+            merge_snapshots(rows, stamp(counted, config), lake_root, hours)
         else:
             replace_hours(rows, lake_root, hours)
     return hours
 
 
-def _merge(rows: DataFrame, counted: DataFrame, lake_root: str, hours: list[tuple[dt.date, int]]) -> None:
+def merge_snapshots(rows: DataFrame, counted: DataFrame, lake_root: str, hours: list[tuple[dt.date, int]]) -> None:
     """Replace the snapshots that `counted` covers by `rows` and keep all others of the hours.
 
     Where a date has rows in batches that are not hours, of another job or of a compacted day,

@@ -20,7 +20,7 @@ from trendlake.functions.paths import snapshot_path as path_of
 from trendlake.functions.time import as_local_datetime, local_instant, to_local
 from trendlake.operators import audits, classify, graph, history, models, reports, sketches, snapshots, topic_state, topics
 from trendlake.operators import runs as runs_ops
-from trendlake.plans import retention, tables, workspace
+from trendlake.plans import archive, retention, tables, versions, workspace
 from trendlake.plans.compaction import compact, is_closed
 from trendlake.plans.history import read_history, store_history
 from trendlake.plans.ingest import ingest, lake_rows, lake_with_responses, write_quarantine
@@ -29,8 +29,8 @@ from trendlake.sources import legacy
 from trendlake.sources import responses as payloads
 from trendlake.sources.lake import drop_index, read_day, read_lake, write_lake
 from trendlake.sources.warehouse import publish, read_published
+from trendlake.streaming import alerts, state
 from trendlake.streaming import ingest as stream_tables
-from trendlake.streaming import state
 from trendlake.streaming.ingest import StreamLayout, ingest_until_drained
 from trendlake.streaming.source import run_to_end
 
@@ -537,6 +537,28 @@ def retention_report(
     return retention.expired_parts(read_lake(spark, lake_root), today, config.retention_days)
 
 
+def history_archive(spark: SparkSession, table_dir: str, today: dt.date | None = None, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Daily topic statistics of all lake days that are 30 days old or older, archived before these days are deleted.
+
+    The ingested and the imported rows are first written to a new lake. `today` defaults to
+    the local date of the latest landing.
+    """
+    now = _last_landing(spark, table_dir, config)
+    root = _written_lake(spark, table_dir, config)
+    write_lake(_legacy_rows(spark, table_dir), root, LEGACY_BATCH)
+    store = f"{workspace.fresh_folder(spark, 'archive')}/days"
+    if today is not None or now is not None:
+        archive.archive_and_expire(spark, root, store, today or now.date(), config)
+    return archive.read_archive(spark, store)
+
+
+def lake_versions(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """Every version of each snapshot that the lake held, with the span of time in which it counted."""
+    root = f"{workspace.fresh_folder(spark, 'versions')}/lake"
+    ingest(spark, tables.responses(spark, table_dir), root, config=config)
+    return versions.versions(spark, root)
+
+
 # Topic analytics ---------------------------------------------------------------------
 
 
@@ -574,6 +596,17 @@ def national_breakthroughs(spark: SparkSession, table_dir: str, config: LakeConf
     return topics.breakthroughs(trends_flatten(spark, table_dir), _country(spark, table_dir), config)
 
 
+def trend_survival(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per place and starting category, the share of trends still listed after each quarter hour."""
+    return topics.survival(topics.number_snapshots(snapshots.counted_snapshots(tables.responses(spark, table_dir))))
+
+
+def local_topics(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten topics of each place whose share of snapshots most exceeds that at all other places."""
+    counts = topics.listing_counts(snapshots.counted_snapshots(tables.responses(spark, table_dir)))
+    return topics.local_topics(workspace.saved(counts, "listing-counts"))
+
+
 def rising_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Volume change of each topic between a place's consecutive snapshots."""
     return topics.rising(_numbered_observations(spark, table_dir))
@@ -792,6 +825,14 @@ def stream_topic_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return state.read_sessions(spark, _stateful(spark, table_dir, "sessions"))
 
 
+def trend_alerts(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
+    """One alert a day for each topic that reaches a place's top half, raised by a stream."""
+    root = workspace.fresh_folder(spark, "stream-alerts")
+    table, checkpoint = f"{root}/table", f"{root}/_checkpoint"
+    run_to_end(alerts.start_alerts(spark, table_dir, table, checkpoint, {"availableNow": True}, LANDED_FILE, config=config))
+    return alerts.read_alerts(spark, table)
+
+
 def topic_state_upsert(spark: SparkSession, table_dir: str, config: LakeConfig = DEFAULT) -> DataFrame:
     """Per place and topic, first and last sighting merged from the lake batch by batch."""
     table = f"{workspace.fresh_folder(spark, 'topic-state')}/table"
