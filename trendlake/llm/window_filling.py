@@ -170,7 +170,7 @@ def lay_out(counts: dict[int, int], capacity: int) -> Layout:
     return Layout(first_rank, np.array(sorted(slots), np.int64).reshape(-1, 3), holes)
 
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, part int, turn long"
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, part int, turn long"
 PLACED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -182,7 +182,7 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end_mark = np.array([end_id], "<u4").tobytes()
     names = [field.split()[0] for field in PIECES.split(", ")]
-    kinds = [*[pa.int64()] * 5, pa.list_(pa.int32()), pa.int32(), pa.int64()]
+    kinds = [*[pa.int64()] * 5, pa.binary(), pa.int32(), pa.int64()]
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         known, turns, part = word_pieces(shared.value), Counter(), TaskContext.get().partitionId()
@@ -195,7 +195,7 @@ def _pieces(docs: DataFrame, definition: str, capacity: int, end_id: int) -> Dat
                     for start in range(0, n, capacity):
                         own = ids[4 * start : 4 * (start + capacity)]
                         length = len(own) // 4
-                        rows.append((doc_id, start, length, zlib.crc32(own), n, np.frombuffer(own, "<i4"), part, turns[length]))
+                        rows.append((doc_id, start, length, zlib.crc32(own), n, own, part, turns[length]))
                         turns[length] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
 
@@ -242,11 +242,13 @@ def fill_windows(docs: DataFrame, definition: str, capacity: int = 4096, end_id:
             first, sequence, offset = layout.slots[np.searchsorted(layout.slots[:, 0], rank, "right") - 1].T
             whole = pa.array(sequence >= 0)
             own = {"sequence_id": pa.array(sequence + rank - first), "offset": pa.array(offset)}
+            if keep_ids:
+                own["ids"] = pa.array([np.frombuffer(packed, "<i4") for packed in batch["ids"].to_pylist()], kinds[-1])
             yield pa.RecordBatch.from_arrays([own[n] if n in own else batch[n] for n in names], names).filter(whole)
             rows, ids = [], batch["ids"]
             doc_ids, starts, totals = (batch[n] for n in ("doc_id", "start", "doc_tokens"))
             for i in np.flatnonzero(sequence < 0).tolist():
-                known = np.asarray(ids[i].values).astype("<u4")
+                known = np.frombuffer(ids[i].as_py(), "<u4")
                 for at, n, to, inside in residuals(int(offset[i] + (rank[i] - first[i]) * length[i]), int(length[i])):
                     part = known[at : at + n]
                     rows.append((doc_ids[i].as_py(), starts[i].as_py() + at, n, zlib.crc32(part.tobytes()), totals[i].as_py(), to, inside, part.astype("<i4")))

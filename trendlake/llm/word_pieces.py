@@ -54,7 +54,7 @@ class WordPieces:
     tokens stand for their ids.
     """
 
-    def __init__(self, definition: str, remember: int = 300_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self._tokenizer = Tokenizer.from_str(definition)
         self._letters = LetterPieces(json.loads(definition)["model"]["vocab"])
         self._remember = remember
@@ -66,14 +66,19 @@ class WordPieces:
     def _learn(self, words: set[str]) -> None:
         """Encode new words: Latin letters by merging, all others and signs by the tokenizer itself."""
         known = self._known
-        plain = {m[0]: (m[1].lower(), m[2]) for m in map(_PLAIN.fullmatch, words) if m}
-        other = list((words.difference(plain) | {signs for _, signs in plain.values()}).difference(known))
+        # Most words are bare ASCII letters; telling them apart this way costs far less than the pattern.
+        bare = [word for word in words if word.isascii() and word.isalpha()]
+        lower = [word.lower() for word in bare]
+        rest = words.difference(bare)
+        plain = [m.groups() for m in map(_PLAIN.fullmatch, rest) if m]
+        other = list((rest.difference(map("".join, plain)) | {signs for _, signs in plain}).difference(known))
         self._add(other, (np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(other, add_special_tokens=False)))
-        letters = list({word for word, _ in plain.values()}.difference(known))
+        letters = list({*lower, *(word.lower() for word, _ in plain)}.difference(known))
         if letters:
             self._add(letters, self._letters.encode(letters))
-        for word, (own, signs) in plain.items():
-            known[word] = known[own] + known[signs]
+        self._add(bare, map(known.__getitem__, lower))
+        for word, signs in plain:
+            known[word + signs] = known[word.lower()] + known[signs]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, packed."""
