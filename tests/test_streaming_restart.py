@@ -92,3 +92,18 @@ def test_stateful_streams_survive_restart(spark, sf001, tmp_path, kind):
         got = state.read_sessions(spark, table)
         want = jobs.stream_topic_sessions(spark, sf001)
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def _in_folder(table_dir, root):
+    """A copy of the landed table under `root` as a folder of three files."""
+    folder = root / "trend_responses.parquet"
+    folder.mkdir()
+    _land(table_dir, str(folder), 3)(range(3))
+    return str(root)
+
+
+@pytest.mark.parametrize("name", ["stream_collector_health", "trend_alerts"])
+def test_table_in_a_folder_is_streamed(spark, sf0001, tmp_path, name):
+    query = getattr(jobs, name)
+    want = query(spark, sf0001).collect()
+    assert want and multiset(query(spark, _in_folder(sf0001, tmp_path)).collect()) == multiset(want)
