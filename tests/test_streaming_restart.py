@@ -102,7 +102,7 @@ def _in_folder(table_dir, root):
     return str(root)
 
 
-@pytest.mark.parametrize("name", ["stream_collector_health", "trend_alerts", "stream_hourly_counts", "stream_latest_per_place"])
+@pytest.mark.parametrize("name", ["stream_collector_health", "trend_alerts", "stream_hourly_counts", "stream_latest_per_place", "stream_refresh"])
 def test_table_in_a_folder_is_streamed(spark, sf0001, tmp_path, name):
     query = getattr(jobs, name)
     want = query(spark, sf0001).collect()
