@@ -102,14 +102,14 @@ def _in_folder(table_dir, root):
     return str(root)
 
 
-@pytest.mark.parametrize("name", ["stream_collector_health", "trend_alerts", "stream_hourly_counts", "stream_latest_per_place", "stream_refresh", "stream_sliding_duration"])
+@pytest.mark.parametrize("name", ["stream_collector_health", "trend_alerts", "stream_hourly_counts", "stream_latest_per_place", "stream_refresh", "stream_sliding_duration", "stream_snapshot_dedup"])
 def test_table_in_a_folder_is_streamed(spark, sf0001, tmp_path, name):
     query = getattr(jobs, name)
     want = query(spark, sf0001).collect()
     assert want and multiset(query(spark, _in_folder(sf0001, tmp_path)).collect()) == multiset(want)
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_latest_per_place", "stream_sliding_duration"])
+@pytest.mark.parametrize("name", ["stream_hourly_counts", "stream_latest_per_place", "stream_sliding_duration", "stream_snapshot_dedup"])
 def test_stream_without_responses_gives_no_rows(spark, sf0001, tmp_path, name):
     none = pq.read_table(f"{sf0001}/trend_responses.parquet").slice(0, 0)
     pq.write_table(none, str(tmp_path / "trend_responses.parquet"))
