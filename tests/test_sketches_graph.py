@@ -1,5 +1,6 @@
 """Approximate statistics within their bounds, and the graph jobs against exact forms."""
 
+import datetime as dt
 from collections import defaultdict
 
 import duckdb
@@ -118,3 +119,15 @@ def test_long_chain_converges(spark):
     edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "name_a string, name_b string")
     got = {r["name"]: (r["cluster"], r["cluster_size"]) for r in connected_components(edges).collect()}
     assert got == {n: ("v000", 200) for n in names}
+
+
+def _made_up_snapshots(spark, *rows):
+    return spark.createDataFrame(list(rows), "place_id long, as_of timestamp, names array<string>")
+
+
+def test_similar_places_of_made_up_lists(spark):
+    from trendlake.operators.graph import similar_places
+
+    at = dt.datetime(2026, 3, 31, 23, 45)
+    got = similar_places(_made_up_snapshots(spark, (1, at, ["a", "b", "b", None]), (2, at, ["a", "b", "c"]), (3, at, ["x", "y"]), (4, at, ["a"])), min_names=2)
+    assert [(r["place_a"], r["place_b"], round(r["est_jaccard"], 6)) for r in got.collect()] == [(1, 2, 0.666667)]

@@ -10,43 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.plans.workspace import shared_root
+from trendlake.plans.workspace import saved, shared_root
 
 
-def snapshot_names(obs: DataFrame) -> DataFrame:
-    """Distinct non-null names of each snapshot."""
-    return obs.where(F.col("name").isNotNull()).select("place_id", "as_of", "name").distinct()
+def listed_names(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot and distinct non-null name of its list `names`."""
+    return snapshots.select("place_id", "as_of", F.explode(F.array_distinct("names")).alias("name")).where("name is not null")
 
 
-def cooccurring(obs: DataFrame, min_snapshots: int = 50) -> DataFrame:
-    """Pairs of names listed together in at least `min_snapshots` snapshots, with the places involved."""
-    names = snapshot_names(obs)
-    frequent = names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_snapshots)
-    kept = names.join(frequent.select("name"), "name", "left_semi")
-    lists = kept.groupBy("place_id", "as_of").agg(F.sort_array(F.collect_list("name")).alias("names"))
-    n = F.size("names")
+def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
+    """Pairs of names listed together in at least `min_snapshots` counted snapshots, with the places involved.
+
+    Pairs hold short ids in place of names. A place's snapshots of one month are dealt to
+    one task, which counts their pairs before these are shuffled: a topic
+    stays listed for hours, so most pairs recur there.
+    """
+    listed = listed_names(saved(snapshots.select("place_id", "as_of", "names"), "snapshot-names"))
+    frequent = listed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_snapshots)
+    ids = saved(frequent.select("name", F.monotonically_increasing_id().alias("id")), "frequent-names")
+    kept = listed.join(ids, "name").select("place_id", F.date_trunc("month", "as_of").alias("month"), "as_of", "id")
+    lists = kept.repartition("place_id", "month").groupBy("place_id", "month", "as_of").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    n = F.size("ids")
     pairs = F.flatten(
         F.transform(
-            "names",
+            "ids",
             lambda a, i: F.transform(
-                F.slice("names", i + 2, F.greatest(n - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("name_a"), b.alias("name_b")),
+                F.slice("ids", i + 2, F.greatest(n - i - 1, F.lit(0))),
+                lambda b: F.struct(a.alias("a"), b.alias("b")),
             ),
         )
     )
-    # Pairs are counted per place first, so the number of places is a plain
-    # count of the second aggregation rather than a distinct count.
-    per_place = (
+    monthly = (
         lists.where(n >= 2)
-        .select("place_id", F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.name_a").alias("name_a"), F.col("p.name_b").alias("name_b"), "place_id")
+        .select("place_id", "month", F.explode(pairs).alias("p"))
+        .groupBy("place_id", "month", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return (
-        per_place.groupBy("name_a", "name_b")
+    # Dealt by pair alone, so that counting per place and then per pair needs no other shuffle.
+    per_place = monthly.select("a", "b", "place_id", "n").repartition("a", "b").groupBy("a", "b", "place_id").agg(F.sum("n").alias("n"))
+    counted = (
+        per_place.groupBy("a", "b")
         .agg(F.sum("n").alias("snapshots"), F.count(F.lit(1)).alias("places"))
         .where(F.col("snapshots") >= min_snapshots)
     )
+    named = counted.join(ids.toDF("name_1", "a"), "a").join(ids.toDF("name_2", "b"), "b")
+    return named.select(F.least("name_1", "name_2").alias("name_a"), F.greatest("name_1", "name_2").alias("name_b"), "snapshots", "places")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -94,39 +102,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "cluster").select("name", "cluster", "cluster_size")
 
 
-def place_name_sets(obs: DataFrame, min_names: int = 100) -> DataFrame:
-    """Distinct non-null names per place, for places with at least `min_names` of them."""
-    sets = obs.where(F.col("name").isNotNull()).select("place_id", "name").distinct()
-    sizes = sets.groupBy("place_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_names)
-    return sets.join(sizes, "place_id")
-
-
-def similar_places(obs: DataFrame, threshold: float = 0.3, hashes: int = 32, min_names: int = 100) -> DataFrame:
-    """Pairs of places whose name sets have a Jaccard similarity of at least `threshold`.
+def similar_places(snapshots: DataFrame, threshold: float = 0.3, min_names: int = 100) -> DataFrame:
+    """Pairs of places whose sets of names have a Jaccard similarity of at least `threshold`.
 
-    Candidates are pairs that share the minimum of at least one of `hashes`
-    independent hash functions (MinHash); a pair with similarity J is missed
-    with probability (1 - J) ** hashes. Each candidate's similarity is then
-    computed exactly from the two sets, so `est_jaccard` is exact.
+    Only places with at least `min_names` names take part. Shared names are counted
+    name by name, from the places that list each, so what is shuffled grows with
+    the sets and with the pairs of places, not with the product of both. `est_jaccard` is exact.
     """
-    sets = place_name_sets(obs, min_names)
-    seeds = F.array(*[F.lit(s) for s in range(hashes)])
-    signature = (
-        sets.select("place_id", "name", F.posexplode(seeds).alias("i", "seed"))
-        .withColumn("h", F.xxhash64(F.col("seed"), F.col("name")))
-        .groupBy("place_id", "i")
-        .agg(F.min("h").alias("h"))
-    )
-    a = signature.select(F.col("place_id").alias("place_a"), "i", "h")
-    b = signature.select(F.col("place_id").alias("place_b"), "i", "h")
-    candidates = a.join(b, ["i", "h"]).where(F.col("place_a") < F.col("place_b")).select("place_a", "place_b").distinct()
-    left = sets.select(F.col("place_id").alias("place_a"), "name", F.col("size").alias("size_a"))
-    right = sets.select(F.col("place_id").alias("place_b"), "name", F.col("size").alias("size_b"))
-    shared = (
-        candidates.join(left, "place_a")
-        .join(right, ["place_b", "name"])
-        .groupBy("place_a", "place_b", "size_a", "size_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    sets = listed_names(snapshots).select("place_id", "name").distinct()
+    sizes = sets.groupBy("place_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_names)
+    by_name = sets.join(sizes, "place_id", "left_semi").groupBy("name").agg(F.collect_list("place_id").alias("places"))
+    first = by_name.select("places", F.explode("places").alias("place_a"))
+    later = F.filter("places", lambda b: b > F.col("place_a"))
+    shared = first.select("place_a", F.explode(later).alias("place_b")).groupBy("place_a", "place_b").agg(F.count(F.lit(1)).alias("shared"))
+    sized = shared.join(sizes.toDF("place_a", "size_a"), "place_a").join(sizes.toDF("place_b", "size_b"), "place_b")
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    return shared.select("place_a", "place_b", jaccard.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)
+    return sized.select("place_a", "place_b", jaccard.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)

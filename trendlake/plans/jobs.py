@@ -735,9 +735,15 @@ def heavy_hitter_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     return sketches.heavy_hitters(trends_flatten(spark, table_dir))
 
 
+def _snapshot_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Counted snapshots with the names they list; all else of the lists is left out before the shuffle."""
+    valid = snapshots.valid_responses(tables.responses(spark, table_dir))
+    return snapshots.choose_counted(valid.withColumn("trends", F.col("trends.name"))).withColumnRenamed("trends", "names")
+
+
 def cooccurring_topics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of topics listed together in the same snapshot at least 50 times."""
-    return graph.cooccurring(trends_flatten(spark, table_dir))
+    return graph.cooccurring(_snapshot_names(spark, table_dir))
 
 
 def topic_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -747,7 +753,7 @@ def topic_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def similar_places(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of places whose sets of trending topics overlap strongly."""
-    return graph.similar_places(trends_flatten(spark, table_dir))
+    return graph.similar_places(_snapshot_names(spark, table_dir))
 
 
 # Streaming ---------------------------------------------------------------------------------
