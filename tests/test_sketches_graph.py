@@ -131,3 +131,12 @@ def test_similar_places_of_made_up_lists(spark):
     at = dt.datetime(2026, 3, 31, 23, 45)
     got = similar_places(_made_up_snapshots(spark, (1, at, ["a", "b", "b", None]), (2, at, ["a", "b", "c"]), (3, at, ["x", "y"]), (4, at, ["a"])), min_names=2)
     assert [(r["place_a"], r["place_b"], round(r["est_jaccard"], 6)) for r in got.collect()] == [(1, 2, 0.666667)]
+
+
+def test_pairs_are_counted_across_months_and_places(spark):
+    from trendlake.operators.graph import cooccurring
+
+    times = [dt.datetime(2026, 3, 31, 12), dt.datetime(2026, 4, 2, 12)]
+    rows = [(place, at, ["b", "a", "a", None, f"only{place}"]) for place in (1, 2) for at in times]
+    got = cooccurring(_made_up_snapshots(spark, *rows), min_snapshots=3).collect()
+    assert [tuple(r) for r in got] == [("a", "b", 4, 2)]
