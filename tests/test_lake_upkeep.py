@@ -78,6 +78,15 @@ def test_compaction(spark, tmp_path):
     assert multiset(read_lake(spark, root).collect()) == expected
 
 
+def test_several_days_are_compacted_at_once(spark, tmp_path):
+    root, day = str(tmp_path / "lake"), 24 * 60
+    ingest(spark, table(spark, *(response(i, i * day, i * day, ("#a", None), ("b", 5)) for i in range(4))), root)
+    before = multiset(read_lake(spark, root).collect())
+    assert compaction.compact(spark, root, dt.datetime(2026, 3, 7)) == ["2026-03-02", "2026-03-03", "2026-03-04"]
+    assert {part[2] for part in stored_parts(spark, root) if part[0] < "2026-03-05"} == {"day"}
+    assert multiset(read_lake(spark, root).collect()) == before
+
+
 def test_jobs_over_the_landed_tables(spark, sf0001):
     responses = tables.responses(spark, sf0001)
     whole = multiset(lake_rows(responses).collect())

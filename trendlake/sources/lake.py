@@ -155,11 +155,6 @@ def read_day(spark: SparkSession, root: str, day: dt.date, categories: Iterable[
     )
 
 
-def read_day_parts(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """All lake rows of one date, given as text."""
-    return read_lake(spark, root).where(F.col("date") == F.lit(dt.date.fromisoformat(day)))
-
-
 def drop_index(df: DataFrame) -> DataFrame:
     """Remove the pandas index column `__index_level_0__`; a no-op when it is absent."""
     return df.drop("__index_level_0__")
