@@ -68,3 +68,13 @@ def test_a_clock_computed_again_replaces_only_its_rows(spark, tmp_path):
     assert left == {k: n for k, n in before.items() if k[0] != ten} and left != before
     store_history(table.where("false"), str(tmp_path / "none"))
     assert read_history(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_durations_shuffle_whole_snapshots_only(spark):
+    from trendlake.operators.history import durations, rows_at_clocks
+
+    known = "place_id long, as_of timestamp, trends array<struct<name:string,tweet_volume:long,url:string>>, since timestamp_ntz, until timestamp_ntz"
+    ten = dt.datetime(2026, 3, 2, 10)
+    rows = durations(rows_at_clocks(spark.createDataFrame([], known), (ten, ten + QUARTER)))
+    planned = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert len(planned) == 1 and "hashpartitioning(reading" in planned[0]

@@ -42,13 +42,19 @@ def clock_span(responses: DataFrame, config: LakeConfig = DEFAULT) -> Clocks | N
     return None if first is None else (first, last)
 
 
+def _slim(valid: DataFrame) -> DataFrame:
+    """Only what reports read of each list: names and volumes; positions stay."""
+    shown = F.transform("trends", lambda t: F.struct(t["name"].alias("name"), t["tweet_volume"].alias("tweet_volume"), F.lit(None).cast("string").alias("url")))
+    return valid.withColumn("trends", shown)
+
+
 def snapshots_as_known(valid: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """Per snapshot and clock in which a response for it landed, the one that counts, with `since` and `until`.
 
     It counts at the clocks from `since` up to but not including `until`, null for the last one.
-    Copies that land in the same quarter hour are merged before the shuffle.
+    All responses of a snapshot are dealt to one task once, for both steps.
     """
-    landed = valid.withColumn("since", clock_of(F.col("landed_at"), config))
+    landed = _slim(valid).withColumn("since", clock_of(F.col("landed_at"), config)).repartition("place_id", "minute_start")
     kept = F.max_by(F.struct("as_of", "trends"), F.struct("landed_at", "response_id"))
     versions = landed.groupBy("place_id", "minute_start", "since").agg(kept.alias("s"))
     later = F.lead("since").over(Window.partitionBy("place_id", "minute_start").orderBy("since"))
@@ -58,39 +64,44 @@ def snapshots_as_known(valid: DataFrame, config: LakeConfig = DEFAULT) -> DataFr
 def snapshots_as_final(valid: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """Each snapshot's response that counts in the end, known from the quarter hour of its poll on."""
     never = F.lit(None).cast("timestamp_ntz")
-    return choose_counted(valid).select("place_id", "as_of", "trends", clock_of(F.col("as_of"), config).alias("since"), never.alias("until"))
+    return choose_counted(_slim(valid)).select("place_id", "as_of", "trends", clock_of(F.col("as_of"), config).alias("since"), never.alias("until"))
 
 
 def rows_at_clocks(known: DataFrame, clocks: Clocks, config: LakeConfig = DEFAULT) -> DataFrame:
-    """Rows of the report categories, once for each clock that reads them, in column `clock`."""
+    """Rows of the report categories, once for each clock that reads them, in column `clock`.
+
+    Whole snapshots are dealt by `reading`, the clock hour that reads them, before their
+    lists are taken apart. Groups that include `reading` need no other shuffle.
+    """
     step = F.make_dt_interval(mins=F.lit(config.cadence_minutes))
     hour = F.make_dt_interval(hours=F.lit(1))
-    lake = categorize(stamp(observations(known, keep=("since", "until")), config)).where(F.col("category").isin(list(REPORT_CATEGORIES)))
     polled = _floored(to_local(F.col("as_of"), config.tz), 60)
     # The hour after the poll's reads it too, unless that is tomorrow's first.
-    end = F.when(F.col("hour") == 23, polled + hour).otherwise(polled + hour + hour) - step
-    first = F.greatest("since", polled, F.lit(clocks[0]).cast("timestamp_ntz"))
-    last = F.least(end, F.col("until") - step, F.lit(clocks[1]).cast("timestamp_ntz"))
-    seen = lake.withColumns({"first": first, "last": last}).where("first <= last")
+    readings = F.when(F.hour(polled) == 23, F.array(polled)).otherwise(F.array(polled, polled + hour))
+    read = known.withColumn("reading", F.explode(readings))
+    first = F.greatest("since", "reading", F.lit(clocks[0]).cast("timestamp_ntz"))
+    last = F.least(F.col("reading") + hour - step, F.col("until") - step, F.lit(clocks[1]).cast("timestamp_ntz"))
+    seen = read.withColumns({"first": first, "last": last}).where("first <= last").drop("since", "until").repartition("reading")
+    lake = categorize(stamp(observations(seen, keep=("reading", "first", "last")), config)).where(F.col("category").isin(list(REPORT_CATEGORIES)))
     # The condition is repeated inside, as a sequence cannot run backwards.
     every = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", step))
-    return seen.withColumn("clock", F.explode(every)).drop("since", "until", "first", "last")
+    return lake.withColumn("clock", F.explode(every)).drop("first", "last")
 
 
 def durations(rows: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
     """clock, report, place_id, name and hours: the four duration reports of every clock."""
-    counted = rows.groupBy("clock", "category", "place_id", "name").agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy("reading", "clock", "category", "place_id", "name").agg(F.count(F.lit(1)).alias("n"))
     return counted.select("clock", F.concat("category", F.lit("_1hr")).alias("report"), "place_id", "name", to_hours(F.col("n"), config.cadence_minutes).alias("hours"))
 
 
 def latest(rows: DataFrame, seed: int | None = 42, config: LakeConfig = DEFAULT) -> DataFrame:
     """clock, report, place_id, name, date, hour and tweet_volume: the four sampled reports of every clock's newest snapshots."""
     now = rows.where(F.hour("clock") == F.col("hour"))
-    newest = F.max("minute").over(Window.partitionBy("clock", "place_id", "category"))
+    newest = F.max("minute").over(Window.partitionBy("reading", "clock", "place_id", "category"))
     shown = bernoulli_sample(now.withColumn("newest", newest).where("minute = newest"), seed, config.fractions)
-    return shown.groupBy("clock", F.col("category").alias("report"), "place_id", "name").agg(
+    return shown.groupBy("reading", "clock", F.col("category").alias("report"), "place_id", "name").agg(
         F.max("date").alias("date"), F.max("hour").cast("int").alias("hour"), F.max("tweet_volume").alias("tweet_volume")
-    )
+    ).drop("reading")
 
 
 def reports_at_clocks(valid: DataFrame, clocks: Clocks, seed: int | None = 42, config: LakeConfig = DEFAULT) -> DataFrame:
