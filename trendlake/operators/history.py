@@ -21,6 +21,7 @@ from trendlake.functions.time import to_local
 from trendlake.operators.classify import categorize, observations
 from trendlake.operators.reports import bernoulli_sample
 from trendlake.operators.snapshots import choose_counted, stamp
+from trendlake.plans.workspace import saved
 
 Clocks = tuple[dt.datetime, dt.datetime]
 REPORTS = "clock timestamp_ntz, report string, place_id long, name string, date date, hour int, tweet_volume long, hours double"
@@ -115,9 +116,15 @@ def corrections(history: DataFrame, valid: DataFrame, clocks: Clocks, config: La
     """Durations of `history` that differ from those that all responses give for the same clock.
 
     Polls after a clock's quarter hour could not be known and count for neither. A topic missing on one side has 0 hours there.
+    Only places and dates with a response that landed after its quarter hour can differ, so only these are compared.
     """
-    final = durations(rows_at_clocks(snapshots_as_final(valid, config), clocks, config), config)
-    published = history.where("hours is not null").select("clock", "report", "place_id", "name", F.col("hours").alias("published_hours"))
+    day = F.to_date(to_local(F.col("as_of"), config.tz))
+    late = valid.where(clock_of(F.col("landed_at"), config) != clock_of(F.col("as_of"), config)).select("place_id", day.alias("day")).distinct()
+    late = saved(late, "late-places")
+    touched = valid.withColumn("day", day).join(late, ["place_id", "day"], "left_semi")
+    final = durations(rows_at_clocks(snapshots_as_final(touched, config), clocks, config), config)
+    published = history.where("hours is not null").withColumn("day", F.to_date("clock")).join(late, ["place_id", "day"], "left_semi")
+    published = published.select("clock", "report", "place_id", "name", F.col("hours").alias("published_hours"))
     both = published.unionByName(final.withColumnRenamed("hours", "final_hours"), allowMissingColumns=True)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
     return (
