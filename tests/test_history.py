@@ -78,3 +78,10 @@ def test_durations_shuffle_whole_snapshots_only(spark):
     rows = durations(rows_at_clocks(spark.createDataFrame([], known), (ten, ten + QUARTER)))
     planned = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
     assert len(planned) == 1 and "hashpartitioning(reading" in planned[0]
+
+
+def test_each_clock_is_stored_as_one_file_without_another_shuffle(spark, tmp_path):
+    rows = [response(i, 15 * i, 15 * i, ("#a", None), ("b", 20000)) for i in range(12)]
+    store_history(spark.createDataFrame(rows, schemas.RESPONSES), str(tmp_path), (dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 5, 10)))
+    files = [path.parent for path in tmp_path.glob("day=*/at=*/*.parquet")]
+    assert len(files) == len(set(files)) == 3 * 96 + 1

@@ -68,6 +68,11 @@ def snapshots_as_final(valid: DataFrame, config: LakeConfig = DEFAULT) -> DataFr
     return choose_counted(_slim(valid)).select("place_id", "as_of", "trends", clock_of(F.col("as_of"), config).alias("since"), never.alias("until"))
 
 
+def _dealt(rows: DataFrame, clocks: Clocks) -> DataFrame:
+    """Rows dealt by `reading` to about one task for each day of clocks, at least two, which bounds a task however long the span is."""
+    return rows.repartition((clocks[1] - clocks[0]).days + 2, "reading")
+
+
 def rows_at_clocks(known: DataFrame, clocks: Clocks, config: LakeConfig = DEFAULT) -> DataFrame:
     """Rows of the report categories, once for each clock that reads them, in column `clock`.
 
@@ -82,34 +87,42 @@ def rows_at_clocks(known: DataFrame, clocks: Clocks, config: LakeConfig = DEFAUL
     read = known.withColumn("reading", F.explode(readings))
     first = F.greatest("since", "reading", F.lit(clocks[0]).cast("timestamp_ntz"))
     last = F.least(F.col("reading") + hour - step, F.col("until") - step, F.lit(clocks[1]).cast("timestamp_ntz"))
-    seen = read.withColumns({"first": first, "last": last}).where("first <= last").drop("since", "until").repartition("reading")
-    lake = categorize(stamp(observations(seen, keep=("reading", "first", "last")), config)).where(F.col("category").isin(list(REPORT_CATEGORIES)))
+    seen = read.withColumns({"first": first, "last": last}).where("first <= last").drop("since", "until")
+    lake = categorize(stamp(observations(_dealt(seen, clocks), keep=("reading", "first", "last")), config)).where(F.col("category").isin(list(REPORT_CATEGORIES)))
     # The condition is repeated inside, as a sequence cannot run backwards.
     every = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", step))
     return lake.withColumn("clock", F.explode(every)).drop("first", "last")
 
 
 def durations(rows: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
-    """clock, report, place_id, name and hours: the four duration reports of every clock."""
+    """reading, clock, report, place_id, name and hours: the four duration reports of every clock."""
     counted = rows.groupBy("reading", "clock", "category", "place_id", "name").agg(F.count(F.lit(1)).alias("n"))
-    return counted.select("clock", F.concat("category", F.lit("_1hr")).alias("report"), "place_id", "name", to_hours(F.col("n"), config.cadence_minutes).alias("hours"))
+    return counted.select("reading", "clock", F.concat("category", F.lit("_1hr")).alias("report"), "place_id", "name", to_hours(F.col("n"), config.cadence_minutes).alias("hours"))
 
 
 def latest(rows: DataFrame, seed: int | None = 42, config: LakeConfig = DEFAULT) -> DataFrame:
-    """clock, report, place_id, name, date, hour and tweet_volume: the four sampled reports of every clock's newest snapshots."""
+    """reading, clock, report, place_id, name, date, hour and tweet_volume: the four sampled reports of every clock's newest snapshots."""
     now = rows.where(F.hour("clock") == F.col("hour"))
     newest = F.max("minute").over(Window.partitionBy("reading", "clock", "place_id", "category"))
     shown = bernoulli_sample(now.withColumn("newest", newest).where("minute = newest"), seed, config.fractions)
     return shown.groupBy("reading", "clock", F.col("category").alias("report"), "place_id", "name").agg(
         F.max("date").alias("date"), F.max("hour").cast("int").alias("hour"), F.max("tweet_volume").alias("tweet_volume")
-    ).drop("reading")
+    )
 
 
 def reports_at_clocks(valid: DataFrame, clocks: Clocks, seed: int | None = 42, config: LakeConfig = DEFAULT) -> DataFrame:
-    """The rows of all eight reports at every clock from the first to the last given, from what had landed by then."""
+    """The rows of all eight reports at every clock from the first to the last given, from what had landed by then.
+
+    A row without a report stands for each clock, also where no report has rows. All parts are
+    dealt by `reading`, which stays a column, so Spark joins them task by task and a clock's rows leave one task.
+    """
     rows = rows_at_clocks(snapshots_as_known(valid, config), clocks, config)
     columns = [field.split()[0] for field in REPORTS.split(", ")]
-    return latest(rows, seed, config).unionByName(durations(rows, config), allowMissingColumns=True).select(*columns)
+    first, last = (F.lit(c).cast("timestamp_ntz") for c in clocks)
+    every = F.explode(F.sequence(first, last, F.make_dt_interval(mins=F.lit(config.cadence_minutes))))
+    marks = valid.sparkSession.range(1).select(every.alias("clock")).withColumn("reading", _floored(F.col("clock"), 60))
+    reports = latest(rows, seed, config).unionByName(durations(rows, config), allowMissingColumns=True)
+    return reports.unionByName(_dealt(marks, clocks), allowMissingColumns=True).select("reading", *columns)
 
 
 def corrections(history: DataFrame, valid: DataFrame, clocks: Clocks, config: LakeConfig = DEFAULT) -> DataFrame:
@@ -122,7 +135,7 @@ def corrections(history: DataFrame, valid: DataFrame, clocks: Clocks, config: La
     late = valid.where(clock_of(F.col("landed_at"), config) != clock_of(F.col("as_of"), config)).select("place_id", day.alias("day")).distinct()
     late = saved(late, "late-places")
     touched = valid.withColumn("day", day).join(late, ["place_id", "day"], "left_semi")
-    final = durations(rows_at_clocks(snapshots_as_final(touched, config), clocks, config), config)
+    final = durations(rows_at_clocks(snapshots_as_final(touched, config), clocks, config), config).drop("reading")
     published = history.where("hours is not null").withColumn("day", F.to_date("clock")).join(late, ["place_id", "day"], "left_semi")
     published = published.select("clock", "report", "place_id", "name", F.col("hours").alias("published_hours"))
     both = published.unionByName(final.withColumnRenamed("hours", "final_hours"), allowMissingColumns=True)

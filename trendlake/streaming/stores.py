@@ -51,14 +51,13 @@ RECEIPTS = T.StructType(
 
 
 def overwrite_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
-    """Replace exactly the partitions present in `df`."""
-    (
-        df.hint("rebalance", *partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    """Replace exactly the partitions present in `df`, after dealing its rows by partition."""
+    replace_partitions(df.hint("rebalance", *partitions), path, partitions)
+
+
+def replace_partitions(df: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Replace exactly the partitions present in `df`, whose rows already lie together by partition."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
