@@ -140,3 +140,11 @@ def test_pairs_are_counted_across_months_and_places(spark):
     rows = [(place, at, ["b", "a", "a", None, f"only{place}"]) for place in (1, 2) for at in times]
     got = cooccurring(_made_up_snapshots(spark, *rows), min_snapshots=3).collect()
     assert [tuple(r) for r in got] == [("a", "b", 4, 2)]
+
+
+def test_pairs_of_a_places_year_are_counted_before_they_are_shuffled(spark):
+    from trendlake.operators.graph import cooccurring
+
+    snapshots = spark.createDataFrame([], "place_id long, as_of timestamp, names array<string>")
+    plan = cooccurring(snapshots)._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_trunc(year, as_of" in plan and "date_trunc(month" not in plan

@@ -21,15 +21,15 @@ def listed_names(snapshots: DataFrame) -> DataFrame:
 def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
     """Pairs of names listed together in at least `min_snapshots` counted snapshots, with the places involved.
 
-    Pairs hold short ids in place of names. A place's snapshots of one month are dealt to
+    Pairs hold short ids in place of names. A place's snapshots of one year are dealt to
     one task, which counts their pairs before these are shuffled: a topic
     stays listed for hours, so most pairs recur there.
     """
     listed = listed_names(saved(snapshots.select("place_id", "as_of", "names"), "snapshot-names"))
     frequent = listed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_snapshots)
     ids = saved(frequent.select("name", F.monotonically_increasing_id().alias("id")), "frequent-names")
-    kept = listed.join(ids, "name").select("place_id", F.date_trunc("month", "as_of").alias("month"), "as_of", "id")
-    lists = kept.repartition("place_id", "month").groupBy("place_id", "month", "as_of").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    kept = listed.join(ids, "name").select("place_id", F.date_trunc("year", "as_of").alias("year"), "as_of", "id")
+    lists = kept.repartition("place_id", "year").groupBy("place_id", "year", "as_of").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     n = F.size("ids")
     pairs = F.flatten(
         F.transform(
@@ -40,14 +40,14 @@ def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
             ),
         )
     )
-    monthly = (
+    yearly = (
         lists.where(n >= 2)
-        .select("place_id", "month", F.explode(pairs).alias("p"))
-        .groupBy("place_id", "month", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+        .select("place_id", "year", F.explode(pairs).alias("p"))
+        .groupBy("place_id", "year", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # Dealt by pair alone, so that counting per place and then per pair needs no other shuffle.
-    per_place = monthly.select("a", "b", "place_id", "n").repartition("a", "b").groupBy("a", "b", "place_id").agg(F.sum("n").alias("n"))
+    per_place = yearly.select("a", "b", "place_id", "n").repartition("a", "b").groupBy("a", "b", "place_id").agg(F.sum("n").alias("n"))
     counted = (
         per_place.groupBy("a", "b")
         .agg(F.sum("n").alias("snapshots"), F.count(F.lit(1)).alias("places"))
