@@ -148,3 +148,14 @@ def test_pairs_of_a_places_year_are_counted_before_they_are_shuffled(spark):
     snapshots = spark.createDataFrame([], "place_id long, as_of timestamp, names array<string>")
     plan = cooccurring(snapshots)._jdf.queryExecution().optimizedPlan().toString()
     assert "date_trunc(year, as_of" in plan and "date_trunc(month" not in plan
+
+
+def test_cluster_edges_are_counted_over_all_places_at_once(spark):
+    from trendlake.operators.graph import cooccurrence_edges
+
+    times = [dt.datetime(2026, 12, 31, 12), dt.datetime(2027, 1, 2, 12)]
+    rows = [(place, at, ["b", "a", "a", None, f"only{place}"]) for place in (1, 2) for at in times]
+    edges = cooccurrence_edges(_made_up_snapshots(spark, *rows), min_snapshots=3)
+    assert [tuple(r) for r in edges.collect()] == [("a", "b", 4)]
+    counts = [line for line in edges._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line and "count(1)" in line]
+    assert counts and not any("place_id" in line for line in counts)

@@ -18,18 +18,17 @@ def listed_names(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("place_id", "as_of", F.explode(F.array_distinct("names")).alias("name")).where("name is not null")
 
 
-def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
-    """Pairs of names listed together in at least `min_snapshots` counted snapshots, with the places involved.
-
-    Pairs hold short ids in place of names. A place's snapshots of one year are dealt to
-    one task, which counts their pairs before these are shuffled: a topic
-    stays listed for hours, so most pairs recur there.
-    """
+def _frequent_names(snapshots: DataFrame, min_snapshots: int) -> tuple[DataFrame, DataFrame]:
+    """Names in at least `min_snapshots` snapshots with short ids, and one row per snapshot and such name."""
     listed = listed_names(saved(snapshots.select("place_id", "as_of", "names"), "snapshot-names"))
     frequent = listed.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_snapshots)
     ids = saved(frequent.select("name", F.monotonically_increasing_id().alias("id")), "frequent-names")
-    kept = listed.join(ids, "name").select("place_id", F.date_trunc("year", "as_of").alias("year"), "as_of", "id")
-    lists = kept.repartition("place_id", "year").groupBy("place_id", "year", "as_of").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    return ids, listed.join(ids, "name").select("place_id", "as_of", "id")
+
+
+def _snapshot_pairs(names: DataFrame, *snapshot: str) -> DataFrame:
+    """Each pair `a`, `b` of ids that a snapshot lists, formed where its rows lie; `snapshot` are the columns naming it."""
+    lists = names.groupBy(*snapshot).agg(F.sort_array(F.collect_list("id")).alias("ids"))
     n = F.size("ids")
     pairs = F.flatten(
         F.transform(
@@ -40,12 +39,25 @@ def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
             ),
         )
     )
-    yearly = (
-        lists.where(n >= 2)
-        .select("place_id", "year", F.explode(pairs).alias("p"))
-        .groupBy("place_id", "year", F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return lists.where(n >= 2).select(*snapshot, F.explode(pairs).alias("p")).select(*snapshot, "p.a", "p.b")
+
+
+def _named(pairs: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
+    """Pairs of ids as `name_a` < `name_b`, with their other `columns`."""
+    named = pairs.join(ids.toDF("name_1", "a"), "a").join(ids.toDF("name_2", "b"), "b")
+    return named.select(F.least("name_1", "name_2").alias("name_a"), F.greatest("name_1", "name_2").alias("name_b"), *columns)
+
+
+def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
+    """Pairs of names listed together in at least `min_snapshots` counted snapshots, with the places involved.
+
+    Pairs hold short ids in place of names. A place's snapshots of one year are dealt to
+    one task, which counts their pairs before these are shuffled: a topic
+    stays listed for hours, so most pairs recur there.
+    """
+    ids, names = _frequent_names(snapshots, min_snapshots)
+    dealt = names.withColumn("year", F.date_trunc("year", "as_of")).repartition("place_id", "year")
+    yearly = _snapshot_pairs(dealt, "place_id", "year", "as_of").groupBy("place_id", "year", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     # Dealt by pair alone, so that counting per place and then per pair needs no other shuffle.
     per_place = yearly.select("a", "b", "place_id", "n").repartition("a", "b").groupBy("a", "b", "place_id").agg(F.sum("n").alias("n"))
     counted = (
@@ -53,8 +65,20 @@ def cooccurring(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
         .agg(F.sum("n").alias("snapshots"), F.count(F.lit(1)).alias("places"))
         .where(F.col("snapshots") >= min_snapshots)
     )
-    named = counted.join(ids.toDF("name_1", "a"), "a").join(ids.toDF("name_2", "b"), "b")
-    return named.select(F.least("name_1", "name_2").alias("name_a"), F.greatest("name_1", "name_2").alias("name_b"), "snapshots", "places")
+    return _named(counted, ids, "snapshots", "places")
+
+
+def cooccurrence_edges(snapshots: DataFrame, min_snapshots: int = 50) -> DataFrame:
+    """The pairs of `cooccurring` with their snapshots, without the places involved.
+
+    As places need not be told apart, snapshots are dealt by time: places list much the
+    same topics at a time, so a task counts the pairs of all places together and
+    what is shuffled grows with the different pairs, not with the places.
+    """
+    ids, names = _frequent_names(snapshots, min_snapshots)
+    pairs = _snapshot_pairs(names.repartitionByRange("as_of", "place_id"), "as_of", "place_id")
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("snapshots")).where(F.col("snapshots") >= min_snapshots)
+    return _named(counted, ids, "snapshots")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -748,7 +748,7 @@ def cooccurring_topics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def topic_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
     """Connected clusters of the topic co-occurrence graph."""
-    return graph.connected_components(cooccurring_topics(spark, table_dir))
+    return graph.connected_components(graph.cooccurrence_edges(_snapshot_names(spark, table_dir)))
 
 
 def similar_places(spark: SparkSession, table_dir: str) -> DataFrame:
