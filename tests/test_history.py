@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+from dataclasses import replace
 
 import pytest
 
 from compare import multiset
 from trendlake import schemas
+from trendlake.config import DEFAULT
 from trendlake.operators import reports
 from trendlake.operators.history import clock_of
 from trendlake.plans import jobs, tables
@@ -85,3 +87,27 @@ def test_each_clock_is_stored_as_one_file_without_another_shuffle(spark, tmp_pat
     store_history(spark.createDataFrame(rows, schemas.RESPONSES), str(tmp_path), (dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 5, 10)))
     files = [path.parent for path in tmp_path.glob("day=*/at=*/*.parquet")]
     assert len(files) == len(set(files)) == 3 * 96 + 1
+
+
+def test_rows_are_repeated_for_clocks_only_after_grouping(spark):
+    from trendlake.operators.history import durations, latest, rows_at_clocks, snapshots_as_known
+    from trendlake.operators.snapshots import valid_responses
+
+    ten = dt.datetime(2026, 3, 2, 10)
+    # Names that are null or listed twice, and a copy of the first poll that lands half an hour later; all made up.
+    table = [response(1, 0, 0, (None, None), (None, None), ("b", 5)), response(2, 0, 30, ("b", 7)), response(3, 15, 15, ("b", 9))]
+    known = snapshots_as_known(valid_responses(spark.createDataFrame(table, schemas.RESPONSES)))
+    rows = rows_at_clocks(known, (ten, ten + 7 * QUARTER)).cache()
+    # The first list's three rows are out of date after half an hour; the others are read in two clock hours.
+    assert rows.count() == 3 + 2 + 2
+    hours = {(r["clock"], r["report"], r["name"]): r["hours"] for r in durations(rows).collect()}
+    assert hours == {
+        **{(ten + i * QUARTER, "emerging_trends_1hr", None): 0.5 for i in range(2)},
+        **{(ten + i * QUARTER, "top_trending_1hr", "b"): 0.25 if i == 0 else 0.5 for i in range(8)},
+    }
+    # Each category shows its own newest poll.
+    shown = {(r["clock"], r["report"], r["name"]): r["tweet_volume"] for r in latest(rows, 42, replace(DEFAULT, fractions=dict.fromkeys(DEFAULT.fractions, 1.0))).collect()}
+    assert shown == {
+        **{(ten + i * QUARTER, "emerging_trends", None): None for i in range(2)},
+        **{(ten + i * QUARTER, "top_trending", "b"): 5 if i == 0 else 9 for i in range(4)},
+    }

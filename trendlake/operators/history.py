report_releases: count topics for all clocks of an hour at once

Symptom: computing the report history took most of the query's CPU time.
Evidence: on 86,603 responses the stage that computes and stores the reports used 100 of the JVM's CPU seconds; each topic was repeated for every quarter hour before it was counted or sorted, and its local time was worked out row by row.
Fix: topics are grouped by the clock hour that reads them and repeated for its quarter hours afterwards; local time is worked out once per snapshot, and the latest reports leave out the hour before from the start.
Effect: at 1 GB of input CPU 1855 -> 1538 s, shuffle 2.99 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 1309 -> 872 MB; at 6 GB of input CPU 10759 -> 6656 s, shuffle 17.83 -> 14.53 GB, spill 47.35 -> 17.65 GB, read 3.05 -> 3.05 GB, longest task 227 -> 90 s, peak JVM execution memory of a task 4731 -> 3624 MB; with hot keys, at 1 GB of input CPU 1836 -> 1543 s, shuffle 2.99 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1309 -> 872 MB.

@@ -4,8 +4,8 @@ A report computed at a clock knows what has landed until the quarter hour after
 So a response is what its snapshot consists of from the quarter in which it lands
 until a later copy lands. A report reads today's current and previous clock hour, so each
 such span touches at most eight clocks. All clocks are computed together: rows are
-categorized once, repeated for the clocks that see them, and grouped by clock. No clock's
-rows depend on which others are computed.
+categorized for each clock hour that reads them, grouped, and only then repeated for its
+clocks. No clock's rows depend on which others are computed.
 """
 
 from __future__ import annotations
@@ -74,10 +74,12 @@ def _dealt(rows: DataFrame, clocks: Clocks) -> DataFrame:
 
 
 def rows_at_clocks(known: DataFrame, clocks: Clocks, config: LakeConfig = DEFAULT) -> DataFrame:
-    """Rows of the report categories, once for each clock that reads them, in column `clock`.
+    """Rows of the report categories, once for each clock hour that reads them.
+
+    `first` and `last` are the minutes of that hour's first and last clock that do.
 
     Whole snapshots are dealt by `reading`, the clock hour that reads them, before their
-    lists are taken apart. Groups that include `reading` need no other shuffle.
+    lists are taken apart, and stamped once for all of a list. Groups that include `reading` need no other shuffle.
     """
     step = F.make_dt_interval(mins=F.lit(config.cadence_minutes))
     hour = F.make_dt_interval(hours=F.lit(1))
@@ -88,23 +90,39 @@ def rows_at_clocks(known: DataFrame, clocks: Clocks, config: LakeConfig = DEFAUL
     first = F.greatest("since", "reading", F.lit(clocks[0]).cast("timestamp_ntz"))
     last = F.least(F.col("reading") + hour - step, F.col("until") - step, F.lit(clocks[1]).cast("timestamp_ntz"))
     seen = read.withColumns({"first": first, "last": last}).where("first <= last").drop("since", "until")
-    lake = categorize(stamp(observations(_dealt(seen, clocks), keep=("reading", "first", "last")), config)).where(F.col("category").isin(list(REPORT_CATEGORIES)))
-    # The condition is repeated inside, as a sequence cannot run backwards.
-    every = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", step))
-    return lake.withColumn("clock", F.explode(every)).drop("first", "last")
+    seen = stamp(_dealt(seen, clocks), config).withColumns({"first": F.minute("first"), "last": F.minute("last")})
+    lake = categorize(observations(seen, keep=("reading", "first", "last", "date", "hour", "minute")))
+    return lake.where(F.col("category").isin(list(REPORT_CATEGORIES)))
+
+
+def _clocks_of_hour(config: LakeConfig) -> dict[str, tuple[Column, Column]]:
+    """For each clock of an hour, by a name of its own: the clock, and whether it reads a row of `rows_at_clocks`."""
+    minutes = range(0, 60, config.cadence_minutes)
+    return {f"at_{m}": (F.col("reading") + F.make_dt_interval(mins=F.lit(m)), F.lit(m).between(F.col("first"), F.col("last"))) for m in minutes}
 
 
 def durations(rows: DataFrame, config: LakeConfig = DEFAULT) -> DataFrame:
-    """reading, clock, report, place_id, name and hours: the four duration reports of every clock."""
-    counted = rows.groupBy("reading", "clock", "category", "place_id", "name").agg(F.count(F.lit(1)).alias("n"))
+    """reading, clock, report, place_id, name and hours: the four duration reports of every clock.
+
+    A topic's rows are counted for all clocks of an hour at once, so they are not repeated for each.
+    """
+    clocks = _clocks_of_hour(config)
+    by_hour = rows.groupBy("reading", "category", "place_id", "name").agg(*(F.count_if(reads).alias(at) for at, (_, reads) in clocks.items()))
+    every = F.inline(F.array(*(F.struct(clock.alias("clock"), F.col(at).alias("n")) for at, (clock, _) in clocks.items())))
+    counted = by_hour.select("reading", "category", "place_id", "name", every).where("n > 0")
     return counted.select("reading", "clock", F.concat("category", F.lit("_1hr")).alias("report"), "place_id", "name", to_hours(F.col("n"), config.cadence_minutes).alias("hours"))
 
 
 def latest(rows: DataFrame, seed: int | None = 42, config: LakeConfig = DEFAULT) -> DataFrame:
-    """reading, clock, report, place_id, name, date, hour and tweet_volume: the four sampled reports of every clock's newest snapshots."""
-    now = rows.where(F.hour("clock") == F.col("hour"))
-    newest = F.max("minute").over(Window.partitionBy("reading", "clock", "place_id", "category"))
-    shown = bernoulli_sample(now.withColumn("newest", newest).where("minute = newest"), seed, config.fractions)
+    """reading, clock, report, place_id, name, date, hour and tweet_volume: the four sampled reports of every clock's newest snapshots.
+
+    Only a clock's newest rows are repeated for it.
+    """
+    clocks, polls = _clocks_of_hour(config), Window.partitionBy("place_id", "reading", "category")
+    newest = {at: reads & (F.col("minute") == F.max(F.when(reads, F.col("minute"))).over(polls)) for at, (_, reads) in clocks.items()}
+    now = rows.where(F.hour("reading") == F.col("hour")).withColumns(newest)
+    every = F.explode(F.array_compact(F.array(*(F.when(F.col(at), clock) for at, (clock, _) in clocks.items()))))
+    shown = bernoulli_sample(now.withColumn("clock", every), seed, config.fractions)
     return shown.groupBy("reading", "clock", F.col("category").alias("report"), "place_id", "name").agg(
         F.max("date").alias("date"), F.max("hour").cast("int").alias("hour"), F.max("tweet_volume").alias("tweet_volume")
     )
